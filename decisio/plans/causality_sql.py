@@ -1,10 +1,11 @@
 """Reference SQL (DuckDB dialect) for the exact causality-panel jobs, used to test them."""
 
-# Latest load per (series_key, t); NaN read as NULL.
+# Latest load per (series_key, t); NaN read as NULL (tested as text, which holds
+# on DuckDB 2.0 parquet input where isnan() can miss NaN).
 OBSERVATION_INGEST = """
 SELECT series_key, t,
-  CASE WHEN isnan(y) THEN NULL ELSE y END AS y,
-  CASE WHEN isnan(x) THEN NULL ELSE x END AS x
+  CASE WHEN lower(CAST(y AS VARCHAR)) = 'nan' THEN NULL ELSE y END AS y,
+  CASE WHEN lower(CAST(x AS VARCHAR)) = 'nan' THEN NULL ELSE x END AS x
 FROM (SELECT *, row_number() OVER (PARTITION BY series_key, t ORDER BY loaded_at DESC) AS rn FROM observations)
 WHERE rn = 1
 """
