@@ -71,6 +71,21 @@ def random_split(df: DataFrame, train: float = 0.8, seed: int = SEED):
     return df.randomSplit([train, 1 - train], seed=seed)
 
 
+def arm_outcome_rates(df: DataFrame, group: str, treatment: str = "treatment", label: str = "label") -> DataFrame:
+    """Per ``group``: rows and mean outcome of each arm, and their difference ``uplift``.
+
+    One aggregation with partial aggregation before the shuffle; a NULL group
+    is its own group, and an empty arm gives a NULL rate.
+    """
+    t, y = F.col(treatment), F.col(label)
+    return df.groupBy(group).agg(
+        F.sum(F.when(t == 1, 1).otherwise(0)).cast("bigint").alias("treated_rows"),
+        F.sum(F.when(t == 0, 1).otherwise(0)).cast("bigint").alias("control_rows"),
+        F.avg(F.when(t == 1, y)).alias("treated_rate"),
+        F.avg(F.when(t == 0, y)).alias("control_rate"),
+    ).withColumn("uplift", F.col("treated_rate") - F.col("control_rate"))
+
+
 def _estimator(family: str, features_col: str, label: str, weight_col: str | None, prefix: str,
                n_features: int, params: dict):
     out = {"predictionCol": prefix + "prediction", "rawPredictionCol": prefix + "raw"}

@@ -45,38 +45,11 @@ def score_auc_binned(spark: SparkSession, root: str) -> DataFrame:
     return U.binned_auc(_scored_prior(spark, root), "prior_score", num_bins=1000)
 
 
-def _rates(df: DataFrame, group: str) -> DataFrame:
-    return df.groupBy(group).agg(
-        F.sum(F.when(F.col("treatment") == 1, 1).otherwise(0)).cast("bigint").alias("treated_rows"),
-        F.sum(F.when(F.col("treatment") == 0, 1).otherwise(0)).cast("bigint").alias("control_rows"),
-        F.avg(F.when(F.col("treatment") == 1, F.col("label"))).alias("treated_rate"),
-        F.avg(F.when(F.col("treatment") == 0, F.col("label"))).alias("control_rate"),
-    ).withColumn("uplift", F.col("treated_rate") - F.col("control_rate"))
-
-
 def segment_uplift_rates(spark: SparkSession, root: str) -> DataFrame:
     """Observed outcome rate of treated and control customers per segment, and their difference."""
     raw = read_table(spark, root, "experiment")
     ok = F.col("treatment").isin(0, 1) & F.col("label").isin(0, 1) & F.col("segment").isNotNull()
-    return _rates(raw.where(ok).dropDuplicates(["id"]), "segment")
-
-
-def orders_planted_uplift(spark: SparkSession, root: str) -> DataFrame:
-    """Hash-planted treatment and outcome on orders, and the observed uplift per order status.
-
-    treatment = h('t') < 0.5; label = h('y') < 0.2 + 0.3 x treatment x (status = 'F'),
-    with h the seeded hash of the order key; the planted effect is +0.30 on
-    status F and 0 elsewhere.
-    """
-    orders = read_table(spark, root, "orders")
-    treatment = F.when(U.hash_unit("t", "o_orderkey") < 0.5, 1).otherwise(0)
-    effect = F.when(F.col("o_orderstatus") == "F", 1).otherwise(0)
-    planted = orders.select("o_orderkey", "o_orderstatus", treatment.alias("treatment"))
-    planted = planted.withColumn(
-        "label",
-        F.when(U.hash_unit("y", "o_orderkey") < F.lit(0.2) + F.lit(0.3) * F.col("treatment") * effect, 1).otherwise(0),
-    )
-    return _rates(planted, "o_orderstatus")
+    return U.arm_outcome_rates(raw.where(ok).dropDuplicates(["id"]), "segment")
 
 
 def modelling_table(spark: SparkSession, root: str) -> DataFrame:

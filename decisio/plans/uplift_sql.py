@@ -74,13 +74,3 @@ SEGMENT_UPLIFT_RATES = _rates(
     "SELECT DISTINCT ON (id) * FROM experiment WHERE treatment IN (0, 1) AND label IN (0, 1) AND segment IS NOT NULL",
     "segment",
 )
-
-ORDERS_PLANTED_UPLIFT = _rates(
-    f"""
-SELECT o_orderstatus, treatment,
-  CASE WHEN {_unit('y', 'o_orderkey')} < 0.2 + 0.3 * treatment * (CASE WHEN o_orderstatus = 'F' THEN 1 ELSE 0 END)
-    THEN 1 ELSE 0 END AS label
-FROM (SELECT *, CASE WHEN {_unit('t', 'o_orderkey')} < 0.5 THEN 1 ELSE 0 END AS treatment FROM orders)
-""",
-    "o_orderstatus",
-)

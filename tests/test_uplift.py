@@ -118,7 +118,6 @@ def test_svc_cannot_score_uplift(spark):
     ("experiment_split", P.experiment_split, S.EXPERIMENT_SPLIT),
     ("score_auc", P.score_auc, S.SCORE_AUC),
     ("segment_uplift_rates", P.segment_uplift_rates, S.SEGMENT_UPLIFT_RATES),
-    ("orders_planted_uplift", P.orders_planted_uplift, S.ORDERS_PLANTED_UPLIFT),
 ])
 def test_matches_reference_sql(spark, request, which, name, query, sql):
     root = request.getfixturevalue(which)
