@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.operators import ranking as H
+from decisio.session import checkpointed
 from decisio.sources.tables import CRITERIA, read_table
 
 
@@ -34,8 +35,9 @@ def ahp_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _global(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf weights per model, materialised once: scoring reads them in several branches."""
     judgments, tree = _inputs(spark, root)
-    return H.global_weights(H.local_weights(judgments, tree), tree)
+    return checkpointed(H.global_weights(H.local_weights(judgments, tree), tree))
 
 
 def ahp_global_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -92,9 +94,8 @@ def ahp_max_rescale(spark: SparkSession, root: str) -> DataFrame:
 def ahp_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Whole ranking: score, rank and log-rescaled score of every alternative."""
     scores = scored_alternatives(spark, root).select("alt_id", "model_id", "score")
-    ranked = H.rank_within(scores, "score", by=["model_id"])
-    logs = H.rescale(scores, ["score"], mode="log").select("alt_id", F.col("score").alias("score_log"))
-    return ranked.join(logs, "alt_id").select("alt_id", "model_id", "score", "rank", "score_log")
+    ranked = H.rank_within(scores, "score", by=["model_id"]).withColumn("score_log", F.col("score"))
+    return H.rescale(ranked, ["score_log"], mode="log").select("alt_id", "model_id", "score", "rank", "score_log")
 
 
 def run_ahp_ranking(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock, adaptive execution (partition
 # coalescing, runtime broadcast of small join sides, skew-join splitting) and
@@ -57,6 +57,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    For small intermediate tables that a plan reads in several branches (the
+    per-model criterion weights, say): they are computed once instead of once
+    per branch. Without a configured folder ``df`` is returned unchanged and
+    recomputed where it is reused.
+    """
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def ensure_python_path(spark: SparkSession) -> None:
     """Make the package importable by Python workers started on executors.
 
