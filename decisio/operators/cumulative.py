@@ -8,8 +8,8 @@ distributed steps:
    third of all rows costs one row after the partial aggregate).
 2. Give each distinct key a bucket that is a monotone function of the sort
    order: the leading keys plus a band of the descending value. Band edges are
-   approximate quantiles of the distinct values, fixed as literals, so ties
-   always share a bucket.
+   approximate quantiles of the values, fixed as literals, so ties always
+   share a bucket.
 3. Take exclusive running offsets over the bucket table (its size is bounded
    by leading-key combinations times ``bands``), and a running sum inside each
    bucket over its distinct keys.
@@ -33,16 +33,19 @@ _N = "__rt_cnt"
 _BAND = "__rt_band"
 
 
-def value_band_edges(keys: DataFrame, value: str, bands: int, accuracy: int = 10000) -> list:
-    """Approximate quantile edges of ``value`` over the distinct keys, descending.
+def value_band_edges(rows: DataFrame, value: str, bands: int, accuracy: int = 10000) -> list:
+    """Approximate quantile edges of ``value`` over ``rows``, descending and distinct.
 
-    Runs one small aggregate eagerly; the edges become literals so the band of
-    a key is the same in every branch of the plan.
+    Runs one small aggregate eagerly: a scan of the value column alone with a
+    quantile sketch merged map-side, so no shuffle. The edges become literals,
+    so the band of a key is the same in every branch of the plan. A value
+    holding many rows takes several quantiles; they collapse into one edge and
+    that value gets a band of its own.
     """
     if bands <= 1:
         return []
     probs = [i / bands for i in range(1, bands)]
-    row = keys.select(
+    row = rows.select(
         F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("edges")
     ).first()
     edges = row["edges"] if row is not None and row["edges"] is not None else []
@@ -89,7 +92,7 @@ def running_totals(
     sort_cols = by + keys + [value]
 
     distinct = df.groupBy(*sort_cols).agg(F.sum(amount).alias(_S), F.count(F.lit(1)).alias(_N))
-    edges = value_band_edges(distinct, value, bands)
+    edges = value_band_edges(df, value, bands)
     distinct = distinct.withColumn(_BAND, band_of(F.col(value), edges))
 
     bucket_cols = by + keys + [_BAND]

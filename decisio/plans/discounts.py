@@ -199,14 +199,14 @@ def lineitem_running_totals(spark: SparkSession, root: str) -> DataFrame:
 def lineitem_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Every order line allocated with targets of 20% of value and 30% of lines."""
     items = lineitem_items(spark, root)
-    totals = items.agg(
+    targets = items.select(F.struct(
         (F.sum("value") * F.lit(Decimal("0.2"))).alias("value_target"),
         (F.count(F.lit(1)) * F.lit(Decimal("0.3"))).alias("count_target"),
-    )
+    )).scalar()
     return D.allocate_discounts(
         items,
-        value_target=totals.select("value_target").scalar(),
-        count_target=totals.select("count_target").scalar(),
+        value_target=targets["value_target"],
+        count_target=targets["count_target"],
         cap=D.CAP,
         multiplier=D.MULTIPLIER,
     )
