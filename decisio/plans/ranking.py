@@ -121,6 +121,17 @@ SUPPLIER_WEIGHTS = {
 }
 
 
+def _distinct_per_supplier(li: DataFrame, expr, name: str) -> DataFrame:
+    """Distinct non-null values of ``expr`` per supplier.
+
+    Deduplicated per (supplier, value) with a map-side partial aggregate
+    before the shuffle, then counted; one such pass per measure is cheaper
+    than a multi-distinct aggregate, which copies every row once per measure.
+    """
+    pairs = li.select("l_suppkey", expr.alias("__v")).where(F.col("__v").isNotNull()).distinct()
+    return pairs.groupBy("l_suppkey").agg(F.count(F.lit(1)).cast("double").alias(name))
+
+
 def supplier_ahp_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Suppliers ranked by six order-line aggregates under the standard criterion weights."""
     li = read_table(spark, root, "lineitem").where(F.col("l_suppkey").isNotNull())
@@ -128,11 +139,19 @@ def supplier_ahp_ranking(spark: SparkSession, root: str) -> DataFrame:
         F.sum("l_extendedprice").alias("price"),
         F.sum("l_quantity").alias("product"),
         F.count(F.lit(1)).cast("double").alias("service"),
-        F.countDistinct("l_orderkey").cast("double").alias("documentation"),
-        F.countDistinct("l_partkey").cast("double").alias("lead_time"),
-        F.countDistinct(F.to_date("l_shipdate")).cast("double").alias("flexibility"),
     )
-    totals = {c: crit.select(F.sum(c)).scalar() for c in CRITERIA}
+    distinct_counts = {
+        "documentation": F.col("l_orderkey"),
+        "lead_time": F.col("l_partkey"),
+        "flexibility": F.to_date("l_shipdate"),
+    }
+    for name, expr in distinct_counts.items():
+        crit = crit.join(_distinct_per_supplier(li, expr, name), "l_suppkey", "left")
+    crit = crit.select("l_suppkey", "price", "product", "service",
+                       *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in distinct_counts])
+    # One row per supplier: bounded by the supplier table, read by several branches below.
+    crit = checkpointed(crit)
+    totals = crit.select(F.struct(*[F.sum(c).alias(c) for c in CRITERIA])).scalar()
     score = F.lit(0.0)
     for c in CRITERIA:
         term = F.lit(SUPPLIER_WEIGHTS[c]) * F.try_divide(F.col(c), totals[c])

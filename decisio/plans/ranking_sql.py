@@ -62,3 +62,32 @@ SELECT a.alt_id, a.model_id,
   CAST(a.flexibility AS DOUBLE) / nullif(CAST(t.flexibility AS DOUBLE), 0) AS flexibility
 FROM alternatives a JOIN t USING (model_id)
 """
+
+# Suppliers scored by six order-line aggregates under the standard criterion
+# weights; rank = 1 + suppliers with a strictly higher score.
+SUPPLIER_AHP_RANKING = """
+WITH crit AS (
+  SELECT l_suppkey, sum(l_extendedprice) AS price, sum(l_quantity) AS product,
+    CAST(count(*) AS DOUBLE) AS service,
+    CAST(count(DISTINCT l_orderkey) AS DOUBLE) AS documentation,
+    CAST(count(DISTINCT l_partkey) AS DOUBLE) AS lead_time,
+    CAST(count(DISTINCT CAST(l_shipdate AS DATE)) AS DOUBLE) AS flexibility
+  FROM lineitem WHERE l_suppkey IS NOT NULL GROUP BY l_suppkey
+),
+tot AS (
+  SELECT sum(price) AS price, sum(product) AS product, sum(service) AS service,
+    sum(documentation) AS documentation, sum(lead_time) AS lead_time, sum(flexibility) AS flexibility
+  FROM crit
+),
+scored AS (
+  SELECT c.l_suppkey,
+    coalesce(0.3932 * c.price / nullif(t.price, 0), 0)
+    + coalesce(0.1170112 * c.product / nullif(t.product, 0), 0)
+    + coalesce(0.114366 * c.service / nullif(t.service, 0), 0)
+    + coalesce(0.0798228 * c.documentation / nullif(t.documentation, 0), 0)
+    + coalesce(0.19707652 * c.lead_time / nullif(t.lead_time, 0), 0)
+    + coalesce(0.09852348 * c.flexibility / nullif(t.flexibility, 0), 0) AS score
+  FROM crit c, tot t
+)
+SELECT l_suppkey, score, CAST(rank() OVER (ORDER BY score DESC) AS BIGINT) AS rank FROM scored
+"""

@@ -75,6 +75,7 @@ def test_consistent_five_by_five_recovered(spark):
 @pytest.mark.parametrize("name,query,sql", [
     ("ahp_judgment_check", P.ahp_judgment_check, S.AHP_JUDGMENT_CHECK),
     ("criteria_normalize", P.criteria_normalize, S.CRITERIA_NORMALIZE),
+    ("supplier_ahp_ranking", P.supplier_ahp_ranking, S.SUPPLIER_AHP_RANKING),
 ])
 def test_matches_reference_sql(spark, request, which, name, query, sql):
     root = request.getfixturevalue(which)
