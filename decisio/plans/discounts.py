@@ -130,6 +130,22 @@ def tier_budget(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def campaign_tier_budget(spark: SparkSession, root: str) -> DataFrame:
+    """The budget figures of every campaign's own allocation, one row per campaign.
+
+    Each campaign has its own running totals, tiers, allowances and tier-2
+    multiplier, as in :func:`campaign_discount_allocation`; this is the
+    per-campaign counterpart of :func:`tier_budget`.
+    """
+    by = ("campaign_id",)
+    tiered = D.tier_items(load_current_offers(spark, root), by=by)
+    return D.tier_budget(tiered, by=by).select(
+        "campaign_id", "items", "tier1_items", "tier2_items", "gross", "tier1_gross", "tier2_gross",
+        "tier1_allowance", "tier2_allowance", "tier1_spend", "tier2_spend", "available",
+        "first_pass_rate", "multiplier",
+    )
+
+
 def tier_discount_audit(spark: SparkSession, root: str) -> DataFrame:
     """Realised discount rate in tier 1, tier 2 and overall."""
     return D.discount_audit(allocated_offers(spark, root))

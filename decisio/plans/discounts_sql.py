@@ -136,6 +136,31 @@ SELECT gross, tier1_gross, tier2_gross,
 FROM s
 """
 
+CAMPAIGN_TIER_BUDGET = f"""
+WITH a AS ({CAMPAIGN_ALLOCATION}),
+s AS (
+  SELECT campaign_id, COUNT(*) AS items,
+    CAST(SUM(CASE WHEN tier = 1 THEN 1 ELSE 0 END) AS BIGINT) AS tier1_items,
+    CAST(SUM(CASE WHEN tier = 2 THEN 1 ELSE 0 END) AS BIGINT) AS tier2_items,
+    CAST(SUM(value) AS DECIMAL(38,2)) AS gross,
+    CAST(COALESCE(SUM(CASE WHEN tier = 1 THEN value END), 0) AS DECIMAL(38,2)) AS tier1_gross,
+    CAST(COALESCE(SUM(CASE WHEN tier = 2 THEN value END), 0) AS DECIMAL(38,2)) AS tier2_gross,
+    CAST(COALESCE(SUM(CASE WHEN tier = 1 THEN value - first_net END), 0) AS DECIMAL(38,2)) AS tier1_spend,
+    CAST(COALESCE(SUM(CASE WHEN tier = 2 THEN value - first_net END), 0) AS DECIMAL(38,2)) AS tier2_spend,
+    SUM(first_net) AS fn,
+    MAX(multiplier) AS multiplier
+  FROM a GROUP BY campaign_id
+)
+SELECT campaign_id, items, tier1_items, tier2_items, gross, tier1_gross, tier2_gross,
+  CAST(0.7 * tier1_gross AS DECIMAL(38,3)) AS tier1_allowance,
+  CAST(0.7 * tier2_gross AS DECIMAL(38,3)) AS tier2_allowance,
+  tier1_spend, tier2_spend,
+  CAST(0.7 * tier1_gross + 0.7 * tier2_gross - tier1_spend AS DECIMAL(38,3)) AS available,
+  1 - CAST(fn AS DOUBLE) / CAST(gross AS DOUBLE) AS first_pass_rate,
+  multiplier
+FROM s
+"""
+
 TIER_DISCOUNT_AUDIT = f"""
 WITH a AS ({ALLOCATION}),
 tiers AS (SELECT * FROM (VALUES (1), (2)) t(tier)),

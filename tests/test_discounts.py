@@ -20,6 +20,7 @@ CASES = [
     ("campaign_discount_allocation", P.campaign_discount_allocation, S.CAMPAIGN_DISCOUNT_ALLOCATION),
     ("campaign_discount_summary", P.campaign_discount_summary, S.CAMPAIGN_DISCOUNT_SUMMARY),
     ("tier_budget", P.tier_budget, S.TIER_BUDGET),
+    ("campaign_tier_budget", P.campaign_tier_budget, S.CAMPAIGN_TIER_BUDGET),
     ("tier_discount_audit", P.tier_discount_audit, S.TIER_DISCOUNT_AUDIT),
     ("global_discount_rate", P.global_discount_rate, S.GLOBAL_DISCOUNT_RATE),
     ("over_discount_rows", P.over_discount_rows, S.OVER_DISCOUNT_ROWS),
