@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from decisio.operators.cumulative import running_totals
+from decisio.operators.cumulative import band_of, running_totals, value_band_edges
 
 FAMILIES = ("GBT", "MLP", "LogisticRegression", "LinearSVC")
 SEED = 42
@@ -71,14 +71,17 @@ def random_split(df: DataFrame, train: float = 0.8, seed: int = SEED):
     return df.randomSplit([train, 1 - train], seed=seed)
 
 
-def arm_outcome_rates(df: DataFrame, group: str, treatment: str = "treatment", label: str = "label") -> DataFrame:
+def arm_outcome_rates(df: DataFrame, group: str, treatment: str = "treatment", label: str = "label",
+                      extra: Sequence[Column] = ()) -> DataFrame:
     """Per ``group``: rows and mean outcome of each arm, and their difference ``uplift``.
 
     One aggregation with partial aggregation before the shuffle; a NULL group
-    is its own group, and an empty arm gives a NULL rate.
+    is its own group, and an empty arm gives a NULL rate. ``extra`` adds more
+    aggregates to the same pass.
     """
     t, y = F.col(treatment), F.col(label)
     return df.groupBy(group).agg(
+        *extra,
         F.sum(F.when(t == 1, 1).otherwise(0)).cast("bigint").alias("treated_rows"),
         F.sum(F.when(t == 0, 1).otherwise(0)).cast("bigint").alias("control_rows"),
         F.avg(F.when(t == 1, y)).alias("treated_rate"),
@@ -285,16 +288,41 @@ def held_out_auc(data: DataFrame, models: dict[int, OutcomeModel], label: str =
     return sizes.join(auc, arm, "left").select(F.col(arm).cast("int"), "n_train", "n_test", "auc")
 
 
-def uplift_scores(df: DataFrame, treated: OutcomeModel, control: OutcomeModel, key: str = "id") -> DataFrame:
-    """``(key, treated_prob, untreated_prob, uplift)``: both models chained on the same rows."""
+def uplift_scores(df: DataFrame, treated: OutcomeModel, control: OutcomeModel, key: str = "id",
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """``(key, *keep, treated_prob, untreated_prob, uplift)``: both models chained on the same rows."""
     treated.probability()
     control.probability()
     one = treated.scored(df, "treated_prob")
     both = control.scored(one, "untreated_prob")
-    return both.select(key, "treated_prob", "untreated_prob",
+    return both.select(key, *keep, "treated_prob", "untreated_prob",
                        (F.col("treated_prob") - F.col("untreated_prob")).alias("uplift"))
 
 
+def uplift_deciles(scored: DataFrame, uplift: str = "uplift", bins: int = 10, name: str = "decile") -> DataFrame:
+    """Rows with a predicted uplift, each with its bin of that uplift: 1 holds the highest.
+
+    Bin edges are approximate quantiles (one map-side sketch, no sort), so
+    equal predictions always share a bin and bins hold about ``1 / bins`` of
+    the rows each; a prediction shared by many rows keeps them in one bin.
+    """
+    rows = scored.where(F.col(uplift).isNotNull() & ~F.isnan(uplift))
+    edges = value_band_edges(rows, uplift, bins)
+    return rows.withColumn(name, (band_of(F.col(uplift), edges) + 1).cast("int"))
+
+
+def decile_outcome_rates(binned: DataFrame, decile: str = "decile", arm: str = "arm", label: str = "label",
+                         uplift: str = "uplift") -> DataFrame:
+    """Per bin: rows, mean predicted uplift, observed rate in each arm and their difference."""
+    rates = arm_outcome_rates(binned, decile, treatment=arm, label=label, extra=[
+        F.count(F.lit(1)).alias("customers"), F.avg(uplift).alias("predicted_uplift"),
+    ])
+    return rates.select(
+        decile, "customers", "predicted_uplift", "treated_rows", "control_rows",
+        "treated_rate", "control_rate", F.col("uplift").alias("observed_uplift"),
+    )
+
+
 def propensity_scores(df: DataFrame, features: Sequence[str], treatment: str = "treatment",
                       key: str = "id", name: str = "propensity") -> DataFrame:
     """Unweighted, unregularised logistic model of treatment on the features.

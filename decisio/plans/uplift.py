@@ -111,6 +111,21 @@ def uplift_scoring(spark: SparkSession, root: str) -> DataFrame:
     return U.uplift_scores(data, models[1], models[0])
 
 
+def uplift_decile_report(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out check of the two-model uplift: observed outcome rates per decile of predicted uplift.
+
+    Both arm models are fitted on the training rows only; every test customer
+    of either arm is scored and put in a decile of predicted uplift (1 the
+    highest). If the scores rank customers well, the observed treated minus
+    control rate falls from the first decile to the last.
+    """
+    data = U.persisted(modelling_table(spark, root))
+    models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
+    test = data.where(F.col("split") == "test")
+    scored = U.uplift_scores(test, models[1], models[0], keep=["arm", "label"])
+    return U.decile_outcome_rates(U.uplift_deciles(scored))
+
+
 def propensity_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Probability of treatment for every customer from an unregularised logistic model."""
     raw = read_table(spark, root, "experiment")

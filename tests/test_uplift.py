@@ -128,3 +128,43 @@ def test_binned_auc_close_to_exact(spark, small_root):
     exact = {r.arm: r.auc for r in P.score_auc(spark, small_root).collect()}
     binned = {r.arm: r.auc for r in P.score_auc_binned(spark, small_root).collect()}
     assert all(abs(exact[a] - binned[a]) <= 0.01 for a in exact)
+
+
+def test_deciles_against_brute_force(spark):
+    # Made-up scores: 1,000 customers, a block of 300 sharing one prediction, one NaN and one NULL.
+    rows = []
+    for i in range(1000):
+        u = 0.25 if i < 300 else (i % 97) / 97.0 - 0.5
+        rows.append((i, i % 2, (i * 7) % 3 == 0, u))
+    rows.append((1000, 1, True, float("nan")))
+    rows.append((1001, 0, False, None))
+    df = spark.createDataFrame(rows, "id long, arm int, label boolean, uplift double").withColumn(
+        "label", F.col("label").cast("int"))
+    binned = U.uplift_deciles(df).collect()
+    assert len(binned) == 1000
+    by_id = {r.id: r.decile for r in binned}
+    assert len({by_id[i] for i in range(300)}) == 1
+    ordered = sorted(binned, key=lambda r: -r.uplift)
+    assert all(a.decile <= b.decile for a, b in zip(ordered, ordered[1:]))
+    assert max(sum(1 for r in binned if r.decile == d) for d in set(by_id.values())) <= 300 + 110
+
+    report = {r.decile: r for r in U.decile_outcome_rates(U.uplift_deciles(df)).collect()}
+    for d, r in report.items():
+        members = [x for x in binned if x.decile == d]
+        treated = [x.label for x in members if x.arm == 1]
+        control = [x.label for x in members if x.arm == 0]
+        assert r.customers == len(members)
+        assert r.treated_rows == len(treated) and r.control_rows == len(control)
+        assert abs(r.predicted_uplift - sum(x.uplift for x in members) / len(members)) < 1e-12
+        if treated and control:
+            want = sum(treated) / len(treated) - sum(control) / len(control)
+            assert abs(r.observed_uplift - want) < 1e-12
+
+
+def test_decile_report_covers_the_test_split(spark, small_root):
+    report = P.uplift_decile_report(spark, small_root).collect()
+    split = P.experiment_split(spark, small_root)
+    assert sum(r.customers for r in report) == split.where(F.col("split") == "test").count()
+    assert [r.decile for r in sorted(report, key=lambda r: r.decile)] == sorted({r.decile for r in report})
+    preds = [r.predicted_uplift for r in sorted(report, key=lambda r: r.decile)]
+    assert all(a >= b for a, b in zip(preds, preds[1:]))
