@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decisio.sources.tables import FEATURES, OBSERVATIONS, OFFER_LINES, read_table
+from decisio.sources.tables import FEATURES, OBSERVATIONS, OFFER_LINES, SCHEMAS, read_csv, read_table
 
 OFFER_COLUMNS = [f.name for f in OFFER_LINES.fields]
 
@@ -140,6 +140,15 @@ def load_clean_experiment(spark: SparkSession, root: str) -> DataFrame:
     return clean_experiment(read_table(spark, root, "experiment"))
 
 
+def load_clean_experiment_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The same clean rows from a CSV copy of the experiment table with a header row.
+
+    The declared schema is applied at read time, so there is no inference pass
+    and a column that does not parse becomes NULL and the row is quarantined.
+    """
+    return clean_experiment(read_csv(spark, path, SCHEMAS["experiment"]))
+
+
 def write_clean_experiment(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Batch job: clean rows to ``<out>/experiment``, rejects to ``<out>/experiment_quarantine``."""
     raw = read_table(spark, root, "experiment")
