@@ -6,9 +6,9 @@ families of operators work on it:
 * **Native** (:func:`lag_moments`, :func:`var_coefficients`,
   :func:`granger_f`, :func:`first_difference`): the one-lag VAR and the lag-1
   Granger F-test have closed forms in a handful of means and covariances, so
-  they are a window ``lag`` plus one mergeable aggregate (Spark's numerically
-  stable ``covar_pop``) per key. They scale with the number of series and with
-  series length alike.
+  they are a blocked ``lag`` plus one mergeable aggregate (Spark's
+  numerically stable ``covar_pop``) per key. They scale with the number of
+  series and with series length alike.
 * **Grouped** (:func:`series_report`, :func:`differenced_series`,
   :func:`vecm_report`): lag-order search by AIC, the Dickey-Fuller
   regressions, Engle-Granger and Johansen need the ordered series, so each
@@ -38,16 +38,30 @@ def complete_points(panel: DataFrame) -> DataFrame:
     return panel.where(ok)
 
 
-def lagged(points: DataFrame, key: str, t: str = "t") -> DataFrame:
-    """Each point with the previous point of its series as lag; the first point is dropped."""
-    w = Window.partitionBy(key).orderBy(t)
-    out = points.select(
-        key, t, "y", "x",
+def lagged(points: DataFrame, key: str, t: str = "t", block_days: int = 7) -> DataFrame:
+    """Each point with the previous point of its series as lag; the first point is dropped.
+
+    A window over a whole series would sort it in one task. Here the lag is
+    taken inside blocks of ``block_days`` days, so a task holds one block of
+    one series. The first point of a block takes the last point of the
+    nearest earlier non-empty block, from a table with one row per series and
+    block; empty blocks are bridged like any other gap.
+    """
+    days = F.datediff(F.to_date(F.col(t)), F.lit("1970-01-01").cast("date"))
+    pts = points.select(key, t, "y", "x").withColumn("__blk", F.floor(days / F.lit(block_days)))
+    w = Window.partitionBy(key, "__blk").orderBy(t)
+    inner = pts.select(
+        key, t, "y", "x", "__blk",
         F.lag("y").over(w).alias("y_lag"),
         F.lag("x").over(w).alias("x_lag"),
         F.row_number().over(w).alias("__rn"),
     )
-    return out.where(F.col("__rn") > 1).drop("__rn")
+    last = pts.groupBy(key, "__blk").agg(F.max_by(F.struct("y", "x"), t).alias("__last"))
+    prev = last.select(key, "__blk", F.lag("__last").over(Window.partitionBy(key).orderBy("__blk")).alias("__prev"))
+    firsts = inner.where(F.col("__rn") == 1).join(prev, [key, "__blk"]).where(F.col("__prev").isNotNull())
+    firsts = firsts.select(key, t, "y", "x", F.col("__prev.y").alias("y_lag"), F.col("__prev.x").alias("x_lag"))
+    rest = inner.where(F.col("__rn") > 1).select(key, t, "y", "x", "y_lag", "x_lag")
+    return rest.unionByName(firsts)
 
 
 def first_difference(points: DataFrame, key: str, t: str = "t") -> DataFrame:

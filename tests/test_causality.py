@@ -143,3 +143,19 @@ def test_matches_reference_sql(spark, request, which, name, query, sql):
 def test_event_reports_have_every_bucket(spark, small_root):
     assert sorted(r.bucket for r in P.event_granger_test(spark, small_root).collect()) == [0, 1, 2, 3, 4]
     assert sorted(r.bucket for r in P.event_causality_report(spark, small_root).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_blocked_lag_matches_series_order(spark):
+    # Made-up hourly series with gaps inside blocks, whole empty weeks and one-point series.
+    start = datetime(2026, 1, 1)
+    rows = []
+    for key, hours in {"gappy": [0, 1, 5, 160, 170, 171, 700, 701, 2000], "single": [42], "dense": range(0, 900, 3)}.items():
+        for h in hours:
+            rows.append((key, start + timedelta(hours=h), float(h), float(-h)))
+    df = spark.createDataFrame(rows, "series_key string, t timestamp_ntz, y double, x double")
+    got = sorted((r.series_key, r.t, r.y_lag, r.x_lag) for r in C.lagged(df, "series_key").collect())
+    want = []
+    for key in sorted({r[0] for r in rows}):
+        pts = sorted(r for r in rows if r[0] == key)
+        want += [(key, cur[1], prev[2], prev[3]) for prev, cur in zip(pts, pts[1:])]
+    assert got == sorted(want)
