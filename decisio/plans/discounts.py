@@ -25,6 +25,16 @@ def offer_ingest(spark: SparkSession, root: str) -> DataFrame:
     return load_current_offers(spark, root)
 
 
+def offer_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every offer feed row unfit for allocation, copies included, with the reason.
+
+    The first failing check names the reason: ``null_value``, ``null_rate``,
+    ``non_positive_value`` or ``rate_out_of_range``. These rows never become
+    or replace a current offer.
+    """
+    return quarantined_offers(read_table(spark, root, "offer_lines"))
+
+
 def offer_net_value(spark: SparkSession, root: str) -> DataFrame:
     """Net value of every current offer at its own rate, rounded to cents."""
     offers = load_current_offers(spark, root)

@@ -16,6 +16,18 @@ WHERE rn = 1
 """
 
 
+# Feed rows unfit for allocation, with the first failing check.
+OFFER_QUARANTINE = """
+SELECT * FROM (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value'
+                 WHEN rate IS NULL THEN 'null_rate'
+                 WHEN value <= 0 THEN 'non_positive_value'
+                 WHEN rate < 0 OR rate > 1 THEN 'rate_out_of_range' END AS reason
+  FROM offer_lines
+) WHERE reason IS NOT NULL
+"""
+
+
 def _allocation(partition: str = "") -> str:
     """Allocation of current offers; ``partition`` names a grouping column or is empty."""
     part = f"PARTITION BY {partition}" if partition else ""

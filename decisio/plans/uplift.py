@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.operators import uplift as U
-from decisio.sources.ingest import load_clean_experiment
+from decisio.sources.ingest import experiment_reason, load_clean_experiment
 from decisio.sources.storage import new_run_id, shared_folder
 from decisio.sources.tables import FEATURES, read_table
 
@@ -16,6 +16,17 @@ def experiment_ingest(spark: SparkSession, root: str) -> DataFrame:
     return load_clean_experiment(spark, root)
 
 
+def experiment_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every experiment row unfit for modelling, copies included, with the reason.
+
+    The first failing check names the reason: ``invalid_treatment`` (not 0 or
+    1), ``invalid_label`` (not 0 or 1) or ``missing_feature`` (a NULL or NaN
+    feature).
+    """
+    raw = read_table(spark, root, "experiment")
+    return raw.withColumn("reason", experiment_reason()).where(F.col("reason").isNotNull())
+
+
 def experiment_class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Inverse class-frequency weight N / rows of each outcome label, over both arms."""
     return U.class_weights(load_clean_experiment(spark, root)).select(

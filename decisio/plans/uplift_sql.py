@@ -16,6 +16,16 @@ FROM experiment
 WHERE treatment IN (0, 1) AND label IN (0, 1) AND {_FEATURES_OK}
 """
 
+# Rows unfit for modelling, with the first failing check.
+EXPERIMENT_QUARANTINE = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN treatment IS NULL OR treatment NOT IN (0, 1) THEN 'invalid_treatment'
+                 WHEN label IS NULL OR label NOT IN (0, 1) THEN 'invalid_label'
+                 WHEN NOT ({_FEATURES_OK}) THEN 'missing_feature' END AS reason
+  FROM experiment
+) WHERE reason IS NOT NULL
+"""
+
 # N / rows per label over the valid rows of both arms.
 EXPERIMENT_CLASS_WEIGHTS = f"""
 WITH c AS (SELECT label, COUNT(*) AS rows FROM ({EXPERIMENT_INGEST}) GROUP BY label)

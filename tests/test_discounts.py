@@ -10,6 +10,7 @@ from tests.compare import assert_same, duck
 
 CASES = [
     ("offer_ingest", P.offer_ingest, S.OFFER_INGEST),
+    ("offer_quarantine", P.offer_quarantine, S.OFFER_QUARANTINE),
     ("offer_net_value", P.offer_net_value, S.OFFER_NET_VALUE),
     ("offer_priority_rank", P.offer_priority_rank, S.OFFER_PRIORITY_RANK),
     ("offer_boosted_discount", P.offer_boosted_discount, S.OFFER_BOOSTED_DISCOUNT),

@@ -114,6 +114,7 @@ def test_svc_cannot_score_uplift(spark):
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])
 @pytest.mark.parametrize("name,query,sql", [
     ("experiment_ingest", P.experiment_ingest, S.EXPERIMENT_INGEST),
+    ("experiment_quarantine", P.experiment_quarantine, S.EXPERIMENT_QUARANTINE),
     ("experiment_class_weights", P.experiment_class_weights, S.EXPERIMENT_CLASS_WEIGHTS),
     ("experiment_split", P.experiment_split, S.EXPERIMENT_SPLIT),
     ("score_auc", P.score_auc, S.SCORE_AUC),
