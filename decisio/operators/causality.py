@@ -57,8 +57,12 @@ def lagged(points: DataFrame, key: str, t: str = "t", block_days: int = 7) -> Da
         F.row_number().over(w).alias("__rn"),
     )
     last = pts.groupBy(key, "__blk").agg(F.max_by(F.struct("y", "x"), t).alias("__last"))
-    prev = last.select(key, "__blk", F.lag("__last").over(Window.partitionBy(key).orderBy("__blk")).alias("__prev"))
-    firsts = inner.where(F.col("__rn") == 1).join(prev, [key, "__blk"]).where(F.col("__prev").isNotNull())
+    prev = last.select(
+        F.col(key).alias("__pkey"), F.col("__blk").alias("__pblk"),
+        F.lag("__last").over(Window.partitionBy(key).orderBy("__blk")).alias("__prev"),
+    )
+    same_block = F.col(key).eqNullSafe(F.col("__pkey")) & (F.col("__blk") == F.col("__pblk"))
+    firsts = inner.where(F.col("__rn") == 1).join(prev, same_block).where(F.col("__prev").isNotNull())
     firsts = firsts.select(key, t, "y", "x", F.col("__prev.y").alias("y_lag"), F.col("__prev.x").alias("x_lag"))
     rest = inner.where(F.col("__rn") > 1).select(key, t, "y", "x", "y_lag", "x_lag")
     return rest.unionByName(firsts)

@@ -149,11 +149,14 @@ def test_blocked_lag_matches_series_order(spark):
     # Made-up hourly series with gaps inside blocks, whole empty weeks and one-point series.
     start = datetime(2026, 1, 1)
     rows = []
-    for key, hours in {"gappy": [0, 1, 5, 160, 170, 171, 700, 701, 2000], "single": [42], "dense": range(0, 900, 3)}.items():
+    series = {"gappy": [0, 1, 5, 160, 170, 171, 700, 701, 2000], "single": [42], "dense": range(0, 900, 3),
+              None: [3, 400, 401]}
+    for key, hours in series.items():
         for h in hours:
             rows.append((key, start + timedelta(hours=h), float(h), float(-h)))
     df = spark.createDataFrame(rows, "series_key string, t timestamp_ntz, y double, x double")
-    got = sorted((r.series_key, r.t, r.y_lag, r.x_lag) for r in C.lagged(df, "series_key").collect())
+    got = sorted(((r.series_key or ""), r.t, r.y_lag, r.x_lag) for r in C.lagged(df, "series_key").collect())
+    rows = [((k or ""), t, y, x) for k, t, y, x in rows]
     want = []
     for key in sorted({r[0] for r in rows}):
         pts = sorted(r for r in rows if r[0] == key)
