@@ -23,7 +23,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from decisio.operators.cumulative import band_of, running_totals, value_band_edges
@@ -35,7 +35,7 @@ SEED = 42
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """``(label, rows, weight)`` with ``weight = N / rows`` for each label present."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
+    total = counts.select(F.sum("rows")).scalar()
     return counts.select(F.col(label), F.col("rows"), (total / F.col("rows")).cast("double").alias("weight"))
 
 
