@@ -21,7 +21,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.llm.common import SideTables, read_table, row_key
@@ -134,35 +134,23 @@ def sketched(batches: Iterator[pa.RecordBatch], width: int, percent: int, what:
             yield pa.RecordBatch.from_pydict(columns)
 
 
-SKETCH = ", ".join(f"s{i} long" for i in range(SKETCH_BITS // 64))
+SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (set ids ``a, b``) whose full sets are similar enough.
+def may_be_similar(percent: int) -> Column:
+    """False where the sizes or the sketches of ``of_a`` and ``of_b`` rule the similarity out."""
+    apart = sum((F.bit_count(F.col(f"of_a.{s}").bitwiseXOR(F.col(f"of_b.{s}"))) for s in SKETCH), F.lit(0))
+    a, b = F.col("of_a.size"), F.col("of_b.size")
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (apart * (100 + percent) <= (a + b) * (100 - percent))
 
-    The sketches sort out most pairs that are not. For the rest the shingles of
-    each set are made again from one document that has them.
-    """
-    sketch = [f"s{i}" for i in range(SKETCH_BITS // 64)]
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.struct("size", *sketch).alias(f"of_{name}"), F.col("row").alias(f"row_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    apart = sum((F.bit_count(F.col(f"of_a.{s}").bitwiseXOR(F.col(f"of_b.{s}"))) for s in sketch), F.lit(0))
-    total = F.col("of_a.size") + F.col("of_b.size")
-    near = both.where((apart * (100 + percent) <= total * (100 - percent))
-                      & (F.least("of_a.size", "of_b.size") * 100 >= F.greatest("of_a.size", "of_b.size") * percent))
-    work = SideTables(docs.sparkSession, "near-pairs")
-    near = work.keep(near.select("a", "b", "row_a", "row_b"))
-    wanted = near.select(F.col("row_a").alias("row"), F.col("b").alias("centre"), F.lit(False).alias("is_centre")).union(
-        near.select("row_b", "b", F.lit(True)).distinct())
-    full = docs.select(row_key().alias("row"), "text").join(wanted, "row").select("centre", "is_centre", "text")
-    full = full.mapInArrow(partial(sketched, width=width, percent=percent, what="shingles"),
-                           "centre long, is_centre boolean, set_id long, shingles array<long>")
-    members = full.where("NOT is_centre").select("centre", F.col("set_id").alias("a"), F.col("shingles").alias("own"))
-    centres = full.where("is_centre").select("centre", "shingles")
-    shared = F.size(F.array_intersect("own", "shingles"))
-    return members.join(centres, "centre").where(
-        shared * 100 >= (F.size("own") + F.size("shingles") - shared) * percent
-    ).select("a", F.col("centre").alias("b")).distinct()
+
+def similar_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (set ids ``a, b``) whose full sets are similar enough."""
+    both = pairs
+    for name in ("a", "b"):
+        both = both.join(shingles.select(F.col("set_id").alias(name), F.col("shingles").alias(f"all_{name}")), name)
+    shared = F.size(F.array_intersect("all_a", "all_b"))
+    return both.where(shared * 100 >= (F.size("all_a") + F.size("all_b") - shared) * percent).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -177,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     side = SideTables(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", row_key().alias("row"), "text")
     sketches = side.keep(texts.mapInArrow(partial(sketched, width=width, percent=percent, what="sketch"),
-                                          f"doc_id long, row long, set_id long, size long, {SKETCH}"))
+                                          f"doc_id long, row long, set_id long, size long, {' long, '.join(SKETCH)} long"))
     keys = docs.select("text").mapInArrow(
         partial(sketched, width=width, percent=percent, what="keys"), "set_id long, keys array<long>"
     ).select("set_id", F.explode("keys").alias("key"))
@@ -185,19 +173,36 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches.columns[3:]))
 
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    met = side.keep(keys.join(shared.select("key", "low"), "key").distinct())
-    # First every set against one other of its blocks; most groups are connected by that.
-    stars = met.where("set_id <> low").groupBy(F.col("set_id").alias("a")).agg(F.min("low").alias("b"))
-    links = side.keep(similar_pairs(docs, sets, stars, width, percent))
+    met = side.keep(keys.join(shared.select("key"), "key").distinct())
+    sketched_sets = sets.select("set_id", F.struct("size", *SKETCH).alias("of"))
+    # The shingles of every set that shares a block, made again from one document that has them.
+    wanted = met.select("set_id").distinct().join(sets, "set_id").select("row")
+    shingles = side.keep(texts.select("row", "text").join(wanted.hint("merge"), "row").select("text").mapInArrow(
+        partial(sketched, width=width, percent=percent, what="shingles"), "set_id long, shingles array<long>"
+    ).dropDuplicates(["set_id"]))
+
+    # First every set against the best connected one that it shares a block with: most groups are whole after that.
+    crowd = met.groupBy("key").agg(F.count(F.lit(1)).alias("crowd"))
+    reach = met.join(crowd, "key").groupBy("set_id").agg(F.sum("crowd").alias("reach"))
+    ranked = met.join(reach, "set_id")
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("reach", "set_id")).alias("hub"))
+    stars = ranked.join(hubs, "key").groupBy(F.col("set_id").alias("a")).agg(F.max("hub").alias("hub"))
+    stars = stars.select("a", F.col("hub.set_id").alias("b")).where("a <> b")
+    for name in ("a", "b"):
+        stars = stars.join(sketched_sets.select(F.col("set_id").alias(name), F.col("of").alias(f"of_{name}")), name)
+    links = side.keep(similar_pairs(stars.where(may_be_similar(percent)).select("a", "b"), shingles, percent))
+
+    # Then the pairs that share a block and are not yet connected, as far as their sketches allow.
     roots = side.keep(components(links))
-    # Then the pairs that share a block and are not yet connected.
     rooted = met.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", F.coalesce("root", "set_id").alias("root"))
     split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_sets = rooted.join(split.select("key"), "key")
-    others = open_sets.select("key", F.col("set_id").alias("b"), F.col("root").alias("other"))
-    rest = open_sets.join(others, "key").where("set_id < b AND root <> other").select(F.col("set_id").alias("a"), "b").distinct()
-    links = side.keep(links.union(similar_pairs(docs, sets, rest.exceptAll(stars.select(F.least("a", "b"), F.greatest("a", "b"))), width, percent)))
+    apart = rooted.join(split.select("key"), "key").join(sketched_sets, "set_id")
+    a, b = (apart.select("key", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "root", "of"))) for name in ("a", "b"))
+    rest = a.join(b, (a.key == b.key) & (F.col("set_id_a") < F.col("set_id_b")) & (F.col("root_a") != F.col("root_b"))
+                  & may_be_similar(percent))
+    rest = rest.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+    links = side.keep(links.union(similar_pairs(rest, shingles, percent)))
     roots = components(links)
 
     grouped = sketches.join(roots, F.col("set_id") == F.col("node"), "left").select(
