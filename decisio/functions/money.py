@@ -8,6 +8,8 @@ every engine, where binary doubles would drift on ties.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,24 +19,17 @@ MULTIPLIER_TYPE = "decimal(18,9)"
 APPLIED_RATE_TYPE = "decimal(38,13)"
 SUM_TYPE = "decimal(38,2)"
 
-# A rate factor ``1 - r`` cast to this type keeps ``value * factor`` within 38
-# digits at full scale (18 + 19 + 1 digits, scale 2 + 13), so the product is
-# exact before the single rounding to cents.
-_EXACT_FACTOR = "decimal(19,13)"
-
-
 def net(value: Column, rate: Column) -> Column:
-    """``value * (1 - rate)`` rounded half-up to cents, exactly.
+    """``value * (1 - rate)`` rounded half-up to cents, exactly, for rates of up to 13 decimal places.
 
-    Rates of up to 13 decimal places (base, boosted and rescaled rates) are
-    multiplied at full scale. A factor beyond 10^6 in magnitude cannot take the
-    exact path and falls back to Spark's widest decimal product (scale 6),
-    which is still rounded half-up to cents.
+    The whole part of the factor and its fraction are multiplied apart: the
+    first product has whole cents, and the second fits its type at full scale.
     """
-    factor = F.lit(1) - rate
-    exact = F.round(value.cast(VALUE_TYPE) * factor.try_cast(_EXACT_FACTOR), 2)
-    wide = F.round(value.cast(VALUE_TYPE) * factor, 2)
-    return F.coalesce(exact, wide).cast(SUM_TYPE)
+    factor = F.lit(1) - rate.cast("decimal(32,13)")
+    whole = F.when(factor < 0, F.ceil(factor)).otherwise(F.floor(factor)).cast("decimal(19,0)")
+    part = (factor - whole).cast("decimal(14,13)")
+    value = value.cast(VALUE_TYPE)
+    return ((value * whole).cast(SUM_TYPE) + F.round(value * part, 2)).cast(SUM_TYPE)
 
 
 def net_value(value: Column, rate: Column) -> Column:
@@ -43,15 +38,24 @@ def net_value(value: Column, rate: Column) -> Column:
 
 
 def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 9) -> Column:
-    """``numerator / denominator`` rounded half-up to ``scale`` places.
+    """``numerator / denominator`` rounded half-up to ``scale`` places; NULL when the denominator is 0.
 
-    Both sides are cast so that the decimal quotient is computed at scale 18
-    before the final rounding; the quotient is NULL when the denominator is 0.
-    Totals beyond 10^18 fall back to a double quotient.
+    Long division in decimals, one place at a time after the whole part, so the
+    result is exact for totals of any size.
     """
-    exact = F.try_divide(numerator.try_cast("decimal(21,3)"), denominator.try_cast("decimal(20,2)"))
-    approx = F.try_divide(numerator.cast("double"), denominator.cast("double"))
-    return F.coalesce(F.round(exact, scale), F.round(approx, scale).cast(f"decimal(38,{scale})"))
+    left = F.abs(numerator).cast("decimal(37,3)")
+    by = F.nullif(F.abs(denominator).cast("decimal(36,2)"), F.lit(0).cast("decimal(36,2)"))
+    kept = f"decimal(28,{scale})"
+    quotient = F.call_function("div", left, by).cast(kept)
+    left = (left % by).cast("decimal(37,3)")
+    for place in range(1, scale + 1):
+        left = (left * 10).cast("decimal(37,3)")
+        digit = F.call_function("div", left, by).cast("decimal(1,0)") * F.lit(Decimal(1).scaleb(-place))
+        quotient = (quotient + digit).cast(kept)
+        left = (left % by).cast("decimal(37,3)")
+    up = F.when(left * 2 >= by, F.lit(Decimal(1).scaleb(-scale))).otherwise(F.lit(Decimal(0)))
+    quotient = (quotient + up).cast(kept)
+    return F.when((numerator < 0) != (denominator < 0), -quotient).otherwise(quotient)
 
 
 def rate_of(net_total: Column, gross: Column) -> Column:

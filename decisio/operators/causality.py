@@ -211,7 +211,16 @@ def adf_test(v: np.ndarray, regression: str = "c", maxlag: int | None = None, au
 
 
 def adf_pvalue(v: np.ndarray):
-    """``(tau, lag, p_value)`` of the ADF test with a constant, or Nones."""
+    """``(tau, lag, p_value)`` of the ADF test with a constant, or Nones for a constant or too short series.
+
+    A straight line leaves no error to test against. It is not stationary, so
+    its p-value is 1 without a statistic.
+    """
+    if len(v) == 0 or np.ptp(v) == 0:
+        return None, None, None
+    steps = np.diff(v)
+    if len(v) >= 4 and np.ptp(steps) <= 1e-9 * np.abs(steps).max():
+        return None, None, 1.0
     res = adf_test(v)
     if res is None:
         return None, None, None
@@ -321,23 +330,24 @@ def _ordered(pdf: pd.DataFrame):
     return pdf["t"].to_numpy()[ok], y[ok], x[ok]
 
 
-def difference_until_stationary(y: np.ndarray, x: np.ndarray, alpha: float, max_diff: int):
+def difference_until_stationary(y: np.ndarray, x: np.ndarray, alpha: float):
     """Difference both series together, at least once, until both pass the ADF test.
 
-    Returns ``(y_d, x_d, d, stationary)``; stops after ``max_diff`` rounds.
+    Returns ``(y_d, x_d, d, stationary)``. Stops without success only when a
+    series has become constant or too short to test.
     """
     d = 0
     while True:
         y, x = np.diff(y), np.diff(x)
         d += 1
-        _, _, py = adf_pvalue(y) if len(y) else (None, None, None)
-        _, _, px = adf_pvalue(x) if len(x) else (None, None, None)
+        _, _, py = adf_pvalue(y)
+        _, _, px = adf_pvalue(x)
         ok = py is not None and px is not None and py < alpha and px < alpha
-        if ok or d >= max_diff or len(y) < 4:
+        if ok or py is None or px is None or len(y) < 4:
             return y, x, d, ok
 
 
-def series_report(pdf: pd.DataFrame, alpha: float = 0.05, max_diff: int = 3) -> pd.DataFrame:
+def series_report(pdf: pd.DataFrame, alpha: float = 0.05) -> pd.DataFrame:
     """Route one series pair to VAR, VEC or a differenced VAR and test x -> y.
 
     Both series stationary: ``VAR``, p-value of the lag-1 F-test inside the
@@ -355,11 +365,11 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05, max_diff: int = 3) ->
     if len(y) < 4:
         row["status"] = "too_short"
         return pd.DataFrame([row])
+    row["y_tau"], row["y_lag"], row["y_p"] = adf_pvalue(y)
+    row["x_tau"], row["x_lag"], row["x_p"] = adf_pvalue(x)
     if np.ptp(y) == 0 or np.ptp(x) == 0:
         row["status"] = "constant"
         return pd.DataFrame([row])
-    row["y_tau"], row["y_lag"], row["y_p"] = adf_pvalue(y)
-    row["x_tau"], row["x_lag"], row["x_p"] = adf_pvalue(x)
     if row["y_p"] is None or row["x_p"] is None:
         row["status"] = "too_short"
         return pd.DataFrame([row])
@@ -374,7 +384,7 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05, max_diff: int = 3) ->
         row.update(model_type="VEC", diff=0, t_obs=t_obs, f_stat=f,
                    p_value=f_sf(f, 1, t_obs - 3) if f is not None else None)
         return pd.DataFrame([row])
-    yd, xd, d, ok = difference_until_stationary(y, x, alpha, max_diff)
+    yd, xd, d, ok = difference_until_stationary(y, x, alpha)
     f, t_obs = var1_granger(yd, xd)
     row.update(model_type=f"VAR_DIFF_{d}", diff=d, t_obs=t_obs, f_stat=f,
                p_value=f_sf(f, 1, 2 * (t_obs - 3)) if f is not None else None,
@@ -382,13 +392,13 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05, max_diff: int = 3) ->
     return pd.DataFrame([row])
 
 
-def grouped_report(panel: DataFrame, key: str, alpha: float = 0.05, max_diff: int = 3) -> DataFrame:
+def grouped_report(panel: DataFrame, key: str, alpha: float = 0.05) -> DataFrame:
     """:func:`series_report` for every key of a ``(key, t, y, x)`` panel."""
     pts = complete_points(panel).select(F.col(key).cast("string").alias("key"), "t",
                                         F.col("y").cast("double").alias("y"), F.col("x").cast("double").alias("x"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return series_report(pdf, alpha, max_diff)
+        return series_report(pdf, alpha)
 
     return pts.groupBy("key").applyInPandas(run, REPORT_SCHEMA)
 
@@ -403,7 +413,7 @@ DIFF_SCHEMA = T.StructType([
 ])
 
 
-def differenced_series(panel: DataFrame, key: str, alpha: float = 0.05, max_diff: int = 3) -> DataFrame:
+def differenced_series(panel: DataFrame, key: str, alpha: float = 0.05) -> DataFrame:
     """The differenced pair of every key, one row per remaining point, with the count ``diff``."""
     pts = complete_points(panel).select(F.col(key).cast("string").alias("key"), "t", "y", "x")
 
@@ -412,7 +422,7 @@ def differenced_series(panel: DataFrame, key: str, alpha: float = 0.05, max_diff
         k = pdf["key"].iloc[0]
         if len(y) < 2:
             return pd.DataFrame(columns=[f.name for f in DIFF_SCHEMA.fields])
-        yd, xd, d, ok = difference_until_stationary(y, x, alpha, max_diff)
+        yd, xd, d, ok = difference_until_stationary(y, x, alpha)
         return pd.DataFrame({"key": k, "t": t[d:], "diff": d, "dy": yd, "dx": xd, "stationary": ok})
 
     return pts.groupBy("key").applyInPandas(run, DIFF_SCHEMA)

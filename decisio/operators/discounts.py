@@ -21,6 +21,7 @@ with its own running totals, budget and multiplier.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +43,13 @@ PRIORITY_KEYS = ("cluster1", "cluster2")
 # cap and tier-1 multiplier.
 VALUE_TARGET = 5_000_000
 COUNT_TARGET = 3_000
-CAP = 0.7
+CAP = Decimal("0.7")
 MULTIPLIER = 2
 
 
 def _as_col(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
-
-
-def priority_order(df: DataFrame, keys: Sequence[str] = PRIORITY_KEYS, value: str = "value") -> DataFrame:
-    """Sort items in allocation priority; for presentation only."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col(value).desc_nulls_last())
+    """A parameter as a column; floats become the decimals they are written as, so products stay exact."""
+    return v if isinstance(v, Column) else F.lit(Decimal(repr(v)) if isinstance(v, float) else v)
 
 
 def boosted_discount(df: DataFrame, multiplier=MULTIPLIER, rate: str = "rate", value: str = "value") -> DataFrame:

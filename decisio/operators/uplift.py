@@ -10,7 +10,8 @@ projection without a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -255,9 +256,18 @@ def binned_auc(scored: DataFrame, score: str, label: str = "label", arm: str = "
     return spark.createDataFrame(rows, f"{arm} int, positives bigint, negatives bigint, auc double")
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a table that several fits read; recomputed from lineage if an executor is lost."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table while several fits read it, and release it afterwards, also on failure.
+
+    What is returned from the block reads the source again, so a later call
+    never meets rows of an earlier load.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
 
 
 def fit_arm_models(data: DataFrame, family: str, features: Sequence[str], label: str = "label",

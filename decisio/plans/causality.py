@@ -11,7 +11,6 @@ from decisio.sources.tables import read_table
 
 KEY = "series_key"
 ALPHA = 0.05
-MAX_DIFF = 3
 
 
 def observation_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +76,7 @@ def granger_ssr_test(spark: SparkSession, root: str) -> DataFrame:
 
 def report(spark: SparkSession, root: str) -> DataFrame:
     """The per-pair causality report over the clean panel (one grouped pass)."""
-    return C.grouped_report(load_clean_panel(spark, root), KEY, ALPHA, MAX_DIFF).withColumnRenamed("key", KEY)
+    return C.grouped_report(load_clean_panel(spark, root), KEY, ALPHA).withColumnRenamed("key", KEY)
 
 
 def adf_stationarity(spark: SparkSession, root: str) -> DataFrame:
@@ -105,14 +104,14 @@ def causality_model_choice(spark: SparkSession, root: str) -> DataFrame:
 
 def difference_until_stationary(spark: SparkSession, root: str) -> DataFrame:
     """Differenced pair of every series, differenced together until both pass the ADF test."""
-    d = C.differenced_series(load_clean_panel(spark, root), KEY, ALPHA, MAX_DIFF)
+    d = C.differenced_series(load_clean_panel(spark, root), KEY, ALPHA)
     return d.withColumnRenamed("key", KEY)
 
 
 def vecm_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Rank-1 VECM of every cointegrated pair (Engle-Granger p < 0.05)."""
+    """Rank-1 VECM of every pair routed to it: cointegrated, and not both series stationary."""
     panel = load_clean_panel(spark, root)
-    cointegrated = report(spark, root).where(F.col("coint_p") < ALPHA).select(KEY)
+    cointegrated = report(spark, root).where("model_type = 'VEC'").select(KEY)
     fits = C.vecm_report(panel.join(cointegrated, KEY, "left_semi"), KEY).withColumnRenamed("key", KEY)
     return fits
 
@@ -127,7 +126,7 @@ def run_causality_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Batch job: clean panel and causality report, each overwritten whole."""
     load_clean_panel(spark, root).write.mode("overwrite").parquet(f"{out}/clean_panel")
     panel = spark.read.parquet(f"{out}/clean_panel")
-    rep = C.grouped_report(panel, KEY, ALPHA, MAX_DIFF).withColumnRenamed("key", KEY)
+    rep = C.grouped_report(panel, KEY, ALPHA).withColumnRenamed("key", KEY)
     rep.write.mode("overwrite").parquet(f"{out}/causality_report")
     return spark.read.parquet(f"{out}/causality_report")
 
@@ -140,9 +139,10 @@ BUCKETS = 5
 def event_hourly_panel(spark: SparkSession, root: str) -> DataFrame:
     """Clicks (x) and purchases (y) per hour for user buckets 0-4, every hour present."""
     ev = read_table(spark, root, "events").where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
-    ev = ev.select(
+    ev = ev.withColumn("ts", F.col("ts").cast("timestamp_ntz")).select(
         F.pmod(F.col("user_id"), F.lit(BUCKETS)).cast("int").alias("bucket"),
-        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"),
+        # Plain arithmetic on the wall clock: date_trunc would go through the session's time zone.
+        F.expr("ts - make_dt_interval(0, 0, extract(MINUTE FROM ts), extract(SECOND FROM ts))").alias("hour"),
         "event_type",
     )
     counts = ev.groupBy("bucket", "hour").agg(
@@ -173,6 +173,6 @@ def event_granger_test(spark: SparkSession, root: str) -> DataFrame:
 
 def event_causality_report(spark: SparkSession, root: str) -> DataFrame:
     """The causality report on each user bucket's hourly click and purchase series."""
-    rep = C.grouped_report(_event_series(spark, root), "bucket", ALPHA, MAX_DIFF)
+    rep = C.grouped_report(_event_series(spark, root), "bucket", ALPHA)
     return rep.select(F.col("key").cast("int").alias("bucket"), "n_points", "y_p", "x_p", "coint_p",
                       "model_type", "diff", "t_obs", "f_stat", "p_value", "status")

@@ -74,9 +74,9 @@ def modelling_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _family_auc(spark: SparkSession, root: str, family: str) -> DataFrame:
-    data = U.persisted(modelling_table(spark, root))
-    models = U.fit_arm_models(data, family, FEATURES)
-    return U.held_out_auc(data, models)
+    with U.persisted(modelling_table(spark, root)) as data:
+        models = U.fit_arm_models(data, family, FEATURES)
+        return U.held_out_auc(data, models)
 
 
 def logistic_uplift_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -101,25 +101,25 @@ def svc_uplift_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def uplift_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Held-out AUC of four model families in both arms, on one split and one weighting."""
-    data = U.persisted(modelling_table(spark, root))
-    parts = []
-    for family in U.FAMILIES:
-        auc = U.held_out_auc(data, U.fit_arm_models(data, family, FEATURES))
-        parts.append(auc.groupBy().agg(
-            F.max(F.when(F.col("arm") == 1, F.col("auc"))).alias("treated_auc"),
-            F.max(F.when(F.col("arm") == 0, F.col("auc"))).alias("untreated_auc"),
-        ).select(F.lit(family).alias("model"), "treated_auc", "untreated_auc"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with U.persisted(modelling_table(spark, root)) as data:
+        parts = []
+        for family in U.FAMILIES:
+            auc = U.held_out_auc(data, U.fit_arm_models(data, family, FEATURES))
+            parts.append(auc.groupBy().agg(
+                F.max(F.when(F.col("arm") == 1, F.col("auc"))).alias("treated_auc"),
+                F.max(F.when(F.col("arm") == 0, F.col("auc"))).alias("untreated_auc"),
+            ).select(F.lit(family).alias("model"), "treated_auc", "untreated_auc"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
 
 def uplift_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Two-model uplift of every valid customer: treated minus control probability."""
-    data = U.persisted(modelling_table(spark, root))
-    models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
-    return U.uplift_scores(data, models[1], models[0])
+    with U.persisted(modelling_table(spark, root)) as data:
+        models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
+        return U.uplift_scores(data, models[1], models[0])
 
 
 def uplift_decile_report(spark: SparkSession, root: str) -> DataFrame:
@@ -130,11 +130,11 @@ def uplift_decile_report(spark: SparkSession, root: str) -> DataFrame:
     highest). If the scores rank customers well, the observed treated minus
     control rate falls from the first decile to the last.
     """
-    data = U.persisted(modelling_table(spark, root))
-    models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
-    test = data.where(F.col("split") == "test")
-    scored = U.uplift_scores(test, models[1], models[0], keep=["arm", "label"])
-    return U.decile_outcome_rates(U.uplift_deciles(scored))
+    with U.persisted(modelling_table(spark, root)) as data:
+        models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
+        test = data.where(F.col("split") == "test")
+        scored = U.uplift_scores(test, models[1], models[0], keep=["arm", "label"])
+        return U.decile_outcome_rates(U.uplift_deciles(scored))
 
 
 def propensity_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -143,23 +143,22 @@ def propensity_scoring(spark: SparkSession, root: str) -> DataFrame:
     ok = F.col("treatment").isin(0, 1)
     for c in FEATURES:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    rows = U.persisted(raw.where(ok).dropDuplicates(["id"]))
-    return U.propensity_scores(rows, FEATURES)
+    with U.persisted(raw.where(ok).dropDuplicates(["id"])) as rows:
+        return U.propensity_scores(rows, FEATURES)
 
 
 def persist_and_score(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
     """Fit both arm models, save them under ``model_dir``, load them back and score every valid row."""
-    data = U.persisted(modelling_table(spark, root))
-    models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
-    paths = {a: f"{model_dir.rstrip('/')}/arm={a}" for a in models}
-    for a, m in models.items():
-        m.save(paths[a])
-    loaded = {a: U.OutcomeModel.load(paths[a], "LogisticRegression", FEATURES, tag=models[a].tag) for a in models}
-    return U.uplift_scores(data, loaded[1], loaded[0])
+    with U.persisted(modelling_table(spark, root)) as data:
+        models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
+        paths = {a: f"{model_dir.rstrip('/')}/arm={a}" for a in models}
+        for a, m in models.items():
+            m.save(paths[a])
+        loaded = {a: U.OutcomeModel.load(paths[a], "LogisticRegression", FEATURES, tag=models[a].tag) for a in models}
+        return U.uplift_scores(data, loaded[1], loaded[0])
 
 
 def uplift_model_persist(spark: SparkSession, root: str) -> DataFrame:
     """Save and reload the arm models in a fresh folder of the shared storage, then score with them."""
     folder = f"{shared_folder(spark)}/uplift_models/run={new_run_id()}"
     return persist_and_score(spark, root, folder)
-
