@@ -6,7 +6,7 @@ most as many places as their sets differ in shingles, which gives both filters:
 * Pigeonhole. Sets in one size band that are similar enough differ in at most
   ``d`` shingles, so of ``d + 1`` parity blocks at least one agrees. Documents
   meet in a join on these blocks, and no similar pair is missed.
-* Hamming distance. A pair whose 256-bit sketches differ in more places than
+* Hamming distance. A pair whose 1024-bit sketches differ in more places than
   the similarity allows is dropped before its texts are looked at.
 
 What remains is verified on the full shingle sets. Equal sets are merged
@@ -32,7 +32,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 WORD_HASH = SpanHash(seed=11)
-SKETCH_BITS = 256
+SKETCH_BITS = 1024
 BAND_GROWTH = 1.5  # sizes of one band lie within this factor
 
 
@@ -101,6 +101,13 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def wide_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch of at least two bits per shingle, a power of two in all."""
+    bits = max(64, 1 << (2 * len(shingles)).bit_length())
+    parity = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.uint64)
+
+
 def longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -131,6 +138,7 @@ def sketched(batches: Iterator[pa.RecordBatch], width: int, percent: int, what:
                 columns["keys"] = long_lists([block_keys(s, percent) for s in sets])
             else:
                 columns["shingles"] = long_lists(sets)
+                columns["wide"] = long_lists([wide_sketch(s) for s in sets])
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -145,12 +153,29 @@ def may_be_similar(percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (set ids ``a, b``) whose full sets are similar enough."""
-    both = pairs
-    for name in ("a", "b"):
-        both = both.join(shingles.select(F.col("set_id").alias(name), F.col("shingles").alias(f"all_{name}")), name)
-    shared = F.size(F.array_intersect("all_a", "all_b"))
-    return both.where(shared * 100 >= (F.size("all_a") + F.size("all_b") - shared) * percent).select("a", "b")
+    """Those of ``pairs`` (set ids ``a, b``) whose full sets are similar enough.
+
+    Sketches as wide as the sets decide first, so that few full sets travel for
+    pairs that are not.
+    """
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        for name in ("a", "b"):
+            pairs = pairs.join(shingles.select(F.col("set_id").alias(name), F.col(column).alias(f"of_{name}"), F.size("shingles").alias(f"size_{name}")), name)
+        return pairs
+
+    def folded(sketch: Column, other: Column) -> Column:
+        """The sketch at the width of the other: a parity sketch of half the width is the XOR of its halves."""
+        width = F.size(other)
+        halves = F.zip_with(F.slice(sketch, 1, width), F.slice(sketch, width + 1, width), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > width, halves).otherwise(sketch)
+
+    a, b = F.col("of_a"), F.col("of_b")
+    places = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(places, F.lit(0), lambda total, some: total + some)
+    near = with_both(pairs, "wide").where(apart * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
+    shared = F.size(F.array_intersect(a, b))
+    return with_both(near.select("a", "b"), "shingles").where(
+        shared * 100 >= (F.size(a) + F.size(b) - shared) * percent).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -178,7 +203,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # The shingles of every set that shares a block, made again from one document that has them.
     wanted = met.select("set_id").distinct().join(sets, "set_id").select("row")
     shingles = side.keep(texts.select("row", "text").join(wanted.hint("merge"), "row").select("text").mapInArrow(
-        partial(sketched, width=width, percent=percent, what="shingles"), "set_id long, shingles array<long>"
+        partial(sketched, width=width, percent=percent, what="shingles"), "set_id long, shingles array<long>, wide array<long>"
     ).dropDuplicates(["set_id"]))
 
     # First every set against the best connected one that it shares a block with: most groups are whole after that.
