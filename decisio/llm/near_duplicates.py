@@ -129,9 +129,8 @@ def sketched(batches: Iterator[pa.RecordBatch], width: int, percent: int, what:
             totals = np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
             columns = {name: ids.column(name)[rows] for name in ids.schema.names} | {"set_id": longs(mix(totals))}
             if what == "sketch":
-                bits = np.stack([np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                                 for s in sets]).astype(np.uint8)
-                sketch = np.packbits(bits, axis=1).view(np.int64)
+                sketch = np.stack([np.packbits((np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1)
+                                               .astype(np.uint8)) for s in sets]).view(np.int64)
                 columns["size"] = pa.array([len(s) for s in sets], pa.int64())
                 columns |= {f"s{i}": pa.array(sketch[:, i].copy()) for i in range(SKETCH_BITS // 64)}
             elif what == "keys":
