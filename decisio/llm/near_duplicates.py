@@ -4,8 +4,10 @@ Shingles are hashed and XORed into parity sketches. Two sketches differ in at
 most as many places as their sets differ in shingles, which gives both filters:
 
 * Pigeonhole. Sets in one size band that are similar enough differ in at most
-  ``d`` shingles, so of ``d + 1`` parity blocks at least one agrees. Documents
-  meet in a join on these blocks, and no similar pair is missed.
+  ``d`` shingles, so of ``k`` parity blocks at least ``k - d`` agree. Documents
+  meet on these blocks. Each set leaves out its ``k - d - 1`` emptiest ones,
+  which unrelated texts share too; one that agrees is always left, so no
+  similar pair is missed.
 * Hamming distance. A pair whose 1024-bit sketches differ in more places than
   the similarity allows is dropped before its texts are looked at.
 
@@ -21,7 +23,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decisio.llm.common import SideTables, read_table, row_key
@@ -79,25 +81,36 @@ def block_edges(count: int) -> np.ndarray:
     return np.array([(k << 64) // count for k in range(1, count)], np.uint64)
 
 
+def most_apart(a: int, b: int, percent: int) -> int:
+    """In how many shingles two similar sets of these sizes can differ."""
+    return (a + b) * (100 - percent) // (100 + percent)
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each parity block in each size band where a similar set may lie.
+    """Keys of the fullest parity blocks in each size band where a similar set may lie.
 
     A band serves the pairs whose larger set lies in it. A set of size ``n`` joins
-    its own band and every band up to the largest size similar to it.
+    its own band and every band up to the largest size similar to it. Blocks are
+    ordered by their number of shingles, then by content. Both sets of a similar
+    pair order the blocks that agree alike, so the last of these is kept by both.
     """
     n = len(shingles)
     if not n:
         return np.zeros(0, np.uint64)
-    edges = band_edges(1 << max(20, (2 * 100 * n // percent).bit_length()))
+    partner = 100 * n // percent
+    edges = band_edges(1 << max(20, (2 * partner).bit_length()))
     parity = np.zeros(n + 1, np.uint64)
     np.bitwise_xor.accumulate(shingles, out=parity[1:])
     keys = []
-    for band in range(int(np.searchsorted(edges, n, "right")), int(np.searchsorted(edges, 100 * n // percent, "right")) + 1):
+    for band in range(int(np.searchsorted(edges, n, "right")), int(np.searchsorted(edges, partner, "right")) + 1):
         largest = edges[band] - 1
-        count = 2 * largest * (100 - percent) // (100 + percent) + 1
+        count = most_apart(largest, largest, percent) * 5 // 4 + 1
         cuts = np.concatenate(([0], np.searchsorted(shingles, block_edges(count)), [n]))
         places = mix(np.arange(count, dtype=np.uint64) + np.uint64(band << 40))
-        keys.append(mix((parity[cuts[1:]] ^ parity[cuts[:-1]]) + places))
+        content = mix((parity[cuts[1:]] ^ parity[cuts[:-1]]) + places)
+        order = (np.minimum(np.diff(cuts), 255).astype(np.uint64) << np.uint64(56)) | (content >> np.uint64(8))
+        left_out = count - 1 - most_apart(n, min(largest, partner), percent)
+        keys.append(np.partition(order, left_out)[left_out:])
     return np.concatenate(keys)
 
 
@@ -120,8 +133,10 @@ def long_lists(parts: list[np.ndarray]) -> pa.Array:
 def sketched(batches: Iterator[pa.RecordBatch], width: int, percent: int, what: str) -> Iterator[pa.RecordBatch]:
     """For each text its id columns and, by ``what``, its sketch, its block keys or its shingles.
 
-    ``set_id`` hashes the whole shingle set, so equal sets share it.
+    ``set_id`` hashes the whole shingle set, so equal sets share it. Block keys
+    come once for each set that a task meets.
     """
+    seen = set()
     for batch in batches:
         ids = batch.select([name for name in batch.schema.names if name != "text"])
         for rows, data, bounds in blocks(batch.column("text")):
@@ -134,7 +149,8 @@ def sketched(batches: Iterator[pa.RecordBatch], width: int, percent: int, what:
                 columns["size"] = pa.array([len(s) for s in sets], pa.int64())
                 columns |= {f"s{i}": pa.array(sketch[:, i].copy()) for i in range(SKETCH_BITS // 64)}
             elif what == "keys":
-                columns["keys"] = long_lists([block_keys(s, percent) for s in sets])
+                new = [total not in seen and not seen.add(total) for total in totals.tolist()]
+                columns["keys"] = long_lists([block_keys(s if is_new else s[:0], percent) for s, is_new in zip(sets, new, strict=True)])
             else:
                 columns["shingles"] = long_lists(sets)
                 columns["wide"] = long_lists([wide_sketch(s) for s in sets])
@@ -196,8 +212,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = sketches.where("size > 0").groupBy("set_id").agg(
         F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches.columns[3:]))
 
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    met = side.keep(keys.join(shared.select("key"), "key").distinct())
+    same_key = Window.partitionBy("key")
+    shared = keys.select("key", "set_id", F.min("set_id").over(same_key).alias("low"), F.max("set_id").over(same_key).alias("high"))
+    met = side.keep(shared.where("low < high").select("key", "set_id").distinct())
     sketched_sets = sets.select("set_id", F.struct("size", *SKETCH).alias("of"))
     # The shingles of every set that shares a block, made again from one document that has them.
     wanted = met.select("set_id").distinct().join(sets, "set_id").select("row")
@@ -232,7 +249,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     grouped = sketches.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "row", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("root", "set_id")).alias("group"))
-    smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    # Written first, so that the join below can split a group that holds much of the corpus.
+    smallest = side.keep(grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest")))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "row", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
