@@ -176,7 +176,7 @@ def decode_block(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> tuple[n
 def encoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     pieces = load_pieces(SparkFiles.get(model))
     for batch in batches:
-        for rows, data, bounds in blocks(batch.column("text"), 1 << 19):
+        for rows, data, bounds in blocks(batch.column("text"), 1 << 18):
             keys = batch.column("row")[rows].to_numpy().view(np.uint64)
             ids, parts = encode_block(pieces, data, bounds, keys)
             back, _ = decode_block(pieces, ids, parts)
