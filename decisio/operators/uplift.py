@@ -67,11 +67,6 @@ def split_column(key: str = "id", seed: int = SEED, train: float = 0.8) -> Colum
     return F.when(hash_unit(str(seed), key) < F.lit(train), F.lit("train")).otherwise(F.lit("test"))
 
 
-def random_split(df: DataFrame, train: float = 0.8, seed: int = SEED):
-    """``randomSplit`` for tables without an id; not repeatable across partitionings."""
-    return df.randomSplit([train, 1 - train], seed=seed)
-
-
 def arm_outcome_rates(df: DataFrame, group: str, treatment: str = "treatment", label: str = "label",
                       extra: Sequence[Column] = ()) -> DataFrame:
     """Per ``group``: rows and mean outcome of each arm, and their difference ``uplift``.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from decisio.operators import causality as C
 from decisio.sources.ingest import clean_panel, load_clean_panel
+from decisio.sources.storage import new_run_id, save_run
 from decisio.sources.tables import read_table
 
 KEY = "series_key"
@@ -123,12 +124,11 @@ def causality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_causality_report(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Batch job: clean panel and causality report, each overwritten whole."""
-    load_clean_panel(spark, root).write.mode("overwrite").parquet(f"{out}/clean_panel")
-    panel = spark.read.parquet(f"{out}/clean_panel")
+    """Batch job: clean panel and causality report, in new run folders under ``out``."""
+    run = new_run_id()
+    panel = save_run(load_clean_panel(spark, root), f"{out}/clean_panel", run)
     rep = C.grouped_report(panel, KEY, ALPHA).withColumnRenamed("key", KEY)
-    rep.write.mode("overwrite").parquet(f"{out}/causality_report")
-    return spark.read.parquet(f"{out}/causality_report")
+    return save_run(rep, f"{out}/causality_report", run)
 
 
 # -- events -------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from decisio.functions.money import MULTIPLIER_TYPE, SUM_TYPE, net_value, rate_o
 from decisio.operators import discounts as D
 from decisio.operators.cumulative import running_totals
 from decisio.sources.ingest import load_current_offers, quarantined_offers
+from decisio.sources.storage import new_run_id, save_run
 from decisio.sources.tables import read_table
 
 OFFER_KEYS = ["cluster1", "cluster2"]
@@ -174,21 +175,19 @@ def over_discount_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_discount_allocation(spark: SparkSession, root: str, out: str, by: tuple = ()) -> DataFrame:
-    """Batch job: quarantine, allocated offers and the audit, each overwritten whole.
+    """Batch job: quarantine, allocated offers and the audit, in new run folders under ``out``.
 
-    The allocated table is written first and the audit is computed from the
-    written table, so the allocation runs once and a rerun replaces everything.
+    The audit is computed from the written table, so the allocation runs once.
+    Output by group is first gathered by group, and only large groups are split,
+    so a group's folder holds few files.
     """
-    quarantined_offers(read_table(spark, root, "offer_lines")).write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
+    run = new_run_id()
+    save_run(quarantined_offers(read_table(spark, root, "offer_lines")), f"{out}/quarantine", run)
     allocated = allocated_offers(spark, root, by=by)
-    writer = allocated.write.mode("overwrite")
     if by:
-        writer = writer.partitionBy(*by)
-    writer.parquet(f"{out}/allocated_offers")
-    written = spark.read.parquet(f"{out}/allocated_offers")
-    D.discount_audit(written).write.mode("overwrite").parquet(f"{out}/allocation_audit")
+        allocated = allocated.hint("rebalance", *by)
+    written = save_run(allocated, f"{out}/allocated_offers", run, partition_by=tuple(by))
+    save_run(D.discount_audit(written), f"{out}/allocation_audit", run)
     return written
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from decisio.operators import ranking as H
 from decisio.session import checkpointed
+from decisio.sources.storage import new_run_id, save_run
 from decisio.sources.tables import CRITERIA, read_table
 
 
 def _inputs(spark: SparkSession, root: str):
     judgments = read_table(spark, root, "judgments")
-    tree = H.checked_tree(read_table(spark, root, "criteria_tree"))
+    tree = read_table(spark, root, "criteria_tree")
     return judgments, tree
 
 
@@ -93,20 +94,19 @@ def ahp_max_rescale(spark: SparkSession, root: str) -> DataFrame:
 
 def ahp_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Whole ranking: score, rank and log-rescaled score of every alternative."""
-    scores = scored_alternatives(spark, root).select("alt_id", "model_id", "score")
+    # Written once: the ranking reads it in several branches and joins on the score itself.
+    scores = checkpointed(scored_alternatives(spark, root).select("alt_id", "model_id", "score"))
     ranked = H.rank_within(scores, "score", by=["model_id"]).withColumn("score_log", F.col("score"))
     return H.rescale(ranked, ["score_log"], mode="log").select("alt_id", "model_id", "score", "rank", "score_log")
 
 
 def run_ahp_ranking(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Batch job: judgment status, consistency and ranked alternatives, each overwritten whole."""
+    """Batch job: judgment status, consistency and ranked alternatives, in new run folders under ``out``."""
     judgments, tree = _inputs(spark, root)
-    status = H.judgment_check(judgments, tree)
-    status.write.mode("overwrite").parquet(f"{out}/judgment_status")
-    status = spark.read.parquet(f"{out}/judgment_status")
-    H.consistency(judgments, tree, status).write.mode("overwrite").parquet(f"{out}/consistency")
-    ahp_ranking(spark, root).write.mode("overwrite").parquet(f"{out}/ranked_alternatives")
-    return spark.read.parquet(f"{out}/ranked_alternatives")
+    run = new_run_id()
+    status = save_run(H.judgment_check(judgments, tree), f"{out}/judgment_status", run)
+    save_run(H.consistency(judgments, tree, status), f"{out}/consistency", run)
+    return save_run(ahp_ranking(spark, root), f"{out}/ranked_alternatives", run)
 
 
 # Global criterion weights derived from the standard judgments: cost -> price;
@@ -156,5 +156,5 @@ def supplier_ahp_ranking(spark: SparkSession, root: str) -> DataFrame:
     for c in CRITERIA:
         term = F.lit(SUPPLIER_WEIGHTS[c]) * F.try_divide(F.col(c), totals[c])
         score = score + F.coalesce(term, F.lit(0.0))
-    scored = crit.select("l_suppkey", score.alias("score"))
+    scored = checkpointed(crit.select("l_suppkey", score.alias("score")))
     return H.rank_within(scored, "score").select("l_suppkey", "score", "rank")

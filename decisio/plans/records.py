@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.operators import records as R
+from decisio.sources.storage import new_run_id, save_run, write_run
 from decisio.sources.tables import read_table
 
 LIST_FIELDS = ["col_a", "col_b", "col_c"]
@@ -40,13 +41,14 @@ def document_export(spark: SparkSession, root: str) -> DataFrame:
 def run_document_export(spark: SparkSession, root: str, out: str) -> None:
     """Batch job: orphan list rows to ``<out>/quarantine``, documents as JSON lines to ``<out>/documents``.
 
-    Both folders are overwritten whole, so a rerun after a stop replaces them.
+    Each call writes new run folders; readers take the newest finished one.
     """
+    run = new_run_id()
     headers, lists, orphans = _lists_with_header(spark, root)
-    orphans.withColumn("reason", F.lit("no_header")).write.mode("overwrite").parquet(f"{out}/quarantine")
+    save_run(orphans.withColumn("reason", F.lit("no_header")), f"{out}/quarantine", run)
     named = R.list_records(lists, LIST_FIELDS, "doc_id", "list_name", "row_no")
     docs = R.nest_documents(headers, named, "doc_id", HEADER_ATTRIBUTES)
-    docs.select("document").write.mode("overwrite").text(f"{out}/documents")
+    write_run(docs.select("document"), f"{out}/documents", run, fmt="text")
 
 
 def conversation_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,15 +43,18 @@ def build_session(master: str = "local[*]", app: str = "decisio", shuffle_partit
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder must be visible to every executor (HDFS, S3, a shared mount), so
-    the library never invents one: it reads the session's setting and registers
-    it with the SparkContext when that has not happened yet.
+    The folder must be visible to every executor (HDFS, S3, a shared mount). It
+    is registered with the SparkContext when that has not happened yet. Without
+    the setting a session on a cluster gets an error; one that runs in a single
+    process (master ``local[...]``) gets a new temporary folder.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="decisio-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     sc.setCheckpointDir(configured)
@@ -60,26 +64,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
 
-    For small intermediate tables that a plan reads in several branches (the
-    per-model criterion weights, say): they are computed once instead of once
-    per branch. Without a configured folder ``df`` is returned unchanged and
-    recomputed where it is reused.
+    For intermediate tables that a plan reads in several branches (the per-model
+    criterion weights, say): they are computed once, and every branch sees the
+    same values to the last bit.
     """
-    try:
-        checkpoint_dir(df.sparkSession)
-    except RuntimeError:
-        return df
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def ensure_python_path(spark: SparkSession) -> None:
-    """Make the package importable by Python workers started on executors.
-
-    Grouped pandas passes pickle functions from this package; executors must be
-    able to import it. On a cluster ship it with ``--py-files``; locally the
-    workers inherit ``PYTHONPATH`` from this process.
-    """
-    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    paths = os.environ.get("PYTHONPATH", "")
-    if here not in paths.split(os.pathsep):
-        os.environ["PYTHONPATH"] = here + (os.pathsep + paths if paths else "")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from decisio.sources.storage import new_run_id, save_run
 from decisio.sources.tables import FEATURES, OBSERVATIONS, OFFER_LINES, SCHEMAS, read_csv, read_table
 
 OFFER_COLUMNS = [f.name for f in OFFER_LINES.fields]
@@ -69,14 +70,12 @@ def load_current_offers(spark: SparkSession, root: str) -> DataFrame:
 def write_current_offers(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Batch job: current offers to ``<out>/current_offers``, rejects to ``<out>/quarantine``.
 
-    Both folders are overwritten whole, so a rerun after a stop leaves the
-    same tables.
+    Each call writes new run folders; ``storage.read_latest`` reads the newest
+    finished one.
     """
-    raw = read_table(spark, root, "offer_lines")
-    quarantined_offers(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    current = current_offers(raw)
-    current.write.mode("overwrite").parquet(f"{out}/current_offers")
-    return spark.read.parquet(f"{out}/current_offers")
+    raw, run = read_table(spark, root, "offer_lines"), new_run_id()
+    save_run(quarantined_offers(raw), f"{out}/quarantine", run)
+    return save_run(current_offers(raw), f"{out}/current_offers", run)
 
 
 # -- observations ---------------------------------------------------------------
@@ -105,9 +104,8 @@ def load_clean_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_clean_panel(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Batch job: the clean panel to ``<out>/clean_panel``, overwritten whole."""
-    clean_panel(read_table(spark, root, "observations")).write.mode("overwrite").parquet(f"{out}/clean_panel")
-    return spark.read.parquet(f"{out}/clean_panel")
+    """Batch job: the clean panel to a new run folder of ``<out>/clean_panel``."""
+    return save_run(load_clean_panel(spark, root), f"{out}/clean_panel", new_run_id())
 
 
 # -- experiment -----------------------------------------------------------------
@@ -150,10 +148,8 @@ def load_clean_experiment_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_clean_experiment(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Batch job: clean rows to ``<out>/experiment``, rejects to ``<out>/experiment_quarantine``."""
-    raw = read_table(spark, root, "experiment")
-    raw.withColumn("reason", experiment_reason()).where(F.col("reason").isNotNull()).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/experiment_quarantine")
-    clean_experiment(raw).write.mode("overwrite").parquet(f"{out}/experiment")
-    return spark.read.parquet(f"{out}/experiment")
+    """Batch job: clean rows to ``<out>/experiment``, rejects to ``<out>/experiment_quarantine``, in new run folders."""
+    raw, run = read_table(spark, root, "experiment"), new_run_id()
+    rejected = raw.withColumn("reason", experiment_reason()).where(F.col("reason").isNotNull())
+    save_run(rejected, f"{out}/experiment_quarantine", run)
+    return save_run(clean_experiment(raw), f"{out}/experiment", run)

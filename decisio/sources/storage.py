@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from decisio.session import checkpoint_dir
+
 
 def new_run_id() -> str:
     now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -40,6 +42,11 @@ def write_run(df: DataFrame, base: str, run_id: str | None = None, fmt: str = "p
     return path
 
 
+def save_run(df: DataFrame, base: str, run_id: str, partition_by: tuple = ()) -> DataFrame:
+    """Write ``df`` as Parquet into its run folder under ``base`` and read it back."""
+    return df.sparkSession.read.parquet(write_run(df, base, run_id, partition_by=partition_by))
+
+
 def latest_run(spark: SparkSession, base: str) -> str | None:
     """Path of the newest finished run under ``base``, or None."""
     fs, jbase = _fs(spark, base)
@@ -64,8 +71,5 @@ def read_latest(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFra
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A folder every executor sees: the checkpoint folder if set, else the warehouse."""
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if ckpt:
-        return ckpt.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The folder every executor sees: the session's checkpoint folder."""
+    return checkpoint_dir(spark).rstrip("/")

@@ -158,8 +158,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
-
-
-def table_from_rows(spark: SparkSession, rows, columns) -> DataFrame:
-    """Build a small side table (judgments, parameters) from tuples and names."""
-    return spark.createDataFrame(rows, columns)

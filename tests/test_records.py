@@ -6,6 +6,7 @@ import pytest
 from decisio.operators import records as R
 from decisio.plans import records as P
 from decisio.plans import records_sql as S
+from decisio.sources.storage import read_latest
 from tests.compare import assert_same, duck
 
 AB = "a array<string>, b array<string>"
@@ -99,10 +100,10 @@ def test_document_export_matches_brute_force(spark, request, which):
 
 def test_document_export_job_writes_json_lines(spark, small_root, scratch_dir):
     P.run_document_export(spark, small_root, scratch_dir)
-    lines = spark.read.text(f"{scratch_dir}/documents").collect()
+    lines = read_latest(spark, f"{scratch_dir}/documents", "text").collect()
     assert len(lines) == len(expected_documents(small_root))
     P.run_document_export(spark, small_root, scratch_dir)
-    assert spark.read.text(f"{scratch_dir}/documents").count() == len(lines)
+    assert read_latest(spark, f"{scratch_dir}/documents", "text").count() == len(lines)
 
 
 @pytest.mark.parametrize("which", ["small_root", "odd_root"])
