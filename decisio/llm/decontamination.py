@@ -25,20 +25,21 @@ BROADCAST_SEEDS = 2_000_000  # about 50 MB; with more seeds the join shuffles
 
 def words(text: str | Column) -> Column:
     """Lower-case words: runs of letters and digits."""
-    return F.filter(F.split(F.lower(text_of(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text_of(text)), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(tokens: Column) -> Column:
-    """struct(seed, at) for every mask at every position of an array of word hashes."""
-    last = F.size(tokens) - SPAN
-    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+def with_seeds(rows: DataFrame, tokens: str, at: str) -> DataFrame:
+    """``seed`` and its position ``at`` for every mask at every position of an array of word hashes.
 
-    def under(mask: str) -> Column:
-        chosen = [i for i, bit in enumerate(mask) if bit == "1"]
-        return F.transform(places, lambda at: F.struct(
-            F.xxhash64(F.lit(mask), *(F.get(tokens, at + i) for i in chosen)).alias("seed"), at.alias("at")))
-
-    return F.concat(*map(under, MASKS))
+    The array is laid beside itself, shifted by one word at a time, so each
+    row of the result starts with the ``SPAN`` words under the masks.
+    """
+    others = [c for c in rows.columns if c != tokens]
+    shifted = F.arrays_zip(*(F.slice(tokens, i + 1, F.greatest(F.size(tokens) - SPAN + 1, F.lit(0))).alias(f"w{i}")
+                             for i in range(SPAN)))
+    places = rows.select(*others, F.posexplode(shifted).alias(at, "under"))
+    hashes = [F.xxhash64(F.lit(mask), *(F.col(f"under.w{i}") for i, bit in enumerate(mask) if bit == "1")) for mask in MASKS]
+    return places.select(*others, at, F.explode(F.array(*hashes)).alias("seed"))
 
 
 def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -56,15 +57,12 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
 
     tests = items.select(F.col("item_id"), hashed("text").alias("item_words")).where(F.size("item_words") >= SPAN)
     tests = side.keep(tests.distinct())
-    test_seeds = side.keep(
-        tests.select("item_id", F.explode(seeds(F.col("item_words"))).alias("s"))
-        .select(F.col("s.seed").alias("seed"), "item_id", F.col("s.at").alias("item_at")))
+    test_seeds = side.keep(with_seeds(tests, "item_words", "item_at"))
     small = test_seeds.count() <= BROADCAST_SEEDS
     rows = docs.select(F.col(id_column).alias("doc_id"), row_key(id_column, text_column).alias("row"),
                        hashed(text_column).alias("doc_words"))
     found = (
-        rows.select("doc_id", "row", F.explode(seeds(F.col("doc_words"))).alias("s"))
-        .select("doc_id", "row", F.col("s.seed").alias("seed"), F.col("s.at").alias("doc_at"))
+        with_seeds(rows, "doc_words", "doc_at")
         .join(F.broadcast(test_seeds) if small else test_seeds, "seed")
         .select("doc_id", "row", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .distinct()
@@ -77,8 +75,10 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
     pairs = F.zip_with(F.slice("doc_words", from_doc + 1, length), F.slice("item_words", from_item + 1, length),
                        lambda a, b: (a == b).cast("int"))
     equal = F.aggregate(pairs, F.lit(0), lambda total, same: total + same)
+    # Only texts with a hit are cut into words again.
+    hit = rows.drop("doc_id").join(found.select("row"), "row", "left_semi")
     aligned = (
-        rows.drop("doc_id").join(found, "row").join(tests, "item_id")
+        hit.join(found, "row").join(tests, "item_id")
         .select("doc_id", "row", "item_id", F.size("item_words").alias("item_length"),
                 length.alias("overlap_words"), equal.alias("equal_words"))
         .where((F.col("overlap_words") >= MIN_WORDS) & (F.col("overlap_words") * 2 >= F.col("item_length"))
