@@ -23,8 +23,10 @@ key. NULL leading keys sort first, a NULL value sorts last.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +34,16 @@ _S = "__rt_sum"
 _N = "__rt_cnt"
 _BAND = "__rt_band"
 
+BAND_ROWS = 1_000_000  # rows that one band of values should hold
+FEWEST_BANDS = 64
+FINEST_BANDS = 4096  # beyond this many million rows, bands hold an equal share of the table
 
-def value_band_edges(rows: DataFrame, value: str, bands: int, accuracy: int = 10000) -> list:
-    """Approximate quantile edges of ``value`` over ``rows``, descending and distinct.
+
+def value_band_edges(rows: DataFrame, value: str, bands: int | None = None, accuracy: int = 20000) -> list[float]:
+    """Approximate quantile edges of ``value`` over ``rows``, ascending and distinct.
+
+    Without ``bands`` their number follows the rows: about ``BAND_ROWS`` in a
+    band, and no fewer than ``FEWEST_BANDS`` of them.
 
     Runs one small aggregate eagerly: a scan of the value column alone with a
     quantile sketch merged map-side, so no shuffle. The edges become literals,
@@ -42,27 +51,28 @@ def value_band_edges(rows: DataFrame, value: str, bands: int, accuracy: int = 10
     holding many rows takes several quantiles; they collapse into one edge and
     that value gets a band of its own.
     """
-    if bands <= 1:
+    steps = bands or FINEST_BANDS
+    if steps <= 1:
         return []
-    probs = [i / bands for i in range(1, bands)]
-    row = rows.select(
-        F.percentile_approx(F.col(value).cast("double"), probs, accuracy).alias("edges")
+    found = rows.select(
+        F.percentile_approx(F.col(value).cast("double"), [i / steps for i in range(1, steps)], accuracy).alias("edges"),
+        F.count(F.lit(1)).alias("rows"),
     ).first()
-    edges = row["edges"] if row is not None and row["edges"] is not None else []
-    return sorted({float(e) for e in edges if e is not None}, reverse=True)
+    every = 1 if bands else max(1, steps // max(FEWEST_BANDS, found["rows"] // BAND_ROWS))
+    return sorted({e for e in (found["edges"] or [])[every - 1 :: every] if math.isfinite(e)})
 
 
-def band_of(value: Column, edges_desc: list) -> Column:
-    """Band index for descending order: 0 holds the largest values, NULL goes last."""
-    v = value.cast("double")
-    expr = None
-    for i, edge in enumerate(edges_desc):
-        cond = v >= F.lit(edge)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    last = F.lit(len(edges_desc))
-    if expr is None:
-        return F.when(v.isNull(), last + 1).otherwise(last)
-    return F.when(v.isNull(), last + 1).otherwise(expr.otherwise(last))
+def with_band(df: DataFrame, value: str, edges: list[float], name: str) -> DataFrame:
+    """``df`` with the band of ``value`` in descending order: 0 holds the largest values, NULL goes last.
+
+    Each band is found by binary search, so many edges cost little.
+    """
+    last = len(edges)
+    if not edges:
+        return df.withColumn(name, F.when(F.col(value).isNull(), 1).otherwise(0))
+    cut = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=value, outputCol=name, handleInvalid="keep")
+    # NaN sorts above every number and has a bucket of its own above the others.
+    return cut.transform(df).withColumn(name, F.coalesce(last - F.col(name), F.lit(last + 1)).cast("int"))
 
 
 def running_totals(
@@ -73,7 +83,7 @@ def running_totals(
     by: Sequence[str] = (),
     sum_name: str = "running_sum",
     count_name: str = "running_count",
-    bands: int = 64,
+    bands: int | None = None,
     sum_type: str = "decimal(38,2)",
 ) -> DataFrame:
     """Append RANGE running totals of ``amount`` and of rows to ``df``.
@@ -83,9 +93,9 @@ def running_totals(
     of ``amount`` and the row count over all rows before it or tied with it on
     (keys, value). The result does not depend on row order or partitioning.
 
-    ``bands`` sets how many value bands split each leading-key combination;
-    raise it with the data so a bucket holds at most a few million distinct
-    keys.
+    ``bands`` sets how many value bands split each leading-key combination; by
+    default their number grows with the rows. Bands are cut over the whole
+    table, so no group has more rows in a band than the table has.
     """
     by = list(by)
     keys = list(keys)
@@ -93,7 +103,7 @@ def running_totals(
 
     distinct = df.groupBy(*sort_cols).agg(F.sum(amount).alias(_S), F.count(F.lit(1)).alias(_N))
     edges = value_band_edges(df, value, bands)
-    distinct = distinct.withColumn(_BAND, band_of(F.col(value), edges))
+    distinct = with_band(distinct, value, edges, _BAND)
 
     bucket_cols = by + keys + [_BAND]
     buckets = distinct.groupBy(*bucket_cols).agg(F.sum(_S).alias("__b_s"), F.sum(_N).alias("__b_n"))

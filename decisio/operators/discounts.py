@@ -67,7 +67,7 @@ def tier_items(
     keys: Sequence[str] = PRIORITY_KEYS,
     value: str = "value",
     rate: str = "rate",
-    bands: int = 64,
+    bands: int | None = None,
 ) -> DataFrame:
     """Net value, running totals, tier and first-pass price of every item.
 
@@ -142,7 +142,7 @@ def allocate_discounts(
     keys: Sequence[str] = PRIORITY_KEYS,
     value: str = "value",
     rate: str = "rate",
-    bands: int = 64,
+    bands: int | None = None,
 ) -> DataFrame:
     """The whole allocation: tiers, first pass, budget and repricing of tier 2.
 

@@ -27,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decisio.operators.cumulative import band_of, running_totals, value_band_edges
+from decisio.operators.cumulative import running_totals, value_band_edges, with_band
 
 FAMILIES = ("GBT", "MLP", "LogisticRegression", "LinearSVC")
 SEED = 42
@@ -313,7 +313,7 @@ def uplift_deciles(scored: DataFrame, uplift: str = "uplift", bins: int = 10, na
     """
     rows = scored.where(F.col(uplift).isNotNull() & ~F.isnan(uplift))
     edges = value_band_edges(rows, uplift, bins)
-    return rows.withColumn(name, (band_of(F.col(uplift), edges) + 1).cast("int"))
+    return with_band(rows, uplift, edges, name).withColumn(name, F.col(name) + 1)
 
 
 def decile_outcome_rates(binned: DataFrame, decile: str = "decile", arm: str = "arm", label: str = "label",

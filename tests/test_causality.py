@@ -162,3 +162,19 @@ def test_blocked_lag_matches_series_order(spark):
         pts = sorted(r for r in rows if r[0] == key)
         want += [(key, cur[1], prev[2], prev[3]) for prev, cur in zip(pts, pts[1:])]
     assert got == sorted(want)
+
+
+def test_vecm_recovers_a_planted_relation(spark):
+    """y follows 2x and closes 0.4 of the gap every hour; x is a random walk of its own."""
+    random = np.random.default_rng(5)
+    x = np.cumsum(random.normal(size=3000))
+    gap = np.zeros(3000)
+    for t in range(1, 3000):
+        gap[t] = 0.6 * gap[t - 1] + random.normal()
+    start = datetime(2026, 1, 5)
+    rows = [("k", start + timedelta(hours=t), float(2 * x[t] + gap[t]), float(x[t])) for t in range(3000)]
+    panel = spark.createDataFrame(rows, "series_key string, t timestamp_ntz, y double, x double")
+    fit = C.vecm_report(panel, "series_key").first()
+    assert fit.n_obs == 2998
+    assert abs(fit.beta_x + 2) < 0.05
+    assert abs(fit.alpha_y + 0.4) < 0.1 and abs(fit.alpha_x) < 0.05

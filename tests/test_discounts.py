@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from decisio.operators import cumulative
 from decisio.operators import discounts as D
 from decisio.plans import discounts as P
 from decisio.plans import discounts_sql as S
@@ -100,3 +101,18 @@ def test_partitioning_does_not_change_totals(spark, small_root):
                        ["cluster1", "cluster2"], "value", "net_value", sum_name="running_net",
                        count_name="running_count", bands=3)
     assert sorted(a.collect()) == sorted(b.select("item_id", "running_net", "running_count").collect())
+
+
+def test_bands_follow_the_order_and_grow_with_the_rows(spark, monkeypatch):
+    # Made-up values with ties, NaN, infinities and NULL.
+    values = [float(i % 700) for i in range(5000)] + [float("nan"), float("inf"), float("-inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    few = cumulative.value_band_edges(df, "v")
+    monkeypatch.setattr(cumulative, "BAND_ROWS", 10)
+    many = cumulative.value_band_edges(df, "v")
+    assert 55 <= len(few) <= 70 and len(many) > 400
+    for edges in ([], few, many):
+        rows = cumulative.with_band(df, "v", edges, "band").orderBy(F.col("v").desc_nulls_last()).collect()
+        bands = [r.band for r in rows]
+        assert bands == sorted(bands)
+        assert len({(r.v, r.band) for r in rows if r.v == r.v}) == 703

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,34 @@ def test_logistic_auc_laws(spark, small_root):
     assert all(0 <= r.auc <= 1 for r in rows)
 
 
+@pytest.fixture(scope="module")
+def planted(spark):
+    """2,000 made-up customers whose outcome follows x1 in both arms."""
+    unit = [F.rand(seed) for seed in (1, 2, 3, 4)]
+    rows = spark.range(2000, numPartitions=2).select(
+        "id", unit[0].alias("x1"), unit[1].alias("x2"), (unit[2] > 0.5).cast("int").alias("arm"), unit[3].alias("u"))
+    rows = rows.withColumn("label", (F.col("u") < 0.1 + 0.8 * F.col("x1")).cast("int")).drop("u")
+    return U.with_class_weights(rows, U.class_weights(rows)).withColumn("split", U.split_column("id"))
+
+
+@pytest.mark.parametrize("family,params", [
+    ("GBT", {"maxIter": 5, "maxDepth": 3}), ("MLP", {}), ("LogisticRegression", {}), ("LinearSVC", {})])
+def test_every_family_learns_a_planted_outcome(planted, family, params):
+    rows = U.held_out_auc(planted, U.fit_arm_models(planted, family, ["x1", "x2"], **params)).collect()
+    assert {r.arm for r in rows} == {0, 1}
+    assert sum(r.n_train + r.n_test for r in rows) == 2000
+    assert all(r.auc > 0.65 for r in rows)
+
+
+def test_models_see_a_replaced_input_file(spark, small_root, scratch_dir):
+    table = pq.read_table(f"{small_root}/experiment.parquet")
+    path = f"{scratch_dir}/experiment.parquet"
+    for part in (table, table.slice(0, len(table) // 2)):
+        pq.write_table(part, path)
+        assert P.uplift_scoring(spark, scratch_dir).count() == P.experiment_ingest(spark, scratch_dir).count()
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_svc_cannot_score_uplift(spark):
     m = U.OutcomeModel("LinearSVC", ["segment"], tag="s")
     with pytest.raises(ValueError):
