@@ -2,14 +2,15 @@
 
 A seed is a fixed mask over a window of words: the hash covers only the
 selected positions, so a changed word under a gap does not break the hit.
-Training and benchmark texts are joined on these hashes. Around every hit the
-two texts are then laid side by side and compared word by word, which decides.
-Built-in DataFrame functions do all the work.
+Training and benchmark texts are joined on these hashes. At every hit the two
+texts are then laid side by side and compared word by word, and the longest
+stretch in which they agree decides. Built-in DataFrame functions do all the
+work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decisio.llm.common import SideTables, read_table, row_key, text_of
@@ -18,8 +19,11 @@ from decisio.llm.common import SideTables, read_table, row_key, text_of
 # whole in any run of eleven words around it.
 MASKS = ("11011011", "10110111")
 SPAN = len(MASKS[0])
+# A passage is this many words of an item, or half of a shorter item but never under MIN_WORDS.
+PASSAGE_WORDS = 13
 MIN_WORDS = 8
-MIN_EQUAL = 0.8  # share of equal words in an overlap that counts as the same passage
+EQUAL_PER_CHANGED = 4  # four equal words make up for a changed one, so 80% of a passage are equal
+DRIFT = 4  # words inserted or left out within a passage
 BROADCAST_SEEDS = 2_000_000  # about 50 MB; with more seeds the join shuffles
 
 
@@ -42,14 +46,44 @@ def with_seeds(rows: DataFrame, tokens: str, at: str) -> DataFrame:
     return places.select(*others, at, F.explode(F.array(*hashes)).alias("seed"))
 
 
+def longest_stretch(same: Column) -> Column:
+    """The longest run of an array of booleans with enough true ones, as struct(words, equal).
+
+    True counts one and false minus ``EQUAL_PER_CHANGED``; a run has enough when
+    its sum is not negative. ``starts[k]`` is the first place where the sum from
+    the beginning has fallen to ``-k``, so it starts the longest such run that
+    ends where the sum is ``-k``.
+    """
+    def place(at: Column, equal: Column) -> Column:
+        return F.struct(at.alias("words"), equal.alias("equal"))
+
+    def step(so_far: Column, is_same: Column) -> Column:
+        here = place(so_far["here"]["words"] + 1, so_far["here"]["equal"] + is_same.cast("int"))
+        fallen = so_far["fallen"] + F.when(is_same, -1).otherwise(EQUAL_PER_CHANGED)
+        starts = so_far["starts"]
+        deeper = fallen - F.size(starts) + 1
+        start = F.get(starts, F.greatest(fallen, F.lit(0)))
+        run = place(here["words"] - start["words"], here["equal"] - start["equal"])
+        return F.struct(
+            here.alias("here"), fallen.alias("fallen"),
+            F.when(deeper > 0, F.concat(starts, F.array_repeat(here, deeper))).otherwise(starts).alias("starts"),
+            F.when(deeper > 0, so_far["best"]).otherwise(F.greatest(so_far["best"], run)).alias("best"))
+
+    none = place(F.lit(0), F.lit(0))
+    begin = F.struct(none.alias("here"), F.lit(0).alias("fallen"), F.array(none).alias("starts"), none.alias("best"))
+    return F.aggregate(same, begin, step, lambda end: end["best"])
+
+
 def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Verified overlaps: ``doc_id, row, item_id, equal_words, overlap_words``, one per document row and item.
 
-    For each hit the item is shifted so that the hit lines up, and the whole
-    stretch where both texts have words is compared. It counts when it spans at
-    least half of the item and ``MIN_WORDS`` words, and ``MIN_EQUAL`` of them are
-    equal. Of several hits with one item the best stays. Texts shorter than a mask
-    hold no seed and never match.
+    For each hit the item is shifted so that the hit lines up, and its words are
+    compared with the document's. Hits whose shifts differ by up to ``DRIFT``
+    count together, so an inserted or left out word does not end a passage. The
+    longest stretch of the item with at least 80% of its words equal is the
+    overlap; it counts from ``PASSAGE_WORDS`` words on, or from half of a shorter
+    item but at least ``MIN_WORDS``. Of several overlaps with one item the best
+    stays. Texts shorter than a mask hold no seed and never match.
     """
     side = SideTables(docs.sparkSession, "decontamination")
     def hashed(column: str) -> Column:
@@ -67,22 +101,20 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
         .select("doc_id", "row", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .distinct()
     )
-    found = side.keep(found)
-
-    from_doc = F.greatest(F.col("shift"), F.lit(0))
-    from_item = F.greatest(-F.col("shift"), F.lit(0))
-    length = F.least(F.size("doc_words") - from_doc, F.size("item_words") - from_item)
-    pairs = F.zip_with(F.slice("doc_words", from_doc + 1, length), F.slice("item_words", from_item + 1, length),
-                       lambda a, b: (a == b).cast("int"))
-    equal = F.aggregate(pairs, F.lit(0), lambda total, same: total + same)
+    close = Window.partitionBy("row", "item_id").orderBy("shift").rangeBetween(0, DRIFT)
+    found = side.keep(found.select("doc_id", "row", "item_id", F.collect_set("shift").over(close).alias("shifts")))
+
+    same = F.transform("item_words", lambda word, at: F.exists(
+        "shifts", lambda shift: F.get("doc_words", at + shift).eqNullSafe(word)))
     # Only texts with a hit are cut into words again.
     hit = rows.drop("doc_id").join(found.select("row"), "row", "left_semi")
     aligned = (
         hit.join(found, "row").join(tests, "item_id")
-        .select("doc_id", "row", "item_id", F.size("item_words").alias("item_length"),
-                length.alias("overlap_words"), equal.alias("equal_words"))
-        .where((F.col("overlap_words") >= MIN_WORDS) & (F.col("overlap_words") * 2 >= F.col("item_length"))
-               & (F.col("equal_words") >= MIN_EQUAL * F.col("overlap_words")))
+        .select("doc_id", "row", "item_id", F.size("item_words").alias("item_length"), longest_stretch(same).alias("stretch"))
+        .select("doc_id", "row", "item_id", "item_length", F.col("stretch.equal").alias("equal_words"),
+                F.col("stretch.words").alias("overlap_words"))
+        .where((F.col("overlap_words") >= MIN_WORDS)
+               & (F.col("overlap_words") >= F.least(F.lit(PASSAGE_WORDS), F.col("item_length") / 2)))
     )
     return aligned.groupBy("doc_id", "row", "item_id").agg(
         F.max(F.struct("equal_words", "overlap_words")).alias("best")

@@ -127,6 +127,33 @@ def test_changed_passages_are_found_and_others_kept(spark, docs):
     assert kept.count() == docs.count() + 1 and kept.where("doc_id = 20").count() == 0
 
 
+def test_partial_and_shifted_passages_are_found(spark):
+    item, short = prose(30, 59).split(), prose(31, 16).split()
+    around = prose(32, 40).split(), prose(33, 40).split()
+    changed = [w if i % 5 != 4 else "other" for i, w in enumerate(item)]
+    cases = {
+        "quoted": item[10:40], "inserted": [*item[:10], "new", *item[10:20]], "left out": [*item[20:30], *item[31:41]],
+        "every fifth changed": changed, "half of a short item": short[:8],
+        "eight of many": item[:8], "two far phrases": [*item[:8], *around[0][:9], *item[40:48]],
+    }
+    docs = spark.createDataFrame(
+        [(i, " ".join([*around[0], *text, *around[1]])) for i, text in enumerate(cases.values())], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {list(cases)[r.doc_id]: r.equal_words for r in decontamination.overlaps(docs, items).collect()}
+    assert found == {"quoted": 30, "inserted": 20, "left out": 20, "every fifth changed": 48, "half of a short item": 8}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_longest_stretch_equals_brute_force(spark, seed):
+    rows = [(i, [bool(b) for b in np.random.default_rng([seed, i]).random(25) < 0.75]) for i in range(40)]
+    got = spark.createDataFrame(rows, "id int, same array<boolean>").select(
+        "id", decontamination.longest_stretch(F.col("same")).alias("run")).collect()
+    for r in got:
+        same = rows[r.id][1]
+        runs = [(b - a, sum(same[a:b])) for a in range(26) for b in range(a, 26) if 5 * sum(same[a:b]) >= 4 * (b - a)]
+        assert tuple(r.run) == max(runs)
+
+
 def test_pieces_decode_to_the_text_and_repeat(docs, rows, empty):
     model = pieces.default_model()
     coded = pieces.encode(docs, model)
