@@ -3,13 +3,15 @@
 Every block of text hangs at the end of a path of tags from the root. Over the
 blocks of one path, articles have much text and much punctuation per block,
 while menus, notices and footers have little of either. The two ratios are
-fused, smoothed over neighbouring paths, and a threshold selects the paths that
-carry the article.
+fused, smoothed over neighbouring paths, and a threshold selects the strong
+paths. The element around their blocks is the article, with all it holds: short
+list items, table cells and captions too.
 """
 
 from __future__ import annotations
 
 import math
+import os.path
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -42,7 +44,10 @@ ENDS_PARAGRAPH = frozenset(
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = frozenset("ul ol dl table".split())
 PUNCTUATION = frozenset(".,;:!?…。，；：！？、")
-SHARE_OF_BEST = 0.1  # paths with at least this share of the best ratio carry the article
+SHARE_OF_BEST = 0.1  # paths with at least this share of the best ratio are strong
+ARTICLES = frozenset({"article", "main"})
+# Elements that hold one block each; what belongs together is what stands around them.
+SINGLE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
 
 class Blocks(HTMLParser):
@@ -50,13 +55,16 @@ class Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # block elements above, and whether their content is skipped
+        self.open: list[tuple[str, bool, int]] = []  # block elements above, whether their content is skipped, their number
+        self.count = 0
         self.text: list[str] = []
         self.found: list[tuple[tuple[str, ...], str]] = []
+        self.elements: list[tuple[int, ...]] = []  # of each block found, the numbers of the elements on its path
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.found.append((tuple(name for name, _ in self.open), text))
+            self.found.append((tuple(name for name, _, _ in self.open), text))
+            self.elements.append(tuple(number for _, _, number in self.open))
         self.text = []
 
     def pop(self, name: str, stops: frozenset = frozenset()) -> None:
@@ -83,15 +91,16 @@ class Blocks(HTMLParser):
             self.pop(sibling, CONTAINERS)
         if tag not in VOID:
             if tag == "header":  # of the page, unless it opens an article
-                side = not any(name.partition(".")[0] in ("article", "main") for name, _ in self.open)
+                side = not any(name.partition(".")[0] in ("article", "main") for name, _, _ in self.open)
             above = bool(self.open) and self.open[-1][1]
-            self.open.append((f"{tag}.{names}" if names else tag, above or side))
+            self.count += 1
+            self.open.append((f"{tag}.{names}" if names else tag, above or side, self.count))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(name.partition(".")[0] == tag for name, _ in self.open):
+        if any(name.partition(".")[0] == tag for name, _, _ in self.open):
             self.end_block()
             self.pop(tag)
 
@@ -112,6 +121,15 @@ def path_ratios(found: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...
     return {path: max(fused[path], fused[(*path[:-1], "*")]) for path, _ in found}
 
 
+def surroundings(path: tuple[str, ...], elements: tuple[int, ...]) -> tuple[int, ...]:
+    """The elements down to the innermost article around a block, or to the one that holds the block and its neighbours."""
+    tags = [name.partition(".")[0] for name in path]
+    for at in range(len(tags), 0, -1):
+        if tags[at - 1] in ARTICLES:
+            return elements[:at]
+    return elements[:-1] if tags and tags[-1] in SINGLE else elements
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, two line ends between them; empty if there is none."""
     page = Blocks()
@@ -120,7 +138,14 @@ def main_text(html: str) -> str:
     page.end_block()
     ratios = path_ratios(page.found)
     least = SHARE_OF_BEST * max(ratios.values(), default=0)
-    return "\n\n".join(text for path, text in page.found if ratios[path] >= least)
+    strong = [ratios[path] >= least for path, _ in page.found]
+    around = [(path, surroundings(path, elements))
+              for (path, _), elements, is_strong in zip(page.found, page.elements, strong, strict=True) if is_strong]
+    marked = [elements for path, elements in around if any(name.partition(".")[0] in ARTICLES for name in path)]
+    article = os.path.commonprefix(marked or [elements for _, elements in around])
+    return "\n\n".join(
+        text for (_, text), elements, is_strong in zip(page.found, page.elements, strong, strict=True)
+        if is_strong or elements[: len(article)] == article)
 
 
 def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -173,6 +173,15 @@ def test_main_text_leaves_the_page_around_out(spark):
     assert sorted(r.n_chars for r in main_text.extract_main_text(pages).collect()) == [0, 0, len(main_text.main_text(page))]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_blocks_of_an_article_stay(tag):
+    long = [("Words, " * 60 + str(i) + ".").strip() for i in range(3)]
+    page = f"""<body><div><a>Start</a></div><{tag}><header><h1>Title</h1></header><p>{long[0]}</p><ul><li>One item.<li>Two</ul><p>{long[1]}</p>
+    <table><caption>Sizes</caption><tr><td>3<td>4</table><section><p>{long[2]}</p></section></{tag}><div><a>Imprint</a></div></body>"""
+    title = ["Title"] if tag == "article" else []  # elsewhere a header belongs to the page
+    assert main_text.main_text(page).split("\n\n") == [*title, long[0], "One item.", "Two", long[1], "Sizes", "3", "4", long[2]]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "Ü mail a.b+c@x.example.org, x@y now; 10.0.0.255 and 1.2.3.400; 4111 1111 1111 1111 or 4111111111111112; +49 (30) 123456-7."
