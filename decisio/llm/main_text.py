@@ -32,11 +32,18 @@ INLINE = frozenset(
 SKIPPED = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
-# Words in class, id or role that mark a part of a page as something other than its article.
-SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+# Elements that a head can hold; any other ends it, even without an end tag.
+HEAD_PARTS = frozenset("base head link meta noscript script style template title".split())
+# Class names, ids and roles that mark a part of a page as something other than its article.
+SIDE_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
+    r"notices?|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?")
+# They may be joined with each other and with these, as in site-footer or comment-list; no-sidebar or comments-open say
+# something about the article itself.
+FILLERS = frozenset("area bar bottom box button buttons form link links list main post posts section site top".split())
+HEADINGS = frozenset({"post-header", "post_header"})
+# Elements that hold the article whatever their class says.
+NEVER_SIDE = frozenset({"html", "body", "main", "article"})
 # A paragraph ends where one of these begins, even without an end tag.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
@@ -50,6 +57,15 @@ ARTICLES = frozenset({"article", "main"})
 SINGLE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
 
+def marks_side(names: str) -> bool:
+    """Whether one of the names, taken whole, stands for a side part."""
+    for name in names.lower().split():
+        words = [word for word in re.split("[_-]", name) if word not in FILLERS]
+        if words and name not in HEADINGS and all(map(SIDE_WORD.fullmatch, words)):
+            return True
+    return False
+
+
 class Blocks(HTMLParser):
     """The blocks of text of a page in order, each with its tag path; parts that can't be the article are left out."""
 
@@ -77,11 +93,21 @@ class Blocks(HTMLParser):
             if tag in stops:
                 return
 
+    def end_head(self) -> None:
+        """Close a head that something outside a head follows."""
+        if self.open and self.open[-1][0].partition(".")[0] == "head":
+            self.end_block()
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.pop("head")
+        elif tag not in HEAD_PARTS:
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         names = " ".join(value for key, value in attrs if key in ("class", "id", "role") and value)
-        side = tag in SKIPPED or bool(names and SIDE_WORDS.search(names))
+        side = tag in SKIPPED or bool(names) and tag not in NEVER_SIDE and marks_side(names)
         if tag in VOID and tag != "hr" or tag in INLINE and not side:
             return
         self.end_block()
@@ -105,6 +131,8 @@ class Blocks(HTMLParser):
             self.pop(tag)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
 

@@ -182,6 +182,20 @@ def test_short_blocks_of_an_article_stay(tag):
     assert main_text.main_text(page).split("\n\n") == [*title, long[0], "One item.", "Two", long[1], "Sizes", "3", "4", long[2]]
 
 
+@pytest.mark.parametrize("start", [
+    '<html><head><title>T</title></head><body class="single no-sidebar"><article>',
+    '<html><head></head><body><article class="post comments-open">',
+    '<html class="menu"><head></head><body id="widget"><main class="header"><article class="social">',
+    '<html><head></head><body><div class="page has-sidebar post-header elementor-widget">',
+    "<html><head><title>T</title><meta name=a><body>",
+    "<head><title>T</title><script>x</script>",
+])
+def test_pages_are_not_skipped_for_a_class_word_or_an_open_head(start):
+    sides = '<div class="x site-footer">F</div><ul id="comment-list"><li>C</ul><div class="Sidebar">S</div><div role="navigation">N</div>'
+    assert main_text.main_text(f"{start}<p>The text, all of it.</p>{sides}") == "The text, all of it."
+    assert main_text.main_text("<head><title>T</title> Only text.") == "Only text."
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "Ü mail a.b+c@x.example.org, x@y now; 10.0.0.255 and 1.2.3.400; 4111 1111 1111 1111 or 4111111111111112; +49 (30) 123456-7."
