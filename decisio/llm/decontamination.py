@@ -4,8 +4,8 @@ A seed is a fixed mask over a window of words: the hash covers only the
 selected positions, so a changed word under a gap does not break the hit.
 Training and benchmark texts are joined on these hashes. At every hit the two
 texts are then laid side by side and compared word by word, and the longest
-stretch in which they agree decides. Built-in DataFrame functions do all the
-work.
+stretch in which they agree decides. Items shorter than a mask are looked up
+whole. Built-in DataFrame functions do all the work.
 """
 
 from __future__ import annotations
@@ -74,6 +74,19 @@ def longest_stretch(same: Column) -> Column:
     return F.aggregate(same, begin, step, lambda end: end["best"])
 
 
+def whole_copies(rows: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Rows that hold all words of an item one after the other, for items of the given ``lengths`` in words."""
+    def runs_of(length: int) -> Column:
+        return F.transform("doc_words", lambda _, at: F.xxhash64(F.slice("doc_words", at + 1, length)))
+
+    runs = F.flatten(F.array(*map(runs_of, lengths)))
+    seeds = items.select("item_id", F.size("item_words").alias("equal_words"), F.xxhash64("item_words").alias("seed"))
+    small = seeds.count() <= BROADCAST_SEEDS
+    return rows.select("doc_id", "row", F.explode(F.array_distinct(runs)).alias("seed")).join(
+        F.broadcast(seeds) if small else seeds, "seed"
+    ).select("doc_id", "row", "item_id", "equal_words", F.col("equal_words").alias("overlap_words"))
+
+
 def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Verified overlaps: ``doc_id, row, item_id, equal_words, overlap_words``, one per document row and item.
 
@@ -83,14 +96,17 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
     longest stretch of the item with at least 80% of its words equal is the
     overlap; it counts from ``PASSAGE_WORDS`` words on, or from half of a shorter
     item but at least ``MIN_WORDS``. Of several overlaps with one item the best
-    stays. Texts shorter than a mask hold no seed and never match.
+    stays. An item shorter than a mask counts when all its words stand in the
+    document one after the other, even if it is a single word. Items without
+    words never match.
     """
     side = SideTables(docs.sparkSession, "decontamination")
     def hashed(column: str) -> Column:
         return F.transform(words(column), lambda w: F.hash(w))
 
-    tests = items.select(F.col("item_id"), hashed("text").alias("item_words")).where(F.size("item_words") >= SPAN)
+    tests = items.select(F.col("item_id"), hashed("text").alias("item_words")).where(F.size("item_words") > 0)
     tests = side.keep(tests.distinct())
+    short, tests = tests.where(F.size("item_words") < SPAN), tests.where(F.size("item_words") >= SPAN)
     test_seeds = side.keep(with_seeds(tests, "item_words", "item_at"))
     small = test_seeds.count() <= BROADCAST_SEEDS
     rows = docs.select(F.col(id_column).alias("doc_id"), row_key(id_column, text_column).alias("row"),
@@ -116,6 +132,10 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
         .where((F.col("overlap_words") >= MIN_WORDS)
                & (F.col("overlap_words") >= F.least(F.lit(PASSAGE_WORDS), F.col("item_length") / 2)))
     )
+    lengths = [r.n for r in short.select(F.size("item_words").alias("n")).distinct().collect()]
+    if lengths:
+        aligned = aligned.select("doc_id", "row", "item_id", "equal_words", "overlap_words").unionByName(
+            whole_copies(rows, short, lengths))
     return aligned.groupBy("doc_id", "row", "item_id").agg(
         F.max(F.struct("equal_words", "overlap_words")).alias("best")
     ).select("doc_id", "row", "item_id", "best.*")

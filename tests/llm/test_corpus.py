@@ -143,6 +143,14 @@ def test_partial_and_shifted_passages_are_found(spark):
     assert found == {"quoted": 30, "inserted": 20, "left out": 20, "every fifth changed": 48, "half of a short item": 8}
 
 
+def test_short_items_are_found_whole(spark):
+    texts = ["Well: who wrote the  Iliad? Homer.", "who wrote the Odyssey", "the end", "end the", None, "who wrote the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote the Iliad?"), (2, "The end."), (3, "Homer"), (4, ""), (5, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.equal_words) for r in decontamination.overlaps(docs, items).collect()}
+    assert found == {(0, 1, 4), (0, 3, 1), (2, 2, 2)}
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_longest_stretch_equals_brute_force(spark, seed):
     rows = [(i, [bool(b) for b in np.random.default_rng([seed, i]).random(25) < 0.75]) for i in range(40)]
