@@ -40,6 +40,15 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
+def scored_address(url: Column, host: Column) -> Column:
+    """The whole URL, query and fragment included, with A-Z lower-cased up to the end of its host; NULL is empty."""
+    url = text_of(url)
+    at = F.instr(url, "://")
+    end = F.when(at > 0, at + 2 + F.length(host)).otherwise(0)
+    start = F.translate(F.substring(url, F.lit(1), end), string.ascii_uppercase, string.ascii_lowercase)
+    return F.concat(start, F.substring(url, end + 1, F.length(url)))
+
+
 def policy_rule(host: Column, path: Column, policy: tuple = POLICY) -> Column:
     """The longest rule that fits, as struct(length, rule, verdict), or NULL.
 
@@ -112,18 +121,18 @@ def judge_urls(pages: DataFrame, policy: tuple = POLICY) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row of ``pages``.
 
     The rule's verdict stands where a rule fits; elsewhere ``score`` (mean log
-    ratio per character, higher is more like allowed URLs) decides, and a tie
-    with the threshold allows. Without policy hits of both kinds the threshold
-    is zero. NULL URLs have an empty host and path and are scored as the empty
-    text.
+    ratio per character of the whole URL, higher is more like allowed URLs)
+    decides, and a tie with the threshold allows. Without policy hits of both
+    kinds the threshold is zero. NULL URLs have an empty host and path and are
+    scored as the empty text.
     """
     side = SideTables(pages.sparkSession, "url-filter")
     host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), scored_address(F.col("url"), host).alias("address"))
     parts = parts.withColumn("found", policy_rule(F.col("host"), F.col("path"), policy))
-    address = F.concat("host", "path")
-    held_out = F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT)) == 0
-    addresses = parts.groupBy("host", "path").agg(F.first("found.verdict").alias("known"), F.count(F.lit(1)).alias("pages"))
+    address = F.col("address")
+    held_out = F.pmod(F.xxhash64("address"), F.lit(HELD_OUT)) == 0
+    addresses = parts.groupBy("address").agg(F.first("found.verdict").alias("known"), F.count(F.lit(1)).alias("pages"))
     addresses = addresses.withColumn("held_out", held_out)
     counted = addresses.select("known", "held_out", "pages", F.explode(windows(address)).alias("gram"))
 
@@ -134,14 +143,14 @@ def judge_urls(pages: DataFrame, policy: tuple = POLICY) -> DataFrame:
         F.sum(learns("allow")).alias("allowed"), F.sum(learns("block")).alias("blocked")))
     ratios = side.keep(log_ratios(grams))
     scores = side.keep(
-        addresses.select("host", "path", "known", "held_out", F.explode(windows(address)).alias("gram"))
+        addresses.select("address", "known", "held_out", F.explode(windows(address)).alias("gram"))
         .join(ratios, "gram")
-        .groupBy("host", "path", "known", "held_out")
+        .groupBy("address", "known", "held_out")
         .agg(F.avg("ratio").alias("score"))
     )
     threshold = balanced_threshold(scores)
     learned = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return parts.join(scores.select("host", "path", "score"), ["host", "path"], "left").select(
+    return parts.join(scores.select("address", "score"), "address", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", learned).alias("verdict"), "score",
     )

@@ -251,6 +251,16 @@ def test_url_rules_and_learned_verdicts(spark):
     assert {v[3] for v in got.values()} <= {"allow", "block"}
 
 
+def test_urls_are_judged_by_their_query_too(spark):
+    urls = [f"http://{host}/index.php?cat={cat}&n={i}" for i in range(40) for host, cat in (("a.com", "science"), ("b.net", "casino"))]
+    urls += ["http://C.org/index.php?cat=science", "http://c.org/index.php?cat=casino", "c.org/?cat=science", "c.org/?cat=casino"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages, (("allow", "a.com/"), ("block", "b.net/"))).collect()}
+    assert len(got) == len(urls) and (got[80].host, got[80].path) == (got[81].host, got[81].path) == ("c.org", "/index.php")
+    assert got[80].verdict == "allow" and got[80].score > got[81].score and got[82].score > got[83].score
+    assert got[81].verdict == "block"
+
+
 def test_archive_round_trip(spark, tmp_path):
     page = "<p>" + "é" * 100 + "</p>"
     pages = spark.createDataFrame([(3, "u%\n", page), (1, None, page), (2, "v", "tiny"), (4, "v", "tiny"), (5, "w", None)],
