@@ -4,17 +4,20 @@ An archive is a folder of ``.warc.gz`` files in which every record is its own
 gzip member. Each member names its own compressed length in the ``sl`` extra
 field of the WARC standard's annex on compression, so a reader inflates the
 first bytes of a record, looks at the headers, and jumps over a payload that
-nobody asked for.
+nobody asked for. Folders of other ``.warc.gz`` files, which have no manifest,
+are read by inflating them from start to end.
 """
 
 from __future__ import annotations
 
+import gzip
 import json
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -47,6 +50,7 @@ FILE_BYTES = 64 << 20  # a writer starts its next file beyond this, which bounds
 GZIP_HEAD = "<4sIBBH2sHII"  # magic, time, flags, system, extra length, field id, field length, sizes
 GZIP_HEAD_BYTES = struct.calcsize(GZIP_HEAD)
 MANIFEST = "manifest.json"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # profile of a revisit
 
 
 def as_header(value: str) -> str:
@@ -61,7 +65,9 @@ def from_header(value: str) -> str:
 
 def pack_record(fields: dict[str, str | None], payload: bytes) -> bytes:
     """One record as a gzip member that states its compressed and its full length."""
-    lines = ["WARC/1.1"]
+    lines = ["WARC/1.1", f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"]
+    if fields.get("record_type") == "revisit":
+        lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     lines += [f"{HEADERS[name]}: {as_header(value)}" for name, value in fields.items() if value is not None]
     head = "\r\n".join([*lines, f"Content-Length: {len(payload)}", "", ""]).encode()
     record = head + payload + b"\r\n\r\n"
@@ -77,6 +83,30 @@ def pack_record(fields: dict[str, str | None], payload: bytes) -> bytes:
 @dataclass
 class ArchiveFile(InputPartition):
     path: str
+    listed: bool  # in a manifest, so written here
+
+
+def plain_records(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], gzip.GzipFile, int]]:
+    """Headers (names in lower case), the stream at the start of the block, and its length, for each record of any ``.warc.gz``."""
+    with gzip.GzipFile(fileobj=file) as stream:
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            if not line.startswith(b"WARC/"):
+                raise ValueError(f"a record that starts with {line[:40]!r}")
+            headers, name = {}, ""
+            while (line := stream.readline()).strip():
+                text = line.decode("utf-8", "replace")
+                if text[0] in " \t" and name:  # goes on with the line before
+                    headers[name] += " " + text.strip()
+                else:
+                    name, _, value = text.partition(":")
+                    name = name.strip().lower()
+                    headers[name] = value.strip()
+            length = int(headers["content-length"])
+            end = stream.tell() + length
+            yield headers, stream, length
+            stream.seek(end)
 
 
 @dataclass
@@ -144,20 +174,35 @@ class ArchiveReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         store, folder = fs.FileSystem.from_uri(self.path)
+        if store.get_file_info(f"{folder}/{MANIFEST}").type == fs.FileType.NotFound:
+            names = sorted(f.base_name for f in store.get_file_info(fs.FileSelector(folder)) if f.is_file)
+            return [ArchiveFile(f"{self.path}/{name}", False) for name in names if name.endswith(".warc.gz")]
         with store.open_input_stream(f"{folder}/{MANIFEST}") as text:
-            return [ArchiveFile(f"{self.path}/{name}") for name in json.loads(text.read())]
+            return [ArchiveFile(f"{self.path}/{name}", True) for name in json.loads(text.read())]
 
     def fits(self, row: dict[str, str]) -> bool:
         return self.present <= row.keys() and all(
             row.get(name) in values for name, sets in self.wanted.items() for values in sets
         )
 
+    def read_plain(self, file: pa.NativeFile) -> Iterator[tuple]:
+        for headers, stream, length in plain_records(file):
+            row = {name: headers[header.lower()] for name, header in HEADERS.items() if header.lower() in headers}
+            if self.fits(row):
+                payload = stream.read(length) if self.with_payload else None
+                if payload is not None and len(payload) < length:
+                    raise ValueError(f"record {row.get('record_id')} ends early")
+                yield (*(row.get(name) for name in HEADERS), payload)
+
     def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
         if partition is None:  # an archive without files
             return
         store, path = fs.FileSystem.from_uri(partition.path)
         names = {header: name for name, header in HEADERS.items()}
         with store.open_input_file(path) as file:
+            if not partition.listed:
+                yield from self.read_plain(file)
+                return
             at, end = 0, file.size()
             while at < end:
                 file.seek(at)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import gzip
 import hashlib
 import itertools
 import os
@@ -274,3 +275,24 @@ def test_archive_round_trip(spark, tmp_path):
     assert bytes(got["1"].payload) == page.encode() and got["3"].refers_to == "1" and got["3"].target_uri == "u%\n"
     heads = spark.read.format("warc").option("payload", "false").load(path).where("record_type = 'revisit'")
     assert [(r.record_id, r.payload) for r in heads.collect()] == [("3", None)]
+
+
+def test_archives_of_other_programs_are_read(spark, tmp_path):
+    def record(kind: str, block: bytes) -> bytes:
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id:<urn:{kind}>\r\nWARC-Target-URI: http://a/%20\r\nContent-Length: {len(block)}"
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + b"text\r\n\r\n" * 5000
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record("warcinfo", b"")) + gzip.compress(record("response", block)))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record("request", b"GET") + record("metadata", b"m")))
+    warc.register(spark)
+    archive = spark.read.format("warc").load(f"file://{tmp_path}")
+    assert {r.record_id: bytes(r.payload) for r in archive.collect()} == {
+        "<urn:warcinfo>": b"", "<urn:response>": block, "<urn:request>": b"GET", "<urn:metadata>": b"m"}
+    heads = spark.read.format("warc").option("payload", "false").load(f"file://{tmp_path}").where("record_type = 'metadata'")
+    assert [(r.target_uri, r.payload) for r in heads.collect()] == [("http://a/%20", None)]
+
+
+def test_records_have_the_mandatory_headers():
+    text = gzip.decompress(warc.pack_record({"record_id": "1", "record_type": "revisit"}, b"")).decode()
+    assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", text) and "\r\nWARC-Profile: http" in text
