@@ -4,24 +4,24 @@ A feed (offer loads, observation loads) is a folder that receives parquet
 files over time. ``start_feed`` reads it with Structured Streaming and, in
 every micro-batch,
 
-1. writes the batch's invalid rows, with their ``reason``, to
-   ``<base>/quarantine/batch_id=<id>``;
+1. sets the batch's invalid rows aside in the table ``quarantine``, with their
+   ``reason``;
 2. reduces the batch's valid rows to the latest row per key (partial
    aggregation, one shuffle over the batch only) and upserts them into the
-   current table as ``<base>/changes/batch_id=<id>``.
+   table ``current``.
 
-The current table is "latest ``loaded_at`` per key" over all change
-partitions (``read_current``): merge on read, so a micro-batch costs in
-proportion to its own rows, never to the size of the table. "Latest wins" is
-commutative, associative and idempotent, so the result does not depend on
-batch boundaries, on the order files arrive in, or on rows arriving late; no
-row is dropped for lateness because no watermark ever expires a key.
+Both tables lie in one store (``decisio.sources.stored``) and change in one
+commit. The current table is "latest ``loaded_at`` per key" over the parts of
+the store (``read_current``), whose size follows the number of keys and not the
+number of changes ever made. "Latest wins" is commutative, associative and
+idempotent, so the result does not depend on batch boundaries, on the order
+files arrive in, or on rows arriving late; no row is dropped for lateness
+because no watermark ever expires a key.
 
-Restarts: progress (source offsets and committed batch ids) lives in
-``<base>/checkpoint``. Spark replays the last uncommitted batch after a stop;
-each batch writes with dynamic partition overwrite restricted to its own
-``batch_id`` partition, so a replay rewrites the same files instead of adding
-copies, and no row is lost or applied twice.
+Restarts: Spark keeps its progress (source offsets and committed batch ids) in
+``<base>/checkpoint`` and replays the last uncommitted batch after a stop. The
+store's commit names the batch that it holds, so a replay of a batch that did
+get in changes nothing, and no row is lost or applied twice.
 
 Every folder lives under ``base``, which should sit on storage every executor
 and the driver share (``decisio.sources.storage.shared_folder``).
@@ -29,6 +29,7 @@ and the driver share (``decisio.sources.storage.shared_folder``).
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -46,6 +47,7 @@ from decisio.sources.ingest import (
     offer_reason,
 )
 from decisio.sources.storage import exists
+from decisio.sources.stored import Change, TableStore
 from decisio.sources.tables import OBSERVATIONS, OFFER_LINES
 
 
@@ -130,31 +132,34 @@ def batch_quarantine(spec: FeedSpec, batch: DataFrame) -> DataFrame | None:
     return batch.withColumn("reason", spec.reason()).where(F.col("reason").isNotNull())
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def _stream_id(spark: SparkSession, base: str) -> str:
+    """The id that Spark gave the stream when it first started; a new checkpoint counts batches anew."""
+    path = f"{base}/checkpoint/metadata"
+    return json.loads(spark.read.text(path).first()[0])["id"] if exists(spark, path) else ""
 
 
 def upsert_batch(spec: FeedSpec, base: str) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: quarantine, reduce and upsert one micro-batch.
 
-    Each write replaces only its own ``batch_id`` partition, so calling it
-    again with the same batch (a replay after a restart) leaves the same
-    files.
+    Calling it again with the same batch (a replay after a restart) changes
+    nothing.
     """
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, spec.keys, spec.order, spec.columns)
+
     def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        store, writer = TableStore(spark, base), f"stream {_stream_id(spark, base)}"
+        if store.progress.get(writer) == str(batch_id):
+            return
         batch = batch.persist()
         try:
+            changes = {"current": Change(batch_changes(spec, batch), latest)}
             bad = batch_quarantine(spec, batch)
             if bad is not None:
-                _write_partition(bad, f"{base}/quarantine", batch_id)
-            _write_partition(batch_changes(spec, batch), f"{base}/changes", batch_id)
+                changes["quarantine"] = Change(bad)
+            store.change(changes, writer, str(batch_id))
         finally:
             batch.unpersist()
 
@@ -184,14 +189,11 @@ def start_feed(spark: SparkSession, spec: FeedSpec, source: str, base: str, *, a
 
 
 def read_current(spark: SparkSession, spec: FeedSpec, base: str) -> DataFrame:
-    """The current table: latest ``order`` per key over every committed change."""
-    schema = T.StructType([f for f in spec.schema.fields if f.name in spec.columns])
-    if not exists(spark, f"{base}/changes"):
-        return spark.createDataFrame([], schema).select(*spec.output)
-    changes = spark.read.schema(schema).parquet(f"{base}/changes")
-    return latest_by_key(changes, spec.keys, spec.order, spec.columns).select(*spec.output)
-
+    """The current table: latest ``order`` per key."""
+    fields = {field.name: field for field in spec.schema.fields}
+    stored = TableStore(spark, base).read("current", T.StructType([fields[name] for name in spec.columns]))
+    return latest_by_key(stored, spec.keys, spec.order, spec.columns).select(*spec.output)
 
-def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/quarantine")
 
+def read_quarantine(spark: SparkSession, spec: FeedSpec, base: str) -> DataFrame:
+    return TableStore(spark, base).read("quarantine", T.StructType([*spec.schema.fields, T.StructField("reason", T.StringType())]))

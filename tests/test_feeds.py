@@ -6,6 +6,7 @@ from pyspark.sql.window import Window
 
 from decisio.plans import causality, discounts, feeds
 from decisio.sources.ingest import clean_panel, current_offers
+from decisio.sources.stored import Change, TableStore
 from decisio.sources.tables import read_table
 from decisio.streaming.feeds import (
     OBSERVATION_FEED,
@@ -72,9 +73,8 @@ def test_offer_feed_survives_restart_between_arrivals(spark, odd_root, scratch_d
     start_feed(spark, OFFER_FEED, feed, base, available_now=True, max_files_per_trigger=1).awaitTermination()
     _same(read_current(spark, OFFER_FEED, base), current_offers(raw))
     # Every raw row went through exactly one batch: valid + quarantined = raw.
-    changes = spark.read.parquet(os.path.join(base, "changes"))
-    assert changes.select("batch_id").distinct().count() == 4
-    assert read_quarantine(spark, base).count() == raw.where(
+    assert list(TableStore(spark, base).progress.values()) == ["3"]
+    assert read_quarantine(spark, OFFER_FEED, base).count() == raw.where(
         F.col("value").isNull() | F.col("rate").isNull() | (F.col("value") <= 0)
         | (F.col("rate") < 0) | (F.col("rate") > 1)
     ).count()
@@ -89,7 +89,7 @@ def test_observation_feed_replays_uncommitted_batch_without_copies(spark, odd_ro
     for p in range(3):
         _arrive(staged[p], feed, p)
     start_feed(spark, OBSERVATION_FEED, feed, base, available_now=True, max_files_per_trigger=1).awaitTermination()
-    before = spark.read.parquet(os.path.join(base, "changes")).count()
+    before = TableStore(spark, base).parts
     # Simulate a stop after the last batch wrote its output but before Spark
     # recorded the commit: the restart must run that batch again.
     commits = os.path.join(base, "checkpoint", "commits")
@@ -100,7 +100,7 @@ def test_observation_feed_replays_uncommitted_batch_without_copies(spark, odd_ro
         os.remove(crc)
     start_feed(spark, OBSERVATION_FEED, feed, base, available_now=True, max_files_per_trigger=1).awaitTermination()
     assert os.path.exists(os.path.join(commits, str(last)))
-    assert spark.read.parquet(os.path.join(base, "changes")).count() == before
+    assert TableStore(spark, base).parts == before
     _same(read_current(spark, OBSERVATION_FEED, base), clean_panel(raw))
 
 
@@ -109,9 +109,9 @@ def test_upsert_batch_is_idempotent(spark, small_root, scratch_dir):
     base = os.path.join(scratch_dir, "offers")
     run = upsert_batch(OFFER_FEED, base)
     run(raw, 7)
-    first = spark.read.parquet(os.path.join(base, "changes")).count()
+    first = TableStore(spark, base).parts
     run(raw, 7)
-    assert spark.read.parquet(os.path.join(base, "changes")).count() == first
+    assert TableStore(spark, base).parts == first
     _same(read_current(spark, OFFER_FEED, base), current_offers(raw))
 
 
@@ -132,3 +132,31 @@ def test_late_row_never_replaces_newer_current_row(spark, scratch_dir):
     run(late, 1)
     (row,) = read_current(spark, OFFER_FEED, base).collect()
     assert str(row.value) == "50.00"
+
+
+def test_stored_rows_follow_the_keys_and_not_the_changes(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+
+    def latest(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    for n in range(12):
+        rows = spark.range(40 if n == 0 else 7).select((F.col("id") * (n % 3 + 1)).alias("k"), F.lit(n).alias("v"))
+        store.change({"t": Change(rows, latest), "log": Change(rows.limit(1))}, "test", str(n))
+    again = TableStore(spark, scratch_dir)
+    assert again.parts == store.parts and again.progress == {"test": "11"}
+    rows = again.read("t", rows.schema)
+    assert rows.count() < 80 and len([p for p in again.parts if p.name == "t"]) <= 4
+    want = {k: 0 for k in range(40)} | {k * (n % 3 + 1): n for n in range(1, 12) for k in range(7)}
+    assert {r.k: r.v for r in latest(rows).collect()} == want
+    assert again.read("log", rows.schema).count() == 12
+
+
+def test_a_stop_before_the_commit_leaves_the_tables_as_they_were(spark, scratch_dir, monkeypatch):
+    store, rows = TableStore(spark, scratch_dir), spark.range(5)
+    store.change({"t": Change(rows)}, "test", "1")
+    monkeypatch.setattr("decisio.sources.stored.write_run", lambda *a, **k: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.change({"t": Change(rows)}, "test", "2")
+    assert store.parts == TableStore(spark, scratch_dir).parts and store.progress == {"test": "1"}
+    assert store.read("t", rows.schema).count() == 5
