@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 VALUE_TYPE = "decimal(18,2)"
 RATE_TYPE = "decimal(9,4)"
-MULTIPLIER_TYPE = "decimal(18,9)"
+MULTIPLIER_TYPE = "decimal(18,9)"  # as reported
+WIDE_MULTIPLIER_TYPE = "decimal(28,9)"  # as computed with; its product with a rate still fits 38 digits
 APPLIED_RATE_TYPE = "decimal(38,13)"
 SUM_TYPE = "decimal(38,2)"
 

@@ -19,6 +19,7 @@ families of operators work on it:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from decisio.functions.stats import f_pvalue, f_sf, mackinnon_p, ols
+from decisio.operators.cumulative import running_by_value
 
 # Relative tolerance under which regressors count as linearly dependent.
 COLLINEAR = 1e-10
@@ -125,6 +127,28 @@ def var_coefficients(moments: DataFrame, key: str) -> DataFrame:
     )
 
 
+def forecast(points: DataFrame, coefficients: DataFrame, key: str, steps: int, t: str = "t") -> DataFrame:
+    """``key, step, t, y, x``: the next ``steps`` hours of every pair by its one-lag VAR.
+
+    Starts from the last of ``points`` and feeds each forecast into the next,
+    inside the row of the series. Pairs without coefficients have no rows.
+    """
+    fitted = coefficients.where(F.col("y_const").isNotNull()).select(F.col(key).alias("__key"), *(
+        f"{target}_{part}" for target in "yx" for part in ("const", "lag_y", "lag_x")))
+    last = points.groupBy(key).agg(F.max_by(F.struct(F.col("y").cast("double").alias("y"), F.col("x").cast("double").alias("x")), t).alias("last"),
+                                   F.max(t).alias("__t"))
+
+    def following(path: Column, _: Column) -> Column:
+        now = F.element_at(path, -1)
+        return F.concat(path, F.array(F.struct(*(
+            (F.col(f"{target}_const") + F.col(f"{target}_lag_y") * now["y"] + F.col(f"{target}_lag_x") * now["x"]).alias(target)
+            for target in "yx"))))
+
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.array("last"), following)
+    ahead = last.join(fitted, F.col(key).eqNullSafe(F.col("__key"))).select(key, "__t", F.posexplode(path).alias("step", "at"))
+    return ahead.where("step > 0").select(key, "step", F.expr("__t + make_dt_interval(0, step)").alias(t), "at.y", "at.x")
+
+
 def granger_f(moments: DataFrame, key: str, denominator: str = "ssr") -> DataFrame:
     """F-test that x_{t-1} helps predict y_t given a constant and y_{t-1}.
 
@@ -330,7 +354,7 @@ def _ordered(pdf: pd.DataFrame):
     return pdf["t"].to_numpy()[ok], y[ok], x[ok]
 
 
-def difference_until_stationary(y: np.ndarray, x: np.ndarray, alpha: float):
+def difference_until_stationary(y: np.ndarray, x: np.ndarray, alpha: float, adf: Callable = adf_pvalue):
     """Difference both series together, at least once, until both pass the ADF test.
 
     Returns ``(y_d, x_d, d, stationary)``. Stops without success only when a
@@ -340,14 +364,14 @@ def difference_until_stationary(y: np.ndarray, x: np.ndarray, alpha: float):
     while True:
         y, x = np.diff(y), np.diff(x)
         d += 1
-        _, _, py = adf_pvalue(y)
-        _, _, px = adf_pvalue(x)
+        _, _, py = adf(y)
+        _, _, px = adf(x)
         ok = py is not None and px is not None and py < alpha and px < alpha
         if ok or py is None or px is None or len(y) < 4:
             return y, x, d, ok
 
 
-def series_report(pdf: pd.DataFrame, alpha: float = 0.05) -> pd.DataFrame:
+def series_report(pdf: pd.DataFrame, alpha: float = 0.05, adf: Callable = adf_pvalue) -> pd.DataFrame:
     """Route one series pair to VAR, VEC or a differenced VAR and test x -> y.
 
     Both series stationary: ``VAR``, p-value of the lag-1 F-test inside the
@@ -365,8 +389,8 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05) -> pd.DataFrame:
     if len(y) < 4:
         row["status"] = "too_short"
         return pd.DataFrame([row])
-    row["y_tau"], row["y_lag"], row["y_p"] = adf_pvalue(y)
-    row["x_tau"], row["x_lag"], row["x_p"] = adf_pvalue(x)
+    row["y_tau"], row["y_lag"], row["y_p"] = adf(y)
+    row["x_tau"], row["x_lag"], row["x_p"] = adf(x)
     if np.ptp(y) == 0 or np.ptp(x) == 0:
         row["status"] = "constant"
         return pd.DataFrame([row])
@@ -384,7 +408,7 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05) -> pd.DataFrame:
         row.update(model_type="VEC", diff=0, t_obs=t_obs, f_stat=f,
                    p_value=f_sf(f, 1, t_obs - 3) if f is not None else None)
         return pd.DataFrame([row])
-    yd, xd, d, ok = difference_until_stationary(y, x, alpha)
+    yd, xd, d, ok = difference_until_stationary(y, x, alpha, adf)
     f, t_obs = var1_granger(yd, xd)
     row.update(model_type=f"VAR_DIFF_{d}", diff=d, t_obs=t_obs, f_stat=f,
                p_value=f_sf(f, 1, 2 * (t_obs - 3)) if f is not None else None,
@@ -403,6 +427,47 @@ def grouped_report(panel: DataFrame, key: str, alpha: float = 0.05) -> DataFrame
     return pts.groupBy("key").applyInPandas(run, REPORT_SCHEMA)
 
 
+def report_both_ways(panel: DataFrame, key: str, alpha: float = 0.05) -> DataFrame:
+    """``key, direction, model, p_value``: the report of every pair, and that of the pair with y and x swapped.
+
+    Both need the unit-root tests of the same series, which run once.
+    """
+    pts = complete_points(panel).select(F.col(key).cast("string").alias("key"), "t", "y", "x")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        known = {}
+
+        def adf(v: np.ndarray):
+            if (held := v.tobytes()) not in known:
+                known[held] = adf_pvalue(v)
+            return known[held]
+
+        swapped = pdf.rename(columns={"y": "x", "x": "y"})
+        both = pd.concat([series_report(part, alpha, adf)[["key", "model_type", "p_value"]] for part in (pdf, swapped)])
+        both.insert(1, "direction", ["x_to_y", "y_to_x"])
+        return both.rename(columns={"model_type": "model"})
+
+    return pts.groupBy("key").applyInPandas(run, "key string, direction string, model string, p_value double")
+
+
+def false_discovery(tests: DataFrame, p: str = "p_value", alpha: float = 0.05) -> DataFrame:
+    """Append the Benjamini-Hochberg adjusted ``q_value`` of all tests together, and ``linked`` where it is below ``alpha``.
+
+    A test's q-value is the lowest share of false findings at which it would
+    still count as one: the minimum, over all p-values from its own upwards, of
+    ``p * tests / (tests with a p-value up to p)``. Tests without a p-value don't
+    count and get none. Equal p-values are one row of the ordered table, which is
+    cut into bands, so no task orders all tests.
+    """
+    counts = tests.where(F.col(p).isNotNull()).groupBy(p).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ranked = running_by_value(counts, p, {"at_least": ("sum", "n")})
+    rate = F.col(p) * total / (total - F.col("at_least") + F.col("n"))
+    lowest = running_by_value(ranked.withColumn("rate", rate), p, {"q_value": ("min", "rate")})
+    out = tests.join(lowest.select(F.col(p).alias("tested"), "q_value"), F.col(p) == F.col("tested"), "left").drop("tested")
+    return out.withColumn("linked", F.col("q_value") < alpha)
+
+
 DIFF_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("t", T.TimestampNTZType()),

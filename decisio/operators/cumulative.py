@@ -136,6 +136,34 @@ def running_totals(
     return joined.select(*df.columns, sum_name, count_name)
 
 
+def running_by_value(rows: DataFrame, value: str, totals: dict[str, tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """Append running aggregates to a table with one row per ``value`` (and group of ``by``), from the highest value down.
+
+    ``totals`` maps a new column to ``("sum" | "min" | "max", column)``; each row
+    gets the aggregate over itself and all rows with a higher value. NULL values
+    come last. As in :func:`running_totals`, rows are ordered inside bands of the
+    value only, and what the bands before hold is added to them.
+    """
+    by = list(by)
+    banded = with_band(rows, value, value_band_edges(rows, value), _BAND)
+    bands = banded.groupBy(*by, _BAND).agg(*(getattr(F, how)(column).alias(name) for name, (how, column) in totals.items()))
+    before = Window.partitionBy(*by).orderBy(_BAND).rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select(*(F.col(c).alias("__b_" + c) for c in (*by, _BAND)),
+                         *(getattr(F, how)(name).over(before).alias("__b_" + name) for name, (how, _) in totals.items()))
+    within = Window.partitionBy(*by, _BAND).orderBy(F.col(value).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = banded.select("*", *(getattr(F, how)(column).over(within).alias(name) for name, (how, column) in totals.items()))
+
+    def joined(how: str, name: str) -> Column:
+        inner, outer = F.col(name), F.col("__b_" + name)
+        if how == "sum":
+            return F.coalesce(inner, F.lit(0)) + F.coalesce(outer, F.lit(0))
+        return F.least(inner, outer) if how == "min" else F.greatest(inner, outer)
+
+    return inside.join(bands, _null_safe([*by, _BAND], "__b_")).select(
+        *rows.columns, *(joined(how, name).alias(name) for name, (how, _) in totals.items()))
+
+
 def _null_safe(cols: Sequence[str], prefix: str) -> Column:
     cond = None
     for c in cols:

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from decisio.functions.money import (
     APPLIED_RATE_TYPE,
-    MULTIPLIER_TYPE,
     SUM_TYPE,
+    WIDE_MULTIPLIER_TYPE,
     net,
     net_value,
     rate_of,
@@ -128,7 +128,7 @@ def tier_budget(tiered: DataFrame, cap=CAP, by: Sequence[str] = (), value: str =
         .withColumn("tier2_allowance", (cap_c * F.col("tier2_gross")).cast(allowance_type))
         .withColumn("available", available)
         .withColumn("first_pass_rate", rate_of(F.col("first_net_total"), F.col("gross")))
-        .withColumn("multiplier", multiplier.cast(MULTIPLIER_TYPE))
+        .withColumn("multiplier", multiplier.cast(WIDE_MULTIPLIER_TYPE))
     )
 
 

@@ -104,6 +104,24 @@ def nest_documents(headers: DataFrame, lists: DataFrame, doc_key: str, attribute
     )
 
 
+def documents_to_records(documents: DataFrame, document: str, attributes: dict[str, str], fields: Sequence[str]) -> DataFrame:
+    """One row per record in any list of any JSON document; the reverse of :func:`nest_documents`.
+
+    Every member that holds an array is a list, whatever its name. ``attributes``
+    maps scalar members to their types. Adds ``list_name``, ``position`` (from 1)
+    and a string column per field. JSON null and missing fields are NULL.
+    Documents without lists and empty lists give no rows.
+    """
+    parsed = documents.select(F.parse_json(document).alias("__doc"))
+    named = parsed.select(*(F.variant_get("__doc", f"$.{name}", kind).alias(name) for name, kind in attributes.items()), "__doc")
+    members = named.lateralJoin(parsed.sparkSession.tvf.variant_explode(F.col("__doc").outer()))
+    lists = members.where(F.schema_of_variant("value").startswith("ARRAY"))
+    record = ", ".join(f"{field}: string" for field in fields)
+    records = F.variant_get("value", "$", f"array<struct<{record}>>")
+    return lists.select(*attributes, F.col("key").alias("list_name"), F.posexplode(records).alias("__pos", "__rec")).select(
+        *attributes, "list_name", (F.col("__pos") + 1).cast("long").alias("position"), *(F.col(f"__rec.{f}").alias(f) for f in fields))
+
+
 def parallel_arrays(rows: DataFrame, key: str, order: Sequence[Column], fields: Sequence[str]) -> DataFrame:
     """Gather each key's rows into parallel field arrays, in ``order``."""
     sort_fields = [c.alias(f"__o{i}") for i, c in enumerate(order)]

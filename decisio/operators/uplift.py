@@ -27,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decisio.operators.cumulative import running_totals, value_band_edges, with_band
+from decisio.operators.cumulative import running_by_value, running_totals, value_band_edges, with_band
 
 FAMILIES = ("GBT", "MLP", "LogisticRegression", "LinearSVC")
 SEED = 42
@@ -328,15 +328,85 @@ def decile_outcome_rates(binned: DataFrame, decile: str = "decile", arm: str = "
     )
 
 
-def propensity_scores(df: DataFrame, features: Sequence[str], treatment: str = "treatment",
-                      key: str = "id", name: str = "propensity") -> DataFrame:
+def fit_propensity(df: DataFrame, features: Sequence[str], treatment: str = "treatment") -> OutcomeModel:
     """Unweighted, unregularised logistic model of treatment on the features.
 
     The maximum-likelihood fit with an intercept (solved to a tight
-    tolerance), so the mean score equals the treated share. Returns
-    ``(key, name)``.
+    tolerance), so the mean score equals the treated share.
+    """
+    return OutcomeModel("LogisticRegression", features, tag="propensity", label=treatment, weight_col=None,
+                        regParam=0.0, elasticNetParam=0.0, maxIter=1000, tol=1e-12).fit(df)
+
+
+def propensity_scores(df: DataFrame, features: Sequence[str], treatment: str = "treatment",
+                      key: str = "id", name: str = "propensity") -> DataFrame:
+    """``(key, name)``: the probability of treatment of every row, from :func:`fit_propensity` on the same rows."""
+    return fit_propensity(df, features, treatment).scored(df, name).select(key, name)
+
+
+def qini(scored: DataFrame, uplift: str = "uplift", arm: str = "arm", label: str = "label") -> DataFrame:
+    """``test_rows, qini``: how well predicted uplift ranks the rows, in one row.
+
+    Rows are taken from the highest uplift down. What treatment has gained so far
+    is the treated rows' outcomes less the controls', scaled to as many rows as
+    are treated. The result is the area between that curve and a straight line to
+    its end, over the squared number of rows; 0 for a constant uplift. Rows with
+    equal uplift are taken together.
+    """
+    treated, hit = F.col(arm) == 1, F.col(label) == 1
+    steps = scored.groupBy(uplift).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(treated).alias("n1"), F.count_if(treated & hit).alias("r1"),
+        F.count_if(~treated).alias("n0"), F.count_if(~treated & hit).alias("r0"))
+    taken = running_by_value(steps, uplift, {f"all_{name}": ("sum", name) for name in ("rows", "n1", "r1", "n0", "r0")})
+
+    def gain(n1: Column, r1: Column, n0: Column, r0: Column) -> Column:
+        return r1 - F.coalesce(F.try_divide(r0 * n1, n0), F.lit(0.0))
+
+    now = [F.col(f"all_{name}") for name in ("n1", "r1", "n0", "r0")]
+    last = [F.col(f"all_{name}") - F.col(name) for name in ("n1", "r1", "n0", "r0")]
+    area = taken.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("test_rows"), F.sum(F.col("rows") * (gain(*now) + gain(*last)) / 2).alias("area"),
+        F.max_by(gain(*now), "all_rows").alias("end"))
+    total = F.col("test_rows")
+    return area.select("test_rows", F.try_divide(F.col("area") - total * F.col("end") / 2, total * total).alias("qini"))
+
+
+def effect_by_weighting(scored: DataFrame, group: str, propensity: str = "propensity", treatment: str = "treatment",
+                        label: str = "label") -> DataFrame:
+    """Effect of treatment on the outcome per ``group`` and, with a NULL group, over all rows.
+
+    ``naive_effect`` is the plain difference of the arms' mean outcomes.
+    ``adjusted_effect`` weighs each row by the inverse of the chance that it had of
+    being in its arm. Both are NULL where an arm is empty.
+    """
+    t, y, e = F.col(treatment), F.col(label), F.col(propensity)
+    weight = F.when(t == 1, 1 / e).otherwise(1 / (1 - e))
+
+    def mean(arm: int, w: Column) -> Column:
+        return F.try_divide(F.sum(F.when(t == arm, w * y)), F.sum(F.when(t == arm, w)))
+
+    return scored.rollup(group).agg(
+        F.count_if(t == 1).alias("treated_rows"), F.count_if(t == 0).alias("control_rows"),
+        (mean(1, F.lit(1.0)) - mean(0, F.lit(1.0))).alias("naive_effect"),
+        (mean(1, weight) - mean(0, weight)).alias("adjusted_effect"))
+
+
+def balance(scored: DataFrame, features: Sequence[str], propensity: str = "propensity", treatment: str = "treatment") -> DataFrame:
+    """How far treated and untreated rows differ in each feature, in standard deviations, before and after weighting.
+
+    All features are measured in one pass. NULL where a feature is constant in
+    both arms or an arm has fewer than two rows.
     """
-    model = OutcomeModel("LogisticRegression", features, tag="propensity", label=treatment, weight_col=None,
-                         regParam=0.0, elasticNetParam=0.0, maxIter=1000, tol=1e-12)
-    model.fit(df)
-    return model.scored(df, name).select(key, name)
+    t, e = F.col(treatment), F.col(propensity)
+    weight = F.when(t == 1, 1 / e).otherwise(1 / (1 - e))
+
+    def measured(feature: str) -> Column:
+        x = F.col(feature).cast("double")
+        spread = F.sqrt((F.var_samp(F.when(t == 1, x)) + F.var_samp(F.when(t == 0, x))) / 2)
+        raw = F.avg(F.when(t == 1, x)) - F.avg(F.when(t == 0, x))
+        one, two = (F.try_divide(F.sum(F.when(t == arm, x * weight)), F.sum(F.when(t == arm, weight))) for arm in (1, 0))
+        return F.struct(F.lit(feature).alias("feature"), F.try_divide(raw, spread).alias("raw_difference"),
+                        F.try_divide(one - two, spread).alias("adjusted_difference"))
+
+    rows = scored.agg(F.array(*map(measured, features)).alias("features")).select(F.inline("features"))
+    return rows.withColumn("balanced", F.abs("adjusted_difference") < 0.1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from decisio.operators import causality as C
 from decisio.sources.ingest import clean_panel, load_clean_panel
-from decisio.sources.storage import new_run_id, save_run
+from decisio.sources.storage import new_run_id, save_run, shared_folder
 from decisio.sources.tables import read_table
 
 KEY = "series_key"
@@ -123,6 +123,19 @@ def causality_report(spark: SparkSession, root: str) -> DataFrame:
     return r.select(KEY, "n_points", "model_type", "diff", "t_obs", "f_stat", "p_value", "status")
 
 
+def causality_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Causality of every pair in both directions, corrected for the number of tests made."""
+    tests = C.report_both_ways(load_clean_panel(spark, root), KEY, ALPHA).withColumnRenamed("key", KEY)
+    # Written first: the correction reads all p-values several times, and they are costly.
+    return C.false_discovery(save_run(tests, f"{shared_folder(spark)}/causality_tests", new_run_id()), alpha=ALPHA)
+
+
+def series_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The next 24 hours of both series of every pair, from its one-lag VAR."""
+    points = _complete(spark, root)
+    return C.forecast(points, C.var_coefficients(C.lag_moments(points, KEY), KEY), KEY, steps=24)
+
+
 def run_causality_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Batch job: clean panel and causality report, in new run folders under ``out``."""
     run = new_run_id()

@@ -6,21 +6,27 @@ returns a lazy DataFrame; the ``run_*`` jobs also write their outputs.
 
 from __future__ import annotations
 
+import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.functions.money import MULTIPLIER_TYPE, SUM_TYPE, net_value, rate_of
 from decisio.operators import discounts as D
 from decisio.operators.cumulative import running_totals
-from decisio.sources.ingest import load_current_offers, quarantined_offers
-from decisio.sources.storage import new_run_id, save_run
+from decisio.sources.ingest import current_offers, load_current_offers, quarantined_offers
+from decisio.sources.storage import new_run_id, save_run, shared_folder
 from decisio.sources.tables import read_table
 
 OFFER_KEYS = ["cluster1", "cluster2"]
 
 
+def _reported_multiplier() -> Column:
+    """The tier-2 multiplier in its reported type, which ends at a billion; NULL beyond."""
+    return F.col("multiplier").try_cast(MULTIPLIER_TYPE).alias("multiplier")
+
+
 def offer_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Current offer per item: the latest valid load, columns unchanged."""
     return load_current_offers(spark, root)
@@ -110,7 +116,7 @@ def campaign_discount_allocation(spark: SparkSession, root: str) -> DataFrame:
     """The allocation run independently inside every campaign."""
     allocated = allocated_offers(spark, root, by=("campaign_id",))
     return allocated.select("item_id", "campaign_id", "running_net", "running_count", "tier",
-                            "multiplier", "applied_rate", "final_net")
+                            _reported_multiplier(), "applied_rate", "final_net")
 
 
 def campaign_discount_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +127,7 @@ def campaign_discount_summary(spark: SparkSession, root: str) -> DataFrame:
         F.sum("value").cast(SUM_TYPE).alias("gross"),
         F.sum(F.when(F.col("tier") == 1, 1).otherwise(0)).cast("bigint").alias("tier1_items"),
         F.sum(F.when(F.col("tier") == 2, 1).otherwise(0)).cast("bigint").alias("tier2_items"),
-        F.max("multiplier").cast(MULTIPLIER_TYPE).alias("multiplier"),
+        F.max("multiplier").try_cast(MULTIPLIER_TYPE).alias("multiplier"),
         F.sum("first_net").alias("__first"),
         F.sum("final_net").alias("__final"),
     )
@@ -137,7 +143,7 @@ def tier_budget(spark: SparkSession, root: str) -> DataFrame:
     tiered = D.tier_items(load_current_offers(spark, root))
     return D.tier_budget(tiered).select(
         "gross", "tier1_gross", "tier2_gross", "tier1_allowance", "tier2_allowance",
-        "tier1_spend", "tier2_spend", "available", "first_pass_rate", "multiplier",
+        "tier1_spend", "tier2_spend", "available", "first_pass_rate", _reported_multiplier(),
     )
 
 
@@ -153,7 +159,7 @@ def campaign_tier_budget(spark: SparkSession, root: str) -> DataFrame:
     return D.tier_budget(tiered, by=by).select(
         "campaign_id", "items", "tier1_items", "tier2_items", "gross", "tier1_gross", "tier2_gross",
         "tier1_allowance", "tier2_allowance", "tier1_spend", "tier2_spend", "available",
-        "first_pass_rate", "multiplier",
+        "first_pass_rate", _reported_multiplier(),
     )
 
 
@@ -174,6 +180,34 @@ def over_discount_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def price_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Items of the allocation ``new`` that ``old`` lacks, or whose tier or final price differs."""
+    before = old.select(F.col("item_id").alias("__old_id"), F.col("tier").alias("old_tier"), F.col("final_net").alias("old_net"))
+    after = new.select("item_id", F.col("tier").alias("new_tier"), F.col("final_net").alias("new_net"))
+    change = (
+        F.when(F.col("__old_id").isNull(), F.lit("new"))
+        .when(F.col("old_tier") != F.col("new_tier"), F.lit("tier"))
+        .when(F.col("old_net") != F.col("new_net"), F.lit("price"))
+    )
+    both = after.join(before, F.col("item_id") == F.col("__old_id"), "left").withColumn("change", change)
+    return both.where(F.col("change").isNotNull()).select("item_id", "change", "old_tier", "old_net", "new_tier", "new_net")
+
+
+PREVIOUS_RUN = datetime.datetime(2026, 6, 1)
+
+
+def discount_price_changes(spark: SparkSession, root: str, previous: datetime.datetime = PREVIOUS_RUN) -> DataFrame:
+    """Write the prices that changed since the allocation as it stood at ``previous``, and read them back.
+
+    Both allocations follow from the feed: the old one from the rows loaded before
+    that moment.
+    """
+    feed = read_table(spark, root, "offer_lines")
+    then = feed.where(F.col("loaded_at") < F.lit(previous.isoformat(" ")).cast("timestamp_ntz"))
+    old, new = (D.allocate_discounts(current_offers(rows)) for rows in (then, feed))
+    return save_run(price_changes(old, new), f"{shared_folder(spark)}/price_changes", new_run_id())
+
+
 def run_discount_allocation(spark: SparkSession, root: str, out: str, by: tuple = ()) -> DataFrame:
     """Batch job: quarantine, allocated offers and the audit, in new run folders under ``out``.
 
@@ -251,7 +285,7 @@ def lineitem_discount_allocation(spark: SparkSession, root: str) -> DataFrame:
         F.sum("value").cast(SUM_TYPE).alias("gross"),
         F.coalesce(F.sum(F.when(F.col("tier") == 1, spend)), zero).cast(SUM_TYPE).alias("tier1_spend"),
         F.coalesce(F.sum(F.when(F.col("tier") == 2, spend)), zero).cast(SUM_TYPE).alias("tier2_first_spend"),
-        F.max("multiplier").cast(MULTIPLIER_TYPE).alias("multiplier"),
+        F.max("multiplier").try_cast(MULTIPLIER_TYPE).alias("multiplier"),
         F.sum("final_net").alias("__final"),
     )
     return agg.select(

@@ -263,3 +263,14 @@ SELECT CAST(t1 AS BIGINT) AS tier1_rows, CAST(g AS DECIMAL(38,2)) AS gross,
   m AS multiplier, 1 - CAST(final_total AS DOUBLE) / CAST(g AS DOUBLE) AS final_rate
 FROM mult, fin
 """
+
+DISCOUNT_PRICE_CHANGES = f"""
+WITH new AS ({DISCOUNT_ALLOCATION}), old AS (
+    {DISCOUNT_ALLOCATION.replace("offer_lines", "(SELECT * FROM offer_lines WHERE loaded_at < TIMESTAMP '2026-06-01')")}
+)
+SELECT n.item_id,
+       CASE WHEN o.item_id IS NULL THEN 'new' WHEN o.tier <> n.tier THEN 'tier' ELSE 'price' END AS change,
+       o.tier AS old_tier, o.final_net AS old_net, n.tier AS new_tier, n.final_net AS new_net
+FROM new n LEFT JOIN old o USING (item_id)
+WHERE o.item_id IS NULL OR o.tier <> n.tier OR o.final_net <> n.final_net
+"""

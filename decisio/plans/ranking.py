@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from decisio.operators import ranking as H
 from decisio.session import checkpointed
-from decisio.sources.storage import new_run_id, save_run
+from decisio.sources.storage import new_run_id, save_run, shared_folder
 from decisio.sources.tables import CRITERIA, read_table
 
 
@@ -100,6 +100,23 @@ def ahp_ranking(spark: SparkSession, root: str) -> DataFrame:
     return H.rescale(ranked, ["score_log"], mode="log").select("alt_id", "model_id", "score", "rank", "score_log")
 
 
+def ahp_group_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Score and rank of every alternative by weights pooled over all raters, beside its own model's rank.
+
+    The pooled weights are written to a new folder of the shared storage first.
+    """
+    judgments, tree = _inputs(spark, root)
+    pooled = checkpointed(H.pooled_judgments(judgments, H.judgment_check(judgments, tree)))
+    weights = save_run(H.global_weights(H.local_weights(pooled, tree), tree), f"{shared_folder(spark)}/group_weights", new_run_id())
+    normalized = H.normalize(read_table(spark, root, "alternatives"), CRITERIA)
+    shared = weights.select(F.collect_list(F.struct("name", "weight"))).scalar()  # a row per criterion
+    per_model = normalized.select("model_id").distinct().select("model_id", F.inline(shared))
+    scores = checkpointed(H.score(normalized, per_model, CRITERIA).select("alt_id", "model_id", F.col("score").alias("group_score")))
+    ranked = H.rank_within(scores, "group_score", by=["model_id"], name="group_rank")
+    own = ahp_rank(spark, root).select("alt_id", F.col("rank").alias("own_rank"))
+    return ranked.join(own, "alt_id").select("alt_id", "model_id", "group_score", "group_rank", "own_rank")
+
+
 def run_ahp_ranking(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Batch job: judgment status, consistency and ranked alternatives, in new run folders under ``out``."""
     judgments, tree = _inputs(spark, root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.operators import records as R
-from decisio.sources.storage import new_run_id, save_run, write_run
+from decisio.sources.storage import new_run_id, read_latest, save_run, shared_folder, write_run
 from decisio.sources.tables import read_table
 
 LIST_FIELDS = ["col_a", "col_b", "col_c"]
@@ -51,6 +51,19 @@ def run_document_export(spark: SparkSession, root: str, out: str) -> None:
     write_run(docs.select("document"), f"{out}/documents", run, fmt="text")
 
 
+def read_exported_documents(spark: SparkSession, out: str) -> DataFrame:
+    """All list records of the newest export under ``out``, as a receiver of the files reads them."""
+    lines = read_latest(spark, f"{out}/documents", fmt="text")
+    return R.documents_to_records(lines, "value", {"doc_id": "long", "doc_type": "string"}, LIST_FIELDS)
+
+
+def document_import(spark: SparkSession, root: str) -> DataFrame:
+    """Export the documents to a new folder of the shared storage and read them back as flat records."""
+    out = f"{shared_folder(spark)}/document_export/{new_run_id()}"
+    run_document_export(spark, root, out)
+    return read_exported_documents(spark, out)
+
+
 def conversation_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each conversation's turns as parallel role/text arrays, zipped back into one JSON document."""
     conv = read_table(spark, root, "conversations")

@@ -32,3 +32,16 @@ t AS (
 )
 SELECT doc_id, list_name, row_no, issue, len_a, len_b, len_c FROM t WHERE issue IS NOT NULL
 """
+
+DOCUMENT_IMPORT = """
+WITH records AS (
+    SELECT l.doc_id, h.doc_type, l.list_name, l.row_no, generate_subscripts(l.zipped, 1) AS pos, unnest(l.zipped) AS record
+    FROM (
+        SELECT *, list_zip(col_a, col_b, col_c) AS zipped FROM (SELECT DISTINCT * FROM doc_lists)
+        WHERE col_a IS NOT NULL AND col_b IS NOT NULL AND col_c IS NOT NULL
+    ) l JOIN doc_headers h USING (doc_id)
+)
+SELECT doc_id, doc_type, list_name, row_number() OVER (PARTITION BY doc_id, list_name ORDER BY row_no, pos) AS position,
+       record[1] AS col_a, record[2] AS col_b, record[3] AS col_c
+FROM records
+"""

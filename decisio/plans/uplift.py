@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.operators import uplift as U
+from decisio.operators.matching import nearest_matches
 from decisio.sources.ingest import experiment_reason, load_clean_experiment
-from decisio.sources.storage import new_run_id, shared_folder
+from decisio.sources.storage import new_run_id, save_run, shared_folder
 from decisio.sources.tables import FEATURES, read_table
 
 
@@ -137,16 +138,58 @@ def uplift_decile_report(spark: SparkSession, root: str) -> DataFrame:
         return U.decile_outcome_rates(U.uplift_deciles(scored))
 
 
-def propensity_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of treatment for every customer from an unregularised logistic model."""
-    raw = read_table(spark, root, "experiment")
+def _propensity_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer with a valid treatment and all features; the outcome may be missing."""
     ok = F.col("treatment").isin(0, 1)
     for c in FEATURES:
         ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    with U.persisted(raw.where(ok).dropDuplicates(["id"])) as rows:
+    return read_table(spark, root, "experiment").where(ok).dropDuplicates(["id"])
+
+
+def propensity_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of treatment for every customer from an unregularised logistic model."""
+    with U.persisted(_propensity_rows(spark, root)) as rows:
         return U.propensity_scores(rows, FEATURES)
 
 
+def _with_propensity(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the score of the model that ``propensity_scoring`` fits, once for all segments."""
+    with U.persisted(_propensity_rows(spark, root)) as known:
+        return U.fit_propensity(known, FEATURES).scored(rows, "propensity")
+
+
+def propensity_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Every treated customer with the untreated customer of nearest propensity; controls may serve many."""
+    scored = _with_propensity(spark, root, load_clean_experiment(spark, root)).select("id", "propensity", "label", "treatment")
+    scored = save_run(scored, f"{shared_folder(spark)}/propensity", new_run_id())
+    treated, controls = (scored.where(F.col("treatment") == arm).drop("treatment") for arm in (1, 0))
+    return nearest_matches(treated, controls, "propensity").select(
+        "id", "propensity", "label", F.col("match.id").alias("control_id"),
+        F.col("match.propensity").alias("control_propensity"), F.col("match.label").alias("control_label"))
+
+
+def treatment_effect_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Effect of treatment per segment and overall, plain and corrected for who was treated."""
+    return U.effect_by_weighting(_with_propensity(spark, root, load_clean_experiment(spark, root)), "segment")
+
+
+def covariate_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Difference between treated and untreated customers in every feature, before and after weighting."""
+    return U.balance(_with_propensity(spark, root, _propensity_rows(spark, root)), FEATURES)
+
+
+def uplift_qini_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How well each family's predicted uplift ranks held-out customers of both arms."""
+    with U.persisted(modelling_table(spark, root)) as data:
+        parts = []
+        for family in ("GBT", "MLP", "LogisticRegression"):
+            models = U.fit_arm_models(data, family, FEATURES)
+            scored = U.uplift_scores(data.where("split = 'test'"), models[1], models[0], keep=["arm", "label"])
+            scored = save_run(scored, f"{shared_folder(spark)}/test_uplift", new_run_id())
+            parts.append(U.qini(scored).select(F.lit(family).alias("model"), "test_rows", "qini"))
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def persist_and_score(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
     """Fit both arm models, save them under ``model_dir``, load them back and score every valid row."""
     with U.persisted(modelling_table(spark, root)) as data:

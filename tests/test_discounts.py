@@ -1,3 +1,4 @@
+import datetime
 from decimal import Decimal
 
 import pytest
@@ -25,6 +26,7 @@ CASES = [
     ("campaign_tier_budget", P.campaign_tier_budget, S.CAMPAIGN_TIER_BUDGET),
     ("tier_discount_audit", P.tier_discount_audit, S.TIER_DISCOUNT_AUDIT),
     ("global_discount_rate", P.global_discount_rate, S.GLOBAL_DISCOUNT_RATE),
+    ("discount_price_changes", P.discount_price_changes, S.DISCOUNT_PRICE_CHANGES),
     ("over_discount_rows", P.over_discount_rows, S.OVER_DISCOUNT_ROWS),
     ("lineitem_running_totals", P.lineitem_running_totals, S.LINEITEM_RUNNING_TOTALS),
     ("lineitem_discount_allocation", P.lineitem_discount_allocation, S.LINEITEM_DISCOUNT_ALLOCATION),
@@ -116,3 +118,15 @@ def test_bands_follow_the_order_and_grow_with_the_rows(spark, monkeypatch):
         bands = [r.band for r in rows]
         assert bands == sorted(bands)
         assert len({(r.v, r.band) for r in rows if r.v == r.v}) == 703
+
+
+def test_a_multiplier_beyond_a_billion(spark):
+    rows = [(i, 1, 1, Decimal("900000.00"), Decimal("0.3")) for i in range(3)] + [
+        (i, 2, 2, Decimal("9000000000.00"), Decimal("0.0000")) for i in range(10, 3300)] + [(9999, 3, 3, Decimal("0.01"), Decimal("1.0000"))]
+    items = spark.createDataFrame(rows, "item_id long, cluster1 int, cluster2 int, value decimal(18,2), rate decimal(9,4)")
+    (last,) = D.allocate_discounts(items).where("item_id = 9999").collect()
+    assert last.tier == 2 and last.multiplier > 10**12 and last.applied_rate == last.multiplier
+
+
+def test_nothing_loaded_since_changes_no_price(spark, small_root):
+    assert P.discount_price_changes(spark, small_root, datetime.datetime(2027, 1, 1)).count() == 0

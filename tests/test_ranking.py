@@ -182,3 +182,24 @@ def test_supplier_ranking(spark, small_root):
     assert sorted(r.rank for r in rows)[0] == 1
     best = max(rows, key=lambda r: r.score)
     assert best.rank == 1
+
+
+def test_pooled_judgments_are_geometric_means(spark, tree):
+    other = [("n", parent, b, a, ratio) for _, parent, a, b, ratio in STANDARD]  # the second rater states the reverse
+    broken = [("z", "root/lead_time", "lead_time", "flexibility", -3.0)]
+    j = spark.createDataFrame(STANDARD + STANDARD + other + broken, JSCHEMA)
+    pooled = H.pooled_judgments(j, H.judgment_check(j, tree)).collect()
+    assert len(pooled) == len(STANDARD) and all(abs(r.ratio - 1) < 1e-12 for r in pooled)
+    assert H.pooled_judgments(j.where("model_id = 'z'"), H.judgment_check(j, tree)).count() == 0
+
+
+def test_group_of_one_ranks_as_itself(spark, small_root, scratch_dir):
+    for name in ("alternatives", "criteria_tree"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    full = spark.createDataFrame(STANDARD, JSCHEMA).selectExpr("*", "TIMESTAMP_NTZ'2026-01-01' AS judged_at")
+    (model,) = spark.read.parquet(f"{small_root}/alternatives.parquet").select("model_id").limit(1).collect()[0]
+    full.selectExpr(f"'{model}' AS model_id", "parent_path", "a", "b", "ratio", "judged_at").write.parquet(f"{scratch_dir}/judgments.parquet")
+    rows = P.ahp_group_ranking(spark, scratch_dir).collect()
+    own = [r for r in rows if r.model_id == model]
+    assert own and all(r.group_rank == r.own_rank for r in own)
+    assert all(r.group_rank is not None and r.own_rank is None for r in rows if r.model_id != model)

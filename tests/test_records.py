@@ -121,3 +121,18 @@ def test_conversation_documents(spark, request, which):
             for c, v in per.items()}
     got = {r.conv_id: json.loads(r.document) for r in P.conversation_documents(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_exported_documents_come_back_as_records(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(P.document_import(spark, root), duck(root), S.DOCUMENT_IMPORT)
+
+
+def test_lists_of_any_name_are_read(spark):
+    lists = {"items": [{"a": "1", "b": None}], "Items": [{"a": " x\ny "}], "a.b[0] '\"$": [{"a": "é", "b": "[2]"}], "none": []}
+    lines = [json.dumps({"id": 5, "kind": "[no list]"} | lists), json.dumps({"id": 6, "kind": None})]
+    docs = spark.createDataFrame([(line,) for line in lines], "value string")
+    got = sorted(map(tuple, R.documents_to_records(docs, "value", {"id": "long", "kind": "string"}, ["a", "b"]).collect()))
+    assert got == sorted([(5, "[no list]", "items", 1, "1", None), (5, "[no list]", "Items", 1, " x\ny ", None),
+                          (5, "[no list]", "a.b[0] '\"$", 1, "é", "[2]")])
