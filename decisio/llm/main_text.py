@@ -4,18 +4,19 @@ Every block of text hangs at the end of a path of tags from the root. Over the
 blocks of one path, articles have much text and much punctuation per block,
 while menus, notices and footers have little of either. The two ratios are
 fused, smoothed over neighbouring paths, and a threshold selects the strong
-paths. The element around their blocks is the article, with all it holds: short
-list items, table cells and captions too.
+paths. The content node is the marked article that holds most of their text or,
+without one, the element around their blocks. It counts with all it holds, short
+list items, table cells and captions too, and nothing outside it does.
 """
 
 from __future__ import annotations
 
 import math
-import os.path
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,15 @@ SKIPPED = frozenset(
 HEAD_PARTS = frozenset("base head link meta noscript script style template title".split())
 # Class names, ids and roles that mark a part of a page as something other than its article.
 SIDE_WORD = re.compile(
-    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
+    r"ads?|advert\w*|banner|breadcrumbs?|comment(s|er|ers|form|list)?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?")
 # They may be joined with each other and with these, as in site-footer or comment-list; no-sidebar or comments-open say
 # something about the article itself.
-FILLERS = frozenset("area bar bottom box button buttons form link links list main post posts section site top".split())
-HEADINGS = frozenset({"post-header", "post_header"})
+FILLERS = frozenset(
+    "area article articles author bar block body bottom box button buttons card container count entry form gdpr group holder inner "
+    "item items left link links list main outer panel post posts right row section signup site slot text top user users wrap "
+    "wrapper".split())
+HEADINGS = re.compile("(article|entry|post|section)[_-]header")
 # Elements that hold the article whatever their class says.
 NEVER_SIDE = frozenset({"html", "body", "main", "article"})
 # A paragraph ends where one of these begins, even without an end tag.
@@ -52,7 +56,7 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 CONTAINERS = frozenset("ul ol dl table".split())
 PUNCTUATION = frozenset(".,;:!?…。，；：！？、")
 SHARE_OF_BEST = 0.1  # paths with at least this share of the best ratio are strong
-ARTICLES = frozenset({"article", "main"})
+MARKED_SHARE = 0.1  # of the text of strong paths that a marked article must hold to be the content node
 # Elements that hold one block each; what belongs together is what stands around them.
 SINGLE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
@@ -61,43 +65,71 @@ def marks_side(names: str) -> bool:
     """Whether one of the names, taken whole, stands for a side part."""
     for name in names.lower().split():
         words = [word for word in re.split("[_-]", name) if word not in FILLERS]
-        if words and name not in HEADINGS and all(map(SIDE_WORD.fullmatch, words)):
+        if words and not HEADINGS.fullmatch(name) and all(map(SIDE_WORD.fullmatch, words)):
             return True
     return False
 
 
+class Element(NamedTuple):
+    tag: str
+    skipped: bool  # whether its content is left out
+    number: int  # in page order
+    path: int  # the number of its tag path
+    article: int  # the outermost article around it, itself included; 0 without one
+    main: int
+
+
+class Block(NamedTuple):
+    inside: Element
+    text: str
+
+
 class Blocks(HTMLParser):
-    """The blocks of text of a page in order, each with its tag path; parts that can't be the article are left out."""
+    """The blocks of text of a page in order, each with the element that holds it; parts that can't be the article are left out.
+
+    Work and memory follow the length of the page, however deep its elements nest.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # block elements above, whether their content is skipped, their number
-        self.count = 0
+        self.open = [Element("", False, 0, 0, 0, 0)]
+        self.open_tags: dict[str, int] = defaultdict(int)
+        self.parent, self.last = [0], [0]  # of each element the one around it, and the last one inside it
+        self.paths: dict[tuple[int, str], int] = {}
+        self.path_parent = [0]
         self.text: list[str] = []
-        self.found: list[tuple[tuple[str, ...], str]] = []
-        self.elements: list[tuple[int, ...]] = []  # of each block found, the numbers of the elements on its path
+        self.found: list[Block] = []
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.found.append((tuple(name for name, _, _ in self.open), text))
-            self.elements.append(tuple(number for _, _, number in self.open))
+            self.found.append(Block(self.open[-1], text))
         self.text = []
 
-    def pop(self, name: str, stops: frozenset = frozenset()) -> None:
-        """Close the innermost open ``name`` and all that is open inside it, unless an element of ``stops`` lies between."""
-        for at in range(len(self.open) - 1, -1, -1):
-            tag = self.open[at][0].partition(".")[0]
-            if tag == name:
+    def pop(self, tag: str, stops: frozenset = frozenset()) -> None:
+        """Close the innermost open ``tag`` and all that is open inside it, unless an element of ``stops`` lies between."""
+        if not self.open_tags[tag]:
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
+                for element in self.open[at:]:
+                    self.last[element.number] = len(self.parent) - 1
+                    self.open_tags[element.tag] -= 1
                 del self.open[at:]
                 return
-            if tag in stops:
+            if self.open[at].tag in stops:
                 return
 
     def end_head(self) -> None:
         """Close a head that something outside a head follows."""
-        if self.open and self.open[-1][0].partition(".")[0] == "head":
+        if self.open[-1].tag == "head":
             self.end_block()
-            self.open.pop()
+            self.pop("head")
+
+    def close(self) -> None:
+        super().close()
+        self.end_block()
+        for element in self.open:
+            self.last[element.number] = len(self.parent) - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -116,46 +148,61 @@ class Blocks(HTMLParser):
         for sibling in SIBLINGS.get(tag, ()):
             self.pop(sibling, CONTAINERS)
         if tag not in VOID:
+            above, number = self.open[-1], len(self.parent)
             if tag == "header":  # of the page, unless it opens an article
-                side = not any(name.partition(".")[0] in ("article", "main") for name, _, _ in self.open)
-            above = bool(self.open) and self.open[-1][1]
-            self.count += 1
-            self.open.append((f"{tag}.{names}" if names else tag, above or side, self.count))
+                side = not (above.article or above.main)
+            path = self.paths.setdefault((above.path, f"{tag}.{names}"), len(self.path_parent))
+            if path == len(self.path_parent):
+                self.path_parent.append(above.path)
+            self.parent.append(above.number)
+            self.last.append(number)
+            self.open_tags[tag] += 1
+            self.open.append(Element(tag, above.skipped or side, number, path, above.article or number * (tag == "article"),
+                                     above.main or number * (tag == "main")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if any(name.partition(".")[0] == tag for name, _, _ in self.open):
+        if self.open_tags[tag]:
             self.end_block()
             self.pop(tag)
 
     def handle_data(self, data: str) -> None:
         if not data.isspace():
             self.end_head()
-        if not (self.open and self.open[-1][1]):
+        if not self.open[-1].skipped:
             self.text.append(data)
 
 
-def path_ratios(found: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_ratios(page: Blocks) -> dict[int, float]:
     """Text and punctuation per block of each path, fused, then smoothed over the paths with the same parent."""
     count, letters, marks = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in found:
-        for key in (path, (*path[:-1], "*")):
+    for inside, text in page.found:
+        punctuation = sum(map(text.count, PUNCTUATION))
+        for key in (inside.path, (page.path_parent[inside.path],)):
             count[key] += 1
             letters[key] += len(text)
-            marks[key] += sum(map(text.count, PUNCTUATION))
+            marks[key] += punctuation
     fused = {key: letters[key] / count[key] * math.sqrt(1 + marks[key] / count[key]) for key in count}
-    return {path: max(fused[path], fused[(*path[:-1], "*")]) for path, _ in found}
-
-
-def surroundings(path: tuple[str, ...], elements: tuple[int, ...]) -> tuple[int, ...]:
-    """The elements down to the innermost article around a block, or to the one that holds the block and its neighbours."""
-    tags = [name.partition(".")[0] for name in path]
-    for at in range(len(tags), 0, -1):
-        if tags[at - 1] in ARTICLES:
-            return elements[:at]
-    return elements[:-1] if tags and tags[-1] in SINGLE else elements
+    return {inside.path: max(fused[inside.path], fused[(page.path_parent[inside.path],)]) for inside, _ in page.found}
+
+
+def content_node(page: Blocks, strong: list[Block]) -> int:
+    """The number of the element that holds the article, given the blocks of strong paths."""
+    for kind in ("article", "main"):
+        held = defaultdict(int)
+        for inside, text in strong:
+            held[getattr(inside, kind)] += len(text)
+        total = sum(held.values())
+        held.pop(0, None)
+        if held and max(held.values()) >= MARKED_SHARE * total:
+            return max(held, key=held.get)
+    around = [page.parent[inside.number] if inside.tag in SINGLE else inside.number for inside, _ in strong]
+    node = min(around)
+    while page.last[node] < max(around):
+        node = page.parent[node]
+    return node
 
 
 def main_text(html: str) -> str:
@@ -163,17 +210,12 @@ def main_text(html: str) -> str:
     page = Blocks()
     page.feed(html)
     page.close()
-    page.end_block()
-    ratios = path_ratios(page.found)
-    least = SHARE_OF_BEST * max(ratios.values(), default=0)
-    strong = [ratios[path] >= least for path, _ in page.found]
-    around = [(path, surroundings(path, elements))
-              for (path, _), elements, is_strong in zip(page.found, page.elements, strong, strict=True) if is_strong]
-    marked = [elements for path, elements in around if any(name.partition(".")[0] in ARTICLES for name in path)]
-    article = os.path.commonprefix(marked or [elements for _, elements in around])
-    return "\n\n".join(
-        text for (_, text), elements, is_strong in zip(page.found, page.elements, strong, strict=True)
-        if is_strong or elements[: len(article)] == article)
+    if not page.found:
+        return ""
+    ratios = path_ratios(page)
+    least = SHARE_OF_BEST * max(ratios.values())
+    node = content_node(page, [block for block in page.found if ratios[block.inside.path] >= least])
+    return "\n\n".join(text for inside, text in page.found if node <= inside.number <= page.last[node])
 
 
 def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
