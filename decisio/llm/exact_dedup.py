@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decisio.llm.common import read_table, text_of
+from decisio.llm.common import SideTables, read_table, text_of
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -33,7 +33,8 @@ def mark_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5,
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), normalised(text_column).alias("content"))
     rows = rows.withColumn("digest", digest(F.col("content")))
-    groups = (
+    # Written before the join, so that Spark can split a text that much of the table shares.
+    groups = SideTables(docs.sparkSession, "copies").keep(
         rows.groupBy("digest", "content")
         .agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("copies"))
         .where("copies > 1")

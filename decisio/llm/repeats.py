@@ -163,14 +163,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     side = SideTables(docs.sparkSession, "repeats")
     texts = docs.select(row_key().alias("row"), text_of("text").alias("text"))
     segments = side.keep(texts.mapInArrow(partial(anchored, window=window, anchor=anchor), SEGMENTS))
-    often = segments.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Written before the join, so that Spark can split or broadcast it however many segments share one anchor.
+    often = side.keep(segments.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
     shared = side.keep(segments.join(often, "key"))
     kinds = side.keep(shared.groupBy("key", "segment").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "windows", "lead")).alias("one")))
     copies = shared.join(kinds.where("copies > 1").select("key", "segment"), ["key", "segment"]).select(
         "row", "start", (F.col("start") + F.col("windows") + window - 1).alias("stop"))
 
-    groups = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    groups = side.keep(kinds.groupBy("key").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
     parts = kinds.join(groups, "key").select("one.*", "key", "copies", "group_size")
     parts = parts.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "lead", "key", "copies", "group_size")).alias("parts"))
     cut = side.keep(texts.join(parts, "row").mapInArrow(
