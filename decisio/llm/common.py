@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,27 @@ from pyspark.sql import functions as F
 from decisio.session import checkpoint_dir
 
 
+class Kept:
+    """Decorates a function of hashable arguments: results of the last calls are kept.
+
+    Unlike ``functools.lru_cache`` it is sent to Python workers by value, without
+    its results, so the workers need no copy of this package.
+    """
+
+    def __init__(self, make: Callable, most: int = 8):
+        self.make, self.most, self.held = make, most, {}
+
+    def __call__(self, *args: Any) -> Any:
+        if args not in self.held:
+            if len(self.held) >= self.most:
+                self.held.pop(next(iter(self.held)))
+            self.held[args] = self.make(*args)
+        return self.held[args]
+
+    def __reduce__(self) -> tuple:
+        return Kept, (self.make, self.most)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -57,3 +80,14 @@ def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
     repeated rows the same result.
     """
     return F.xxhash64(F.col(id_column), F.col(text_column))
+
+
+def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``gone`` (columns ``doc_id, row``) does not name, whatever other columns ``docs`` has.
+
+    Both the id and its key must agree, so two documents with one key can't take
+    each other out.
+    """
+    key, other = (f"{name}_{uuid.uuid4().hex}" for name in ("row", "doc_id"))
+    named = gone.select(F.col("row").alias(key), F.col("doc_id").alias(other)).distinct()
+    return docs.join(named, (row_key() == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(other)), "left_anti")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from decisio.llm.common import SideTables, read_table, row_key, text_of
+from decisio.llm.common import SideTables, read_table, row_key, without_rows, text_of
 
 # Each mask selects six of eight words. A changed word leaves at least one mask
 # whole in any run of eleven words around it.
@@ -87,7 +87,8 @@ def whole_copies(rows: DataFrame, items: DataFrame, lengths: list[int]) -> DataF
     ).select("doc_id", "row", "item_id", "equal_words", F.col("equal_words").alias("overlap_words"))
 
 
-def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+             fewest_words: int = 1) -> DataFrame:
     """Verified overlaps: ``doc_id, row, item_id, equal_words, overlap_words``, one per document row and item.
 
     For each hit the item is shifted so that the hit lines up, and its words are
@@ -97,14 +98,14 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
     overlap; it counts from ``PASSAGE_WORDS`` words on, or from half of a shorter
     item but at least ``MIN_WORDS``. Of several overlaps with one item the best
     stays. An item shorter than a mask counts when all its words stand in the
-    document one after the other, even if it is a single word. Items without
-    words never match.
+    document one after the other, even if it is a single word. Items with fewer
+    than ``fewest_words`` words, and those without any, never match.
     """
     side = SideTables(docs.sparkSession, "decontamination")
     def hashed(column: str) -> Column:
         return F.transform(words(column), lambda w: F.hash(w))
 
-    tests = items.select(F.col("item_id"), hashed("text").alias("item_words")).where(F.size("item_words") > 0)
+    tests = items.select(F.col("item_id"), hashed("text").alias("item_words")).where(F.size("item_words") >= max(1, fewest_words))
     tests = side.keep(tests.distinct())
     short, tests = tests.where(F.size("item_words") < SPAN), tests.where(F.size("item_words") >= SPAN)
     test_seeds = side.keep(with_seeds(tests, "item_words", "item_at"))
@@ -141,10 +142,12 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
     ).select("doc_id", "row", "item_id", "best.*")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that repeat no passage of ``items``, with the columns of ``docs``."""
-    hit = overlaps(docs, items).select(F.col("row").alias("hit")).distinct()
-    return docs.join(hit, row_key() == F.col("hit"), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, fewest_words: int = 1) -> DataFrame:
+    """The rows of ``docs`` that repeat no passage of ``items``, with the columns of ``docs``.
+
+    An item of one common word takes out every document with that word; ``fewest_words`` leaves such items aside.
+    """
+    return without_rows(docs, overlaps(docs, items, fewest_words=fewest_words))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

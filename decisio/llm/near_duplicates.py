@@ -19,14 +19,14 @@ to each other, so large groups of copies stay linear.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from decisio.llm.common import SideTables, read_table, row_key
+from decisio.llm.common import Kept, SideTables, read_table, row_key, without_rows
 from decisio.llm.components import components
 from decisio.llm.text_bytes import SpanHash, blocks, mix
 
@@ -67,7 +67,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[n
             yield mix(short + np.uint64(b - a))
 
 
-@lru_cache(maxsize=1)
+@Kept
 def band_edges(top: int) -> list[int]:
     edges = [1]
     while edges[-1] <= top:
@@ -75,7 +75,7 @@ def band_edges(top: int) -> list[int]:
     return edges
 
 
-@lru_cache(maxsize=4096)
+@partial(Kept, most=4096)
 def block_edges(count: int) -> np.ndarray:
     """The hash ranges of ``count`` equal blocks."""
     return np.array([(k << 64) // count for k in range(1, count)], np.uint64)
@@ -223,10 +223,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ).dropDuplicates(["set_id"]))
 
     # First every set against the best connected one that it shares a block with: most groups are whole after that.
-    crowd = met.groupBy("key").agg(F.count(F.lit(1)).alias("crowd"))
+    # What is known of each block is written before it is joined, so that Spark can split a block of very many sets.
+    crowd = side.keep(met.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")))
     reach = met.join(crowd, "key").groupBy("set_id").agg(F.sum("crowd").alias("reach"))
-    ranked = met.join(reach, "set_id")
-    hubs = ranked.groupBy("key").agg(F.max(F.struct("reach", "set_id")).alias("hub"))
+    ranked = side.keep(met.join(reach, "set_id"))
+    hubs = side.keep(ranked.groupBy("key").agg(F.max(F.struct("reach", "set_id")).alias("hub")))
     stars = ranked.join(hubs, "key").groupBy(F.col("set_id").alias("a")).agg(F.max("hub").alias("hub"))
     stars = stars.select("a", F.col("hub.set_id").alias("b")).where("a <> b")
     for name in ("a", "b"):
@@ -258,7 +259,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that stand for their group: those whose doc_id is the smallest in it."""
     gone = near_duplicate_groups(docs, width, percent).where("doc_id IS NULL AND component_id IS NOT NULL OR doc_id <> component_id")
-    return docs.join(gone.select(F.col("row").alias("gone")).distinct(), row_key() == F.col("gone"), "left_anti")
+    return without_rows(docs, gone)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

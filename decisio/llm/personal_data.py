@@ -75,6 +75,12 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def may_be(kind: int, text: str) -> bool:
+    """Whether a span that only the tagger found can be of its kind: card numbers carry a check digit."""
+    digits = re.sub("[^0-9]", "", text)
+    return KINDS[kind] != "card" or 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def points(text: str) -> np.ndarray:
     return symbols(np.frombuffer(text.encode("utf-32-le"), np.uint32))
 
@@ -167,7 +173,7 @@ def all_spans(batches: Iterator[pa.RecordBatch], tagger: Tagger | None) -> Itera
             rows = []
             for text, more in zip(texts, learned, strict=True):
                 base = pattern_spans(text)
-                more = [s for s in more if s[2] - s[1] >= SHORTEST and TRIGGER.search(text, s[1], s[2])
+                more = [s for s in more if s[2] - s[1] >= SHORTEST and TRIGGER.search(text, s[1], s[2]) and may_be(s[0], text[s[1] : s[2]])
                         and not any(s[1] < b[2] and b[1] < s[2] for b in base)]
                 both = sorted([(*s, True) for s in base] + [(*s, False) for s in more])
                 rows.append([{"kind": KINDS[k], "start": a, "end": b, "by_pattern": p} for k, a, b, p in both])

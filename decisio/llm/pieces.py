@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decisio.llm.common import read_table, row_key, text_of
+from decisio.llm.common import Kept, read_table, row_key, text_of
 from decisio.llm.text_bytes import SpanHash, blocks, mix
 
 MODEL = "piece_bpe_32k.model"
@@ -80,7 +80,7 @@ class Pieces:
         return out
 
 
-@lru_cache(maxsize=2)
+@Kept
 def load_pieces(path: str) -> Pieces:
     return Pieces(path)
 

@@ -9,11 +9,12 @@ in constant time from prefix sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+from decisio.llm.common import Kept
+
 BLOCK_BYTES = 1 << 20
 TWO64 = 1 << 64
 
@@ -42,7 +43,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=8)
+@Kept
 def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers of ``base`` and of its inverse, modulo 2**64, for at least ``size`` places."""
     both = []
