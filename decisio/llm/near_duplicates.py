@@ -209,8 +209,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     keys = docs.select("text").mapInArrow(
         partial(sketched, width=width, percent=percent, what="keys"), "set_id long, keys array<long>"
     ).select("set_id", F.explode("keys").alias("key"))
-    sets = sketches.where("size > 0").groupBy("set_id").agg(
-        F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches.columns[3:]))
+    sets = side.keep(sketches.where("size > 0").groupBy("set_id").agg(
+        F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches.columns[3:])))
 
     same_key = Window.partitionBy("key")
     shared = keys.select("key", "set_id", F.min("set_id").over(same_key).alias("low"), F.max("set_id").over(same_key).alias("high"))
