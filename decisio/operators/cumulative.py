@@ -136,6 +136,28 @@ def running_totals(
     return joined.select(*df.columns, sum_name, count_name)
 
 
+def running_totals_of_groups(groups: DataFrame, keys: Sequence[str], value: str, amount: str, count: str, by: Sequence[str] = (),
+                             sum_name: str = "running_sum", count_name: str = "running_count") -> DataFrame:
+    """:func:`running_totals` of a table whose rows each stand for ``count`` equal rows.
+
+    Equal rows are counted before, so no value fills a band, and totals need no
+    join back to the rows.
+    """
+    bucket = [*by, *keys, _BAND]
+    banded = with_band(groups, value, value_band_edges(groups, value), _BAND).withColumn(_S, F.col(amount) * F.col(count))
+    before = Window.partitionBy(*by).orderBy(*[F.col(k).asc_nulls_first() for k in keys], _BAND).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = banded.groupBy(*bucket).agg(F.sum(_S).alias("__b_s"), F.sum(count).alias("__b_n")).select(
+        *(F.col(c).alias("__o_" + c) for c in bucket), F.coalesce(F.sum("__b_s").over(before), F.lit(0)).alias("__off_s"),
+        F.coalesce(F.sum("__b_n").over(before), F.lit(0)).alias("__off_n"))
+    within = Window.partitionBy(*bucket).orderBy(F.col(value).desc_nulls_last()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = banded.withColumns({"__in_s": F.sum(_S).over(within), "__in_n": F.sum(count).over(within)})
+    return inside.join(offsets, _null_safe(bucket, "__o_")).select(
+        *groups.columns, (F.col("__off_s") + F.col("__in_s")).cast("decimal(38,2)").alias(sum_name),
+        (F.col("__off_n") + F.col("__in_n")).cast("bigint").alias(count_name))
+
+
 def running_by_value(rows: DataFrame, value: str, totals: dict[str, tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
     """Append running aggregates to a table with one row per ``value`` (and group of ``by``), from the highest value down.
 

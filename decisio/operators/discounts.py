@@ -14,6 +14,9 @@ first pass already exceeds the cap, or tier 2 spends nothing, m is 1. Rates
 above 100% are kept (clamping would miss the cap) and can be listed with
 :func:`over_discount_rows`.
 
+Where only totals are wanted, :func:`alike_items` counts equal items first. The
+functions below then take its ``count`` column, and the items are read once.
+
 With ``by`` the whole allocation runs independently inside every group, each
 with its own running totals, budget and multiplier.
 """
@@ -35,7 +38,8 @@ from decisio.functions.money import (
     rate_of,
     round_half_up_ratio,
 )
-from decisio.operators.cumulative import running_totals
+from decisio.operators.cumulative import running_totals, running_totals_of_groups
+from decisio.session import checkpointed
 
 PRIORITY_KEYS = ("cluster1", "cluster2")
 
@@ -58,6 +62,16 @@ def boosted_discount(df: DataFrame, multiplier=MULTIPLIER, rate: str = "rate", v
     return df.withColumns({"boosted_rate": boosted, "boosted_net": net(F.col(value), boosted)})
 
 
+def alike_items(items: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = PRIORITY_KEYS, value: str = "value",
+                rate: str = "rate") -> DataFrame:
+    """One row per distinct item with the number of ``items`` like it, written to the shared checkpoint folder."""
+    return checkpointed(items.groupBy(*by, *keys, value, rate).agg(F.count(F.lit(1)).alias("alike")))
+
+
+def _weighed(column: Column, count: str | None) -> Column:
+    return column if count is None else column * F.col(count)
+
+
 def tier_items(
     items: DataFrame,
     value_target=VALUE_TARGET,
@@ -68,17 +82,22 @@ def tier_items(
     value: str = "value",
     rate: str = "rate",
     bands: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Net value, running totals, tier and first-pass price of every item.
 
     Adds ``net_value``, ``running_net``, ``running_count``, ``tier``,
     ``first_rate`` and ``first_net``. Targets may be numbers or Columns (for
     instance scalar subqueries of the items themselves). A NULL comparison
-    puts an item in tier 2.
+    puts an item in tier 2. ``count`` names the number of items that a row stands
+    for, if not one.
     """
     with_net = items.withColumn("net_value", net_value(F.col(value), F.col(rate)))
-    totals = running_totals(with_net, keys, value, "net_value", by=by, sum_name="running_net",
-                            count_name="running_count", bands=bands)
+    names = {"by": by, "sum_name": "running_net", "count_name": "running_count"}
+    if count is None:
+        totals = running_totals(with_net, keys, value, "net_value", bands=bands, **names)
+    else:
+        totals = running_totals_of_groups(with_net, keys, value, "net_value", count, **names)
     in_tier1 = (F.col("running_net") <= _as_col(value_target)) | (F.col("running_count") <= _as_col(count_target))
     tier = F.when(in_tier1, F.lit(1)).otherwise(F.lit(2))
     first_rate = F.when(F.col("tier") == 1, F.col(rate) * _as_col(multiplier)).otherwise(F.col(rate))
@@ -89,7 +108,7 @@ def tier_items(
     )
 
 
-def tier_budget(tiered: DataFrame, cap=CAP, by: Sequence[str] = (), value: str = "value") -> DataFrame:
+def tier_budget(tiered: DataFrame, cap=CAP, by: Sequence[str] = (), value: str = "value", count: str | None = None) -> DataFrame:
     """One row per group: allowances, first-pass spend per tier and the multiplier.
 
     ``multiplier`` is ``available / tier2_spend`` rounded half-up to 9 places,
@@ -100,18 +119,19 @@ def tier_budget(tiered: DataFrame, cap=CAP, by: Sequence[str] = (), value: str =
     t1 = F.col("tier") == 1
     t2 = F.col("tier") == 2
     zero = F.lit(0)
-    spend = F.col(value) - F.col("first_net")
+    spend = _weighed(F.col(value) - F.col("first_net"), count)
+    one, gross = _weighed(F.lit(1), count), _weighed(F.col(value), count)
     cap_c = _as_col(cap)
     agg = tiered.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("items"),
-        F.sum(F.when(t1, 1).otherwise(0)).cast("bigint").alias("tier1_items"),
-        F.sum(F.when(t2, 1).otherwise(0)).cast("bigint").alias("tier2_items"),
-        F.sum(value).cast(SUM_TYPE).alias("gross"),
-        F.coalesce(F.sum(F.when(t1, F.col(value))), zero).cast(SUM_TYPE).alias("tier1_gross"),
-        F.coalesce(F.sum(F.when(t2, F.col(value))), zero).cast(SUM_TYPE).alias("tier2_gross"),
+        F.coalesce(F.sum(one), zero).cast("bigint").alias("items"),
+        F.sum(F.when(t1, one).otherwise(0)).cast("bigint").alias("tier1_items"),
+        F.sum(F.when(t2, one).otherwise(0)).cast("bigint").alias("tier2_items"),
+        F.sum(gross).cast(SUM_TYPE).alias("gross"),
+        F.coalesce(F.sum(F.when(t1, gross)), zero).cast(SUM_TYPE).alias("tier1_gross"),
+        F.coalesce(F.sum(F.when(t2, gross)), zero).cast(SUM_TYPE).alias("tier2_gross"),
         F.coalesce(F.sum(F.when(t1, spend)), zero).cast(SUM_TYPE).alias("tier1_spend"),
         F.coalesce(F.sum(F.when(t2, spend)), zero).cast(SUM_TYPE).alias("tier2_spend"),
-        F.sum("first_net").cast(SUM_TYPE).alias("first_net_total"),
+        F.sum(_weighed(F.col("first_net"), count)).cast(SUM_TYPE).alias("first_net_total"),
     )
     allowance_type = "decimal(38,3)"
     available = (
@@ -143,6 +163,7 @@ def allocate_discounts(
     value: str = "value",
     rate: str = "rate",
     bands: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """The whole allocation: tiers, first pass, budget and repricing of tier 2.
 
@@ -152,8 +173,8 @@ def allocate_discounts(
     with ``by`` it is joined on the group keys (Spark broadcasts it at run time
     when it is small, and shuffles it otherwise).
     """
-    tiered = tier_items(items, value_target, count_target, multiplier, by, keys, value, rate, bands)
-    budget = tier_budget(tiered, cap, by, value)
+    tiered = tier_items(items, value_target, count_target, multiplier, by, keys, value, rate, bands, count)
+    budget = tier_budget(tiered, cap, by, value, count)
     if by:
         m = budget.select(*[F.col(c).alias("__m_" + c) for c in by], F.col("multiplier"))
         cond = None
@@ -171,7 +192,7 @@ def allocate_discounts(
     )
 
 
-def discount_audit(allocated: DataFrame, value: str = "value") -> DataFrame:
+def discount_audit(allocated: DataFrame, value: str = "value", count: str | None = None) -> DataFrame:
     """Realised rate per tier and overall: three rows, tier 1, tier 2 and NULL.
 
     One aggregate of conditional sums, unpivoted with ``stack``; a tier with no
@@ -181,9 +202,9 @@ def discount_audit(allocated: DataFrame, value: str = "value") -> DataFrame:
     sums = {}
     for t in (1, 2):
         cond = F.col("tier") == t
-        sums[f"i{t}"] = F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-        sums[f"g{t}"] = F.coalesce(F.sum(F.when(cond, F.col(value))), zero).cast(SUM_TYPE)
-        sums[f"n{t}"] = F.coalesce(F.sum(F.when(cond, F.col("final_net"))), zero).cast(SUM_TYPE)
+        sums[f"i{t}"] = F.sum(F.when(cond, _weighed(F.lit(1), count)).otherwise(0)).cast("bigint")
+        sums[f"g{t}"] = F.coalesce(F.sum(F.when(cond, _weighed(F.col(value), count))), zero).cast(SUM_TYPE)
+        sums[f"n{t}"] = F.coalesce(F.sum(F.when(cond, _weighed(F.col("final_net"), count))), zero).cast(SUM_TYPE)
     agg = allocated.agg(*[c.alias(k) for k, c in sums.items()])
     agg = agg.select(
         "*",
@@ -203,12 +224,11 @@ def discount_audit(allocated: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def discount_rates(allocated: DataFrame, value: str = "value") -> DataFrame:
+def discount_rates(allocated: DataFrame, value: str = "value", count: str | None = None) -> DataFrame:
     """Overall rate at the base rate, after the first pass and after repricing."""
     agg = allocated.agg(
-        F.sum(value).alias("g"), F.sum("net_value").alias("b"),
-        F.sum("first_net").alias("f"), F.sum("final_net").alias("n"),
-    )
+        *(F.sum(_weighed(F.col(column), count)).cast(SUM_TYPE).alias(name)
+          for name, column in (("g", value), ("b", "net_value"), ("f", "first_net"), ("n", "final_net"))))
     return agg.select(
         rate_of(F.col("b"), F.col("g")).alias("base_rate"),
         rate_of(F.col("f"), F.col("g")).alias("first_pass_rate"),

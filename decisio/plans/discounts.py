@@ -101,6 +101,10 @@ def allocated_offers(spark: SparkSession, root: str, by: tuple = ()) -> DataFram
     return D.allocate_discounts(load_current_offers(spark, root), by=by)
 
 
+def _alike_offers(spark: SparkSession, root: str, by: tuple = ()) -> DataFrame:
+    return D.alike_items(load_current_offers(spark, root), by=by)
+
+
 ALLOCATION_COLUMNS = [
     "item_id", "campaign_id", "cluster1", "cluster2", "value", "rate", "net_value",
     "running_net", "running_count", "tier", "applied_rate", "final_net",
@@ -121,15 +125,17 @@ def campaign_discount_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_discount_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size, tier split, multiplier and realised rates of every campaign's allocation."""
-    allocated = allocated_offers(spark, root, by=("campaign_id",))
+    by = ("campaign_id",)
+    allocated = D.allocate_discounts(_alike_offers(spark, root, by), by=by, count="alike")
+    alike = F.col("alike")
     agg = allocated.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.sum("value").cast(SUM_TYPE).alias("gross"),
-        F.sum(F.when(F.col("tier") == 1, 1).otherwise(0)).cast("bigint").alias("tier1_items"),
-        F.sum(F.when(F.col("tier") == 2, 1).otherwise(0)).cast("bigint").alias("tier2_items"),
+        F.sum(alike).alias("items"),
+        F.sum(F.col("value") * alike).cast(SUM_TYPE).alias("gross"),
+        F.sum(F.when(F.col("tier") == 1, alike).otherwise(0)).cast("bigint").alias("tier1_items"),
+        F.sum(F.when(F.col("tier") == 2, alike).otherwise(0)).cast("bigint").alias("tier2_items"),
         F.max("multiplier").try_cast(MULTIPLIER_TYPE).alias("multiplier"),
-        F.sum("first_net").alias("__first"),
-        F.sum("final_net").alias("__final"),
+        F.sum(F.col("first_net") * alike).cast(SUM_TYPE).alias("__first"),
+        F.sum(F.col("final_net") * alike).cast(SUM_TYPE).alias("__final"),
     )
     return agg.select(
         "campaign_id", "items", "gross", "tier1_items", "tier2_items", "multiplier",
@@ -140,8 +146,8 @@ def campaign_discount_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_budget(spark: SparkSession, root: str) -> DataFrame:
     """Allowances, first-pass spend per tier, available budget and tier-2 multiplier."""
-    tiered = D.tier_items(load_current_offers(spark, root))
-    return D.tier_budget(tiered).select(
+    tiered = D.tier_items(_alike_offers(spark, root), count="alike")
+    return D.tier_budget(tiered, count="alike").select(
         "gross", "tier1_gross", "tier2_gross", "tier1_allowance", "tier2_allowance",
         "tier1_spend", "tier2_spend", "available", "first_pass_rate", _reported_multiplier(),
     )
@@ -155,8 +161,8 @@ def campaign_tier_budget(spark: SparkSession, root: str) -> DataFrame:
     per-campaign counterpart of :func:`tier_budget`.
     """
     by = ("campaign_id",)
-    tiered = D.tier_items(load_current_offers(spark, root), by=by)
-    return D.tier_budget(tiered, by=by).select(
+    tiered = D.tier_items(_alike_offers(spark, root, by), by=by, count="alike")
+    return D.tier_budget(tiered, by=by, count="alike").select(
         "campaign_id", "items", "tier1_items", "tier2_items", "gross", "tier1_gross", "tier2_gross",
         "tier1_allowance", "tier2_allowance", "tier1_spend", "tier2_spend", "available",
         "first_pass_rate", _reported_multiplier(),
@@ -165,12 +171,12 @@ def campaign_tier_budget(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_discount_audit(spark: SparkSession, root: str) -> DataFrame:
     """Realised discount rate in tier 1, tier 2 and overall."""
-    return D.discount_audit(allocated_offers(spark, root))
+    return D.discount_audit(D.allocate_discounts(_alike_offers(spark, root), count="alike"), count="alike")
 
 
 def global_discount_rate(spark: SparkSession, root: str) -> DataFrame:
     """Overall discount rate at the base rate, after the first pass and after repricing."""
-    return D.discount_rates(allocated_offers(spark, root))
+    return D.discount_rates(D.allocate_discounts(_alike_offers(spark, root), count="alike"), count="alike")
 
 
 def over_discount_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -255,38 +261,28 @@ def lineitem_running_totals(spark: SparkSession, root: str) -> DataFrame:
                          "running_net", "running_count")
 
 
-def lineitem_allocation(spark: SparkSession, root: str) -> DataFrame:
-    """Every order line allocated with targets of 20% of value and 30% of lines."""
-    items = lineitem_items(spark, root)
-    targets = items.select(F.struct(
-        (F.sum("value") * F.lit(Decimal("0.2"))).alias("value_target"),
-        (F.count(F.lit(1)) * F.lit(Decimal("0.3"))).alias("count_target"),
-    )).scalar()
-    return D.allocate_discounts(
-        items,
-        value_target=targets["value_target"],
-        count_target=targets["count_target"],
-        cap=D.CAP,
-        multiplier=D.MULTIPLIER,
-    )
-
-
 def lineitem_discount_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Budget figures of a 70% discount budget spent across all order lines.
 
-    One aggregate over the allocated lines: tier-1 size, gross value, the
+    Targets are 20% of value and 30% of lines. Lines are read once and equal ones
+    counted; all figures come from that table: tier-1 size, gross value, the
     first-pass spend of each tier, the tier-2 multiplier and the final rate.
     """
-    allocated = lineitem_allocation(spark, root)
-    spend = F.col("value") - F.col("first_net")
+    lines, alike = D.alike_items(lineitem_items(spark, root)), F.col("alike")
+    targets = lines.select(F.struct(
+        (F.sum(F.col("value") * alike).cast(SUM_TYPE) * F.lit(Decimal("0.2"))).alias("value_target"),
+        (F.sum(alike) * F.lit(Decimal("0.3"))).alias("count_target"),
+    )).scalar()
+    allocated = D.allocate_discounts(lines, targets["value_target"], targets["count_target"], count="alike")
+    spend = (F.col("value") - F.col("first_net")) * alike
     zero = F.lit(0)
     agg = allocated.agg(
-        F.sum(F.when(F.col("tier") == 1, 1).otherwise(0)).cast("bigint").alias("tier1_rows"),
-        F.sum("value").cast(SUM_TYPE).alias("gross"),
+        F.sum(F.when(F.col("tier") == 1, alike).otherwise(0)).cast("bigint").alias("tier1_rows"),
+        F.sum(F.col("value") * alike).cast(SUM_TYPE).alias("gross"),
         F.coalesce(F.sum(F.when(F.col("tier") == 1, spend)), zero).cast(SUM_TYPE).alias("tier1_spend"),
         F.coalesce(F.sum(F.when(F.col("tier") == 2, spend)), zero).cast(SUM_TYPE).alias("tier2_first_spend"),
         F.max("multiplier").try_cast(MULTIPLIER_TYPE).alias("multiplier"),
-        F.sum("final_net").alias("__final"),
+        F.sum(F.col("final_net") * alike).cast(SUM_TYPE).alias("__final"),
     )
     return agg.select(
         "tier1_rows", "gross", "tier1_spend", "tier2_first_spend", "multiplier",
