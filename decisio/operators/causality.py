@@ -113,8 +113,8 @@ def var_coefficients(moments: DataFrame, key: str) -> DataFrame:
 
     def eq(target: str):
         c1, c2 = F.col(f"c_{target}_yl"), F.col(f"c_{target}_xl")
-        b_y = (F.col("c_xl_xl") * c1 - F.col("c_yl_xl") * c2) / det
-        b_x = (F.col("c_yl_yl") * c2 - F.col("c_yl_xl") * c1) / det
+        b_y = F.try_divide(F.col("c_xl_xl") * c1 - F.col("c_yl_xl") * c2, det)
+        b_x = F.try_divide(F.col("c_yl_yl") * c2 - F.col("c_yl_xl") * c1, det)
         const = F.col("m_" + target) - b_y * F.col("m_y_lag") - b_x * F.col("m_x_lag")
         return [F.when(valid, e) for e in (const, b_y, b_x)]
 
@@ -159,13 +159,13 @@ def granger_f(moments: DataFrame, key: str, denominator: str = "ssr") -> DataFra
     T < 4, the regressors are dependent, or r^2 = 1.
     """
     v = F.col("c_yl_yl")
-    c_yx = F.col("c_y_xl") - F.col("c_y_yl") * F.col("c_yl_xl") / v
-    v_y = F.col("c_y_y") - F.col("c_y_yl") * F.col("c_y_yl") / v
-    v_x = F.col("c_xl_xl") - F.col("c_yl_xl") * F.col("c_yl_xl") / v
+    c_yx = F.col("c_y_xl") - F.try_divide(F.col("c_y_yl") * F.col("c_yl_xl"), v)
+    v_y = F.col("c_y_y") - F.try_divide(F.col("c_y_yl") * F.col("c_y_yl"), v)
+    v_x = F.col("c_xl_xl") - F.try_divide(F.col("c_yl_xl") * F.col("c_yl_xl"), v)
     r2 = F.try_divide(c_yx * c_yx, v_y * v_x)
     valid = (F.col("t_obs") >= 4) & ~F.coalesce(_dependent(), F.lit(True)) & (v_y > 0) & (r2 < 1)
     n = F.col("t_obs") - 3
-    f_stat = F.when(valid, n * r2 / (F.lit(1.0) - r2))
+    f_stat = F.when(valid, F.try_divide(n * r2, F.lit(1.0) - r2))
     d2 = n if denominator == "ssr" else 2 * n
     out = moments.select(key, "t_obs", f_stat.alias("f_stat"), d2.cast("double").alias("__d2"))
     return out.select(key, "t_obs", "f_stat",
@@ -371,7 +371,7 @@ def difference_until_stationary(y: np.ndarray, x: np.ndarray, alpha: float, adf:
             return y, x, d, ok
 
 
-def series_report(pdf: pd.DataFrame, alpha: float = 0.05, adf: Callable = adf_pvalue) -> pd.DataFrame:
+def series_report(pdf: pd.DataFrame, alpha: float = 0.05, adf: Callable = adf_pvalue, until: str | None = None) -> pd.DataFrame:
     """Route one series pair to VAR, VEC or a differenced VAR and test x -> y.
 
     Both series stationary: ``VAR``, p-value of the lag-1 F-test inside the
@@ -381,6 +381,8 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05, adf: Callable = adf_pv
     after :func:`difference_until_stationary`, VAR test on the differences.
     All comparisons with ``alpha`` are strict. Degenerate pairs (too short or
     constant) get a ``status`` and NULL statistics instead of failing the job.
+    ``until`` stops after the ``"stationarity"`` or the ``"cointegration"`` tests,
+    for callers that want no more.
     """
     key = pdf["key"].iloc[0]
     _, y, x = _ordered(pdf)
@@ -397,7 +399,11 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05, adf: Callable = adf_pv
     if row["y_p"] is None or row["x_p"] is None:
         row["status"] = "too_short"
         return pd.DataFrame([row])
+    if until == "stationarity":
+        return pd.DataFrame([row])
     row["coint_tau"], row["coint_lag"], row["coint_p"] = coint_test(y, x)
+    if until == "cointegration":
+        return pd.DataFrame([row])
     if row["y_p"] < alpha and row["x_p"] < alpha:
         f, t_obs = var1_granger(y, x)
         row.update(model_type="VAR", diff=0, t_obs=t_obs, f_stat=f,
@@ -416,13 +422,13 @@ def series_report(pdf: pd.DataFrame, alpha: float = 0.05, adf: Callable = adf_pv
     return pd.DataFrame([row])
 
 
-def grouped_report(panel: DataFrame, key: str, alpha: float = 0.05) -> DataFrame:
+def grouped_report(panel: DataFrame, key: str, alpha: float = 0.05, until: str | None = None) -> DataFrame:
     """:func:`series_report` for every key of a ``(key, t, y, x)`` panel."""
     pts = complete_points(panel).select(F.col(key).cast("string").alias("key"), "t",
                                         F.col("y").cast("double").alias("y"), F.col("x").cast("double").alias("x"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return series_report(pdf, alpha)
+        return series_report(pdf, alpha, until=until)
 
     return pts.groupBy("key").applyInPandas(run, REPORT_SCHEMA)
 

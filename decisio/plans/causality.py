@@ -75,14 +75,14 @@ def granger_ssr_test(spark: SparkSession, root: str) -> DataFrame:
     return C.granger_f(C.lag_moments(_complete(spark, root), KEY), KEY, denominator="ssr")
 
 
-def report(spark: SparkSession, root: str) -> DataFrame:
-    """The per-pair causality report over the clean panel (one grouped pass)."""
-    return C.grouped_report(load_clean_panel(spark, root), KEY, ALPHA).withColumnRenamed("key", KEY)
+def report(spark: SparkSession, root: str, until: str | None = None) -> DataFrame:
+    """The per-pair causality report over the clean panel (one grouped pass), as far as ``until``."""
+    return C.grouped_report(load_clean_panel(spark, root), KEY, ALPHA, until).withColumnRenamed("key", KEY)
 
 
 def adf_stationarity(spark: SparkSession, root: str) -> DataFrame:
     """ADF test of each series of every pair; stationary when p < 0.05."""
-    r = report(spark, root)
+    r = report(spark, root, until="stationarity")
     return r.select(
         KEY, "n_points", "y_tau", "y_lag", "y_p", (F.col("y_p") < ALPHA).alias("y_stationary"),
         "x_tau", "x_lag", "x_p", (F.col("x_p") < ALPHA).alias("x_stationary"), "status",
@@ -91,7 +91,7 @@ def adf_stationarity(spark: SparkSession, root: str) -> DataFrame:
 
 def cointegration_test(spark: SparkSession, root: str) -> DataFrame:
     """Engle-Granger test of y on x, at most one lag, for every pair."""
-    r = report(spark, root)
+    r = report(spark, root, until="cointegration")
     return r.select(KEY, "n_points", "coint_tau", "coint_lag", "coint_p",
                     (F.col("coint_p") < ALPHA).alias("cointegrated"), "status")
 
@@ -112,7 +112,8 @@ def difference_until_stationary(spark: SparkSession, root: str) -> DataFrame:
 def vecm_fit(spark: SparkSession, root: str) -> DataFrame:
     """Rank-1 VECM of every pair routed to it: cointegrated, and not both series stationary."""
     panel = load_clean_panel(spark, root)
-    cointegrated = report(spark, root).where("model_type = 'VEC'").select(KEY)
+    tests = report(spark, root, until="cointegration")
+    cointegrated = tests.where((F.col("coint_p") < ALPHA) & ~((F.col("y_p") < ALPHA) & (F.col("x_p") < ALPHA))).select(KEY)
     fits = C.vecm_report(panel.join(cointegrated, KEY, "left_semi"), KEY).withColumnRenamed("key", KEY)
     return fits
 

@@ -54,3 +54,27 @@ def test_forecasts_follow_the_fitted_model(spark):
         assert math.isclose(r.y, y, rel_tol=1e-9) and math.isclose(r.x, x, rel_tol=1e-9)
         assert r.t == start + datetime.timedelta(hours=200 + step)
         assert math.isclose(got[("shifted", step)].y, y + 50, rel_tol=1e-6) and math.isclose(got[("shifted", step)].x, x, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_single_tests_agree_with_the_whole_report(spark, small_root):
+    whole = {r.series_key: r for r in causality.report(spark, small_root).collect()}
+    for part in (causality.adf_stationarity(spark, small_root), causality.cointegration_test(spark, small_root)):
+        found = part.collect()
+        assert len(found) == len(whole)
+        for name in set(part.columns) & {"n_points", "y_tau", "y_lag", "y_p", "x_tau", "x_lag", "x_p", "coint_tau", "coint_lag", "coint_p"}:
+            assert all(r[name] == whole[r.series_key][name] for r in found)
+    assert {r.series_key for r in causality.vecm_fit(spark, small_root).collect()} == {k for k, r in whole.items() if r.model_type == "VEC"}
+
+
+def test_p_values_of_the_autoregression_are_tail_areas(spark, small_root):
+    checked = 0
+    for r in causality.var_causality(spark, small_root).collect():
+        if r.f_stat is None or r.f_stat > 200:
+            continue
+        # F(1, d) is the square of Student's t with d degrees of freedom.
+        d, at = 2 * (r.t_obs - 3), np.linspace(0, math.sqrt(r.f_stat), 200_001)
+        height = math.exp(math.lgamma((d + 1) / 2) - math.lgamma(d / 2)) / math.sqrt(d * math.pi)
+        inside = np.trapezoid(height * (1 + at**2 / d) ** (-(d + 1) / 2), at)
+        assert math.isclose(r.p_value, 1 - 2 * inside, abs_tol=1e-8)
+        checked += 1
+    assert checked

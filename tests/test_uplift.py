@@ -198,3 +198,11 @@ def test_decile_report_covers_the_test_split(spark, small_root):
     assert [r.decile for r in sorted(report, key=lambda r: r.decile)] == sorted({r.decile for r in report})
     preds = [r.predicted_uplift for r in sorted(report, key=lambda r: r.decile)]
     assert all(a >= b for a, b in zip(preds, preds[1:]))
+
+
+def test_comparison_equals_the_queries_of_each_family(spark, small_root, monkeypatch):
+    monkeypatch.setattr(U, "FAMILIES", ("LogisticRegression", "LinearSVC"))  # the others take minutes
+    compared = {r.model: (r.treated_auc, r.untreated_auc) for r in P.uplift_model_comparison(spark, small_root).collect()}
+    for family, job in (("LogisticRegression", P.logistic_uplift_auc), ("LinearSVC", P.svc_uplift_auc)):
+        alone = {r.arm: r.auc for r in job(spark, small_root).collect()}
+        assert compared[family] == pytest.approx((alone[1], alone[0]), abs=1e-9)
