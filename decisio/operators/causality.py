@@ -29,9 +29,12 @@ from pyspark.sql import types as T
 
 from decisio.functions.stats import f_pvalue, f_sf, mackinnon_p, ols
 from decisio.operators.cumulative import running_by_value
+from decisio.operators.ranking import top_k
 
 # Relative tolerance under which regressors count as linearly dependent.
 COLLINEAR = 1e-10
+# The same where a fit is put to use, which needs steadier coefficients: a correlation of the lags beyond 0.99999995.
+NEARLY_COLLINEAR = 1 - 0.99999995**2
 
 
 def complete_points(panel: DataFrame) -> DataFrame:
@@ -81,35 +84,39 @@ def lag_moments(points: DataFrame, key: str, t: str = "t") -> DataFrame:
 
     Keys with a single complete point get ``t_obs = 0`` and NULL moments.
     """
-    lag = lagged(points, key, t)
+    moments = moments_of_lags(lagged(points, key, t), key)
+    keys = points.select(key).distinct()
+    return keys.join(moments, key, "left").withColumn("t_obs", F.coalesce(F.col("t_obs"), F.lit(0)).cast("bigint"))
+
+
+def moments_of_lags(lag: DataFrame, key: str) -> DataFrame:
+    """:func:`lag_moments` of rows that :func:`lagged` has already joined to the point before them."""
     pairs = {
         "yl_yl": ("y_lag", "y_lag"), "yl_xl": ("y_lag", "x_lag"), "xl_xl": ("x_lag", "x_lag"),
         "y_yl": ("y", "y_lag"), "y_xl": ("y", "x_lag"), "x_yl": ("x", "y_lag"), "x_xl": ("x", "x_lag"),
         "y_y": ("y", "y"), "x_x": ("x", "x"),
     }
-    moments = lag.groupBy(key).agg(
+    return lag.groupBy(key).agg(
         F.count(F.lit(1)).alias("t_obs"),
         *[F.avg(c).alias("m_" + c) for c in ("y", "x", "y_lag", "x_lag")],
         *[F.covar_pop(a, b).alias("c_" + name) for name, (a, b) in pairs.items()],
     )
-    keys = points.select(key).distinct()
-    return keys.join(moments, key, "left").withColumn("t_obs", F.coalesce(F.col("t_obs"), F.lit(0)).cast("bigint"))
 
 
-def _dependent() -> Column:
+def _dependent(tolerance: float = COLLINEAR) -> Column:
     """Constant, y_lag and x_lag are (numerically) linearly dependent."""
     det = F.col("c_yl_yl") * F.col("c_xl_xl") - F.col("c_yl_xl") * F.col("c_yl_xl")
     scale = F.col("c_yl_yl") * F.col("c_xl_xl")
-    return (F.col("c_yl_yl") <= 0) | (F.col("c_xl_xl") <= 0) | (det <= F.lit(COLLINEAR) * scale)
+    return (F.col("c_yl_yl") <= 0) | (F.col("c_xl_xl") <= 0) | (det <= F.lit(tolerance) * scale)
 
 
-def var_coefficients(moments: DataFrame, key: str) -> DataFrame:
+def var_coefficients(moments: DataFrame, key: str, tolerance: float = COLLINEAR) -> DataFrame:
     """OLS of y_t and x_t on (1, y_{t-1}, x_{t-1}) from the lag moments.
 
     Coefficients are NULL when ``t_obs < 4`` or the regressors are dependent.
     """
     det = F.col("c_yl_yl") * F.col("c_xl_xl") - F.col("c_yl_xl") * F.col("c_yl_xl")
-    valid = (F.col("t_obs") >= 4) & ~F.coalesce(_dependent(), F.lit(True))
+    valid = (F.col("t_obs") >= 4) & ~F.coalesce(_dependent(tolerance), F.lit(True))
 
     def eq(target: str):
         c1, c2 = F.col(f"c_{target}_yl"), F.col(f"c_{target}_xl")
@@ -149,6 +156,50 @@ def forecast(points: DataFrame, coefficients: DataFrame, key: str, steps: int, t
     return ahead.where("step > 0").select(key, "step", F.expr("__t + make_dt_interval(0, step)").alias(t), "at.y", "at.x")
 
 
+def backtest(points: DataFrame, key: str, steps: int = 24, t: str = "t") -> DataFrame:
+    """Mean absolute error of forecasts of the last ``steps`` points of every series, beside that of its last value before them.
+
+    The model is fitted on the ``train_points`` before those only. The errors are
+    NULL for series with fewer than 5 of these, or whose lags are (nearly)
+    dependent. ``points`` is read several times, so pass a written table.
+    """
+    held = top_k(points.select(key, t, "y", "x"), [key], [F.col(t).desc()], steps, salt_on=t)
+    start = held.groupBy(F.col(key).alias("__key")).agg(F.min(t).alias("__start"))
+    train = points.join(start, (F.col(key) == F.col("__key")) & (F.col(t) < F.col("__start"))).select(key, t, "y", "x")
+    moments = lag_moments(train, key, t)
+    ahead = forecast(train, var_coefficients(moments, key, NEARLY_COLLINEAR), key, steps, t)
+    last = train.groupBy(key).agg(F.max_by("y", t).alias("y_last"), F.max_by("x", t).alias("x_last"))
+    ahead = ahead.join(last, key).select(key, "step", F.col("y").alias("y_ahead"), F.col("x").alias("x_ahead"), "y_last", "x_last")
+    both = held.withColumn("step", steps + 1 - F.col("position")).join(ahead, [key, "step"])
+    errors = both.groupBy(key).agg(*(F.avg(F.abs(F.col(f"{v}_{guess}") - F.col(v))).alias(f"{v}_{name}")
+                                     for v in "yx" for guess, name in (("ahead", "error"), ("last", "naive"))))
+    sizes = moments.select(key, (F.col("t_obs") + 1).alias("train_points"))
+    return start.select(F.col("__key").alias(key)).join(sizes, key, "left").join(errors, key, "left").select(
+        key, F.coalesce("train_points", F.lit(0)).alias("train_points"), "y_error", "y_naive", "x_error", "x_naive")
+
+
+def anomalies(lag: DataFrame, key: str, limit: float = 4.0, t: str = "t") -> DataFrame:
+    """Values farther than ``limit`` standard errors from what the one-lag VAR of their own series expects.
+
+    ``lag`` holds the rows of :func:`lagged`; it is read three times, so pass a
+    written table. Series with (nearly) dependent lags have no rows, nor has a
+    variable whose residuals are rounding errors.
+    """
+    moments = moments_of_lags(lag, key)
+    fits = var_coefficients(moments, key, NEARLY_COLLINEAR).where(F.col("y_const").isNotNull())
+    rounding = [(F.sqrt(f"c_{v}_{v}") * 1e-8 + F.abs(f"m_{v}") * 1e-12).alias(f"{v}_rounding") for v in "yx"]
+    fits = fits.join(moments.select(key, *rounding), key)
+    expected = {v: F.col(f"{v}_const") + F.col(f"{v}_lag_y") * F.col("y_lag") + F.col(f"{v}_lag_x") * F.col("x_lag") for v in "yx"}
+    fitted = lag.join(fits, key).withColumns({f"{v}_expected": e for v, e in expected.items()})
+    residual = {v: F.col(v) - F.col(f"{v}_expected") for v in "yx"}
+    spread = fitted.groupBy(key).agg(*(F.sqrt(F.sum(r * r) / (F.first("t_obs") - 3)).alias(f"{v}_spread") for v, r in residual.items()))
+    values = F.array(*(F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("observed"), F.col(f"{v}_expected").alias("expected"),
+                                F.col(f"{v}_spread").alias("spread"), F.col(f"{v}_rounding").alias("rounding")) for v in "yx"))
+    rows = fitted.join(spread, key).select(key, t, F.inline(values)).where("spread > rounding")
+    return rows.withColumn("score", (F.col("observed") - F.col("expected")) / F.col("spread")).where(F.abs("score") > limit).drop(
+        "spread", "rounding")
+
+
 def granger_f(moments: DataFrame, key: str, denominator: str = "ssr") -> DataFrame:
     """F-test that x_{t-1} helps predict y_t given a constant and y_{t-1}.
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decisio.functions.money import (
@@ -192,6 +192,45 @@ def allocate_discounts(
     )
 
 
+def capped_multiplier(tiered: DataFrame, budget: Column, value: str = "value", rate: str = "rate") -> DataFrame:
+    """One row with the ``multiplier`` at which tier 2 spends ``budget`` while no rate passes 100%.
+
+    From the highest rate down, each rate is tried as the first one left below
+    100%: all above it spend their whole value, and the rest share what remains.
+    The highest rate at which that suffices is the right one. The multiplier is
+    rounded half-up to 9 places and at least 1; NULL if even 100% on every item
+    with a rate spends less than the budget. Equal rates are summed first. A rate
+    has 4 places, so the ordered table has at most 10,000 rows.
+    """
+    r = F.col(rate)
+    rates = tiered.where((F.col("tier") == 2) & (r > 0)).groupBy(rate).agg(F.sum(value).cast("decimal(28,2)").alias("gross"))
+    down = Window.orderBy(r.desc())
+    above = F.coalesce(F.sum("gross").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("gross") * r).over(down.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    steps = rates.select(rate, (budget - above).cast("decimal(28,3)").alias("left"), rest.cast("decimal(34,6)").alias("rest"))
+    enough = steps.where(F.col("rest") >= F.col("left") * r)
+    # Both sides times 10,000, so that the divisor has whole cents.
+    ratio = round_half_up_ratio(F.col("left") * 10_000, F.col("rest") * 10_000, 9)
+    return enough.agg(F.max_by(F.greatest(ratio, F.lit(1)), r).cast(WIDE_MULTIPLIER_TYPE).alias("multiplier"))
+
+
+def allocate_capped(tiered: DataFrame, cap=CAP, multiplier=MULTIPLIER, value: str = "value", rate: str = "rate") -> DataFrame:
+    """Price the items of :func:`tier_items` so that the budget is spent and no price falls below zero.
+
+    As :func:`allocate_discounts`, but rates end at 100%, and the other tier-2 items
+    take up what that leaves. Adds ``applied_rate`` and ``final_net``. ``tiered`` is
+    read three times, so pass a written table.
+    """
+    r, first = F.col(rate), F.col("tier") == 1
+    boosted = F.least(r * _as_col(multiplier), F.lit(1)).cast(APPLIED_RATE_TYPE)
+    spent = F.coalesce(F.sum(F.when(first, F.col(value) - net(F.col(value), boosted))), F.lit(0))
+    budget = tiered.agg((_as_col(cap) * F.sum(value) - spent).cast("decimal(28,3)")).scalar()
+    m = capped_multiplier(tiered, budget, value, rate).scalar()
+    scaled = F.when(r > 0, F.coalesce(F.least(r * m, F.lit(1)), F.lit(1))).otherwise(0)
+    return tiered.withColumn("applied_rate", F.when(first, boosted).otherwise(scaled.cast(APPLIED_RATE_TYPE))).withColumn(
+        "final_net", net(F.col(value), F.col("applied_rate")))
+
+
 def discount_audit(allocated: DataFrame, value: str = "value", count: str | None = None) -> DataFrame:
     """Realised rate per tier and overall: three rows, tier 1, tier 2 and NULL.
 

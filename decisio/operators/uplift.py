@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +25,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decisio.operators.cumulative import running_by_value, running_totals, value_band_edges, with_band
@@ -410,3 +411,54 @@ def balance(scored: DataFrame, features: Sequence[str], propensity: str = "prope
 
     rows = scored.agg(F.array(*map(measured, features)).alias("features")).select(F.inline("features"))
     return rows.withColumn("balanced", F.abs("adjusted_difference") < 0.1)
+
+
+def policy_value(scored: DataFrame, policies: dict[str, Column], arm: str = "arm", label: str = "label",
+                 propensity: str = "propensity") -> DataFrame:
+    """Expected outcome rate under each policy, from rows that happened to be treated as it prescribes.
+
+    ``policies`` maps a name to the condition under which it treats a row. A row
+    that follows a policy is weighted by the inverse of the chance that it had of
+    being in its arm. All policies are measured in one pass; the rate is NULL if no
+    row follows.
+    """
+    treated, e = F.col(arm) == 1, F.col(propensity)
+    weight = F.when(treated, 1 / e).otherwise(1 / (1 - e))
+
+    def measured(name: str, treats: Column) -> Column:
+        follows = treated == treats
+        rate = F.try_divide(F.sum(F.when(follows, weight * F.col(label))), F.sum(F.when(follows, weight)))
+        return F.struct(F.lit(name).alias("policy"), F.avg(treats.cast("int")).alias("treated_share"),
+                        F.count_if(follows).alias("followed_rows"), rate.alias("outcome_rate"))
+
+    return scored.agg(F.array(*(measured(*policy) for policy in policies.items())).alias("policies")).select(F.inline("policies"))
+
+
+def tune_arm_models(data: DataFrame, features: Sequence[str], settings: Sequence[float], folds: int = 3, key: str = "id",
+                    arm: str = "arm", split: str = "split") -> tuple[DataFrame, dict[tuple[int, float], OutcomeModel]]:
+    """Cross-validated and held-out AUC of each arm's logistic model per regularisation, and the models fitted on all train rows.
+
+    Folds follow from a hash of the key, the same for all settings. A row is
+    scored only by models that have not seen it: train rows by those fitted on the
+    other folds, test rows by those fitted on all train rows. ``chosen`` marks the
+    highest ``cv_auc`` of an arm, at equal values the strongest regularisation.
+    """
+    part = F.when(F.col(split) == "train", F.floor(hash_unit(f"{SEED}:fold", key) * folds)).otherwise(folds).cast("int")
+    rows, whole, scored = data.withColumn("part", part), {}, []
+    for a in (1, 0):
+        for held in range(folds + 1):
+            train = rows.where((F.col(arm) == a) & (F.col("part") < folds) & (F.col("part") != held))
+            tested = rows.where((F.col(arm) == a) & (F.col("part") == held)).select(arm, "part", "label", *features)
+            for at, setting in enumerate(settings):
+                model = OutcomeModel("LogisticRegression", features, tag=f"arm{a}_{held}_{at}", regParam=setting).fit(train)
+                tested = model.scored(tested, f"score_{at}")
+                if held == folds:
+                    whole[a, setting] = model
+            each = F.array(*(F.struct(F.lit(float(v)).alias("regularisation"), F.col(f"score_{at}").alias("score"))
+                             for at, v in enumerate(settings)))
+            scored.append(tested.select(arm, "part", "label", F.inline(each)))
+    auc = exact_auc(reduce(DataFrame.unionByName, scored), "score", by=[arm, "regularisation", "part"])
+    found = auc.groupBy(arm, "regularisation").agg(
+        F.avg(F.when(F.col("part") < folds, F.col("auc"))).alias("cv_auc"), F.max(F.when(F.col("part") == folds, F.col("auc"))).alias("test_auc"))
+    best = Window.partitionBy(arm).orderBy(F.col("cv_auc").desc_nulls_last(), F.col("regularisation").desc())
+    return found.withColumn("chosen", F.row_number().over(best) == 1), whole

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decisio.operators import causality as C
+from decisio.session import checkpointed
 from decisio.sources.ingest import clean_panel, load_clean_panel
 from decisio.sources.storage import new_run_id, save_run, shared_folder
 from decisio.sources.tables import read_table
@@ -137,6 +138,16 @@ def series_forecast(spark: SparkSession, root: str) -> DataFrame:
     return C.forecast(points, C.var_coefficients(C.lag_moments(points, KEY), KEY), KEY, steps=24)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the forecasts of every series' last 24 points, beside that of repeating the value before them."""
+    return C.backtest(checkpointed(_complete(spark, root)), KEY, steps=24)
+
+
+def series_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings more than four standard errors from what their series' own model expects."""
+    return C.anomalies(checkpointed(C.lagged(_complete(spark, root), KEY)), KEY)
+
+
 def run_causality_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Batch job: clean panel and causality report, in new run folders under ``out``."""
     run = new_run_id()

@@ -186,6 +186,15 @@ def over_discount_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def capped_discount_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """The allocation without prices below zero, written with its realised rates per tier, and read back."""
+    run, base = new_run_id(), f"{shared_folder(spark)}/capped_allocation"
+    tiered = save_run(D.tier_items(load_current_offers(spark, root)), f"{base}/tiers", run)
+    allocated = save_run(D.allocate_capped(tiered), f"{base}/offers", run)
+    save_run(D.discount_audit(allocated), f"{base}/audit", run)
+    return allocated.select("item_id", "campaign_id", "value", "rate", "tier", "applied_rate", "final_net")
+
+
 def price_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Items of the allocation ``new`` that ``old`` lacks, or whose tier or final price differs."""
     before = old.select(F.col("item_id").alias("__old_id"), F.col("tier").alias("old_tier"), F.col("final_net").alias("old_net"))

@@ -117,6 +117,11 @@ def ahp_group_ranking(spark: SparkSession, root: str) -> DataFrame:
     return ranked.join(own, "alt_id").select("alt_id", "model_id", "group_score", "group_rank", "own_rank")
 
 
+def ahp_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """For every model and criterion: would another alternative win if the criterion did not count?"""
+    return H.decisive_criteria(checkpointed(scored_alternatives(spark, root)), CRITERIA)
+
+
 def run_ahp_ranking(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Batch job: judgment status, consistency and ranked alternatives, in new run folders under ``out``."""
     judgments, tree = _inputs(spark, root)

@@ -190,6 +190,29 @@ def uplift_qini_comparison(spark: SparkSession, root: str) -> DataFrame:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def treatment_policy_value(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome rate to expect if nobody, everybody or only customers with positive predicted uplift were treated."""
+    with U.persisted(modelling_table(spark, root)) as data:
+        models = U.fit_arm_models(data, "LogisticRegression", FEATURES)
+        scored = U.uplift_scores(data.where("split = 'test'"), models[1], models[0], keep=["arm", "label", *FEATURES])
+    return U.policy_value(_with_propensity(spark, root, scored), {
+        "nobody": F.lit(False), "everybody": F.lit(True), "model": F.col("uplift") > 0})
+
+
+REGULARISATIONS = (0.0, 0.001, 0.01, 0.1)
+
+
+def uplift_model_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """What each regularisation reaches in cross-validation and on test rows; each arm's chosen model is saved."""
+    run, base = new_run_id(), f"{shared_folder(spark)}/tuned_uplift_models"
+    with U.persisted(modelling_table(spark, root)) as data:
+        found, models = U.tune_arm_models(data, FEATURES, REGULARISATIONS)
+        found = save_run(found, f"{base}/comparison", run)
+    for best in found.where("chosen").collect():  # a row per arm
+        models[best.arm, best.regularisation].save(f"{base}/run={run}/arm={best.arm}")
+    return found
+
+
 def persist_and_score(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
     """Fit both arm models, save them under ``model_dir``, load them back and score every valid row."""
     with U.persisted(modelling_table(spark, root)) as data:

@@ -78,3 +78,70 @@ def test_p_values_of_the_autoregression_are_tail_areas(spark, small_root):
         assert math.isclose(r.p_value, 1 - 2 * inside, abs_tol=1e-8)
         checked += 1
     assert checked
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """Series of a known model with two planted outliers; a short one, a constant one, one with equal lags and one without noise."""
+    luck, start, rows = np.random.default_rng(7), datetime.datetime(2026, 1, 1), []
+    y, x = [1.0], [2.0]
+    for a, b in luck.normal(size=(300, 2)):
+        y.append(0.5 * y[-1] + 0.2 * x[-1] + a)
+        x.append(1 + 0.7 * x[-1] + b)
+    y[100] += 30
+    x[250] -= 30
+    exact = [5 + 3 * math.sin(i) for i in range(60)]
+    series = {"k": (y, x), "shifted": ([v + 50 for v in y], x), "short": (y[:28], x[:28]), "tiny": (y[:9], x[:9]),
+              "flat": ([4.0] * 60, x[:60]), "same": (y, y), "exact": ([2 * v for v in [5 + 3 * math.sin(-1), *exact[:-1]]], exact)}
+    for key, (ys, xs) in series.items():
+        rows += [(key, start + datetime.timedelta(hours=i + i // 50 * 9), float(a), float(b)) for i, (a, b) in enumerate(zip(ys, xs, strict=True))]
+    return series, spark.createDataFrame(rows, "key string, t timestamp_ntz, y double, x double").repartition(4).cache()
+
+
+def fitted(ys, xs):
+    lags = np.column_stack([np.ones(len(ys) - 1), ys[:-1], xs[:-1]])
+    return lags, *(np.linalg.lstsq(lags, np.array(v[1:]), rcond=None)[0] for v in (ys, xs))
+
+
+def test_backtest_equals_a_loop(noisy):
+    series, points = noisy
+    got = {r.key: r for r in C.backtest(points, "key").collect()}
+    assert set(got) == set(series)
+    for key in ("k", "shifted"):
+        ys, xs = series[key]
+        _, for_y, for_x = fitted(ys[:-24], xs[:-24])
+        at, errors = (ys[-25], xs[-25]), []
+        for want in zip(ys[-24:], xs[-24:], strict=True):
+            at = tuple(float(f @ (1, *at)) for f in (for_y, for_x))
+            errors.append([abs(a - w) for a, w in zip(at, want, strict=True)] + [abs(ys[-25] - want[0]), abs(xs[-25] - want[1])])
+        r, want = got[key], np.mean(errors, axis=0)
+        assert r.train_points == len(ys) - 24 and np.allclose((r.y_error, r.x_error, r.y_naive, r.x_naive), want, rtol=1e-6)
+    sizes = {"short": 4, "tiny": 0, "flat": 36, "same": 277}
+    for key, size in sizes.items():
+        assert tuple(got[key])[1:] == (size, None, None, None, None)
+
+
+def test_anomalies_equal_a_loop(noisy):
+    series, points = noisy
+    rows = C.anomalies(C.lagged(points, "key"), "key").collect()
+    assert {r.key for r in rows} == {"k", "shifted"}
+    for key in ("k", "shifted"):
+        ys, xs = series[key]
+        lags, *models = fitted(ys, xs)
+        want = set()
+        for name, values, model in zip("yx", (ys, xs), models, strict=True):
+            off = np.array(values[1:]) - lags @ model
+            score = off / math.sqrt(off @ off / (len(off) - 3))
+            want |= {(name, round(values[i + 1], 6), round(float(score[i]), 6)) for i in np.flatnonzero(abs(score) > 4)}
+        assert {(r.variable, round(r.observed, 6), round(r.score, 6)) for r in rows if r.key == key} == want
+        assert len(want) >= 2
+
+
+def test_checks_of_fits_cover_the_panel(spark, small_root, odd_root):
+    for root in (small_root, odd_root):
+        fits = {r.series_key: r for r in causality.var_fit(spark, root).collect()}
+        tested = {r.series_key: r for r in causality.forecast_backtest(spark, root).collect()}
+        assert set(tested) == set(fits)
+        assert all(r.train_points == max(fits[k].t_obs + 1 - 24, 0) for k, r in tested.items())
+        for r in causality.series_anomalies(spark, root).collect():
+            assert abs(r.score) > 4 and fits[r.series_key].t_obs >= 20
