@@ -1,8 +1,10 @@
 """Personal data in texts: pattern matches, and what a trained tagger finds beside them.
 
 Patterns with checks (octets, Luhn, digit counts) give exact spans of four
-kinds. These spans label windows of text, from which a character-level BiLSTM
-with CRF transitions learns what such data looks like in context. It reads every
+kinds. No pattern covers passwords and access keys, national phone numbers or
+IPv6 addresses: such values are made up and set into real text, so their spans are
+known. From windows with both sorts of labels a character-level BiLSTM with CRF
+transitions learns what such data looks like in context. It reads every
 stretch of text around a digit or an ``@``; without one of these no kind can
 occur. Its windows overlap: their scores are blended, and each stretch is decoded
 as one sequence, so a span on a window's edge is found once and whole.
@@ -10,9 +12,12 @@ as one sequence, so a span on a window's edge is found once and whole.
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,8 @@ from pyspark.sql import functions as F
 from decisio.llm.common import read_table, text_of
 from decisio.llm.tagger import Tagger, symbols
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone")  # found by patterns, and by the tagger in other forms
+TAGGED = (*KINDS, "secret")  # passwords, tokens and keys have no pattern
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A digit run that failed once fails from each of its digits, so matching starts at its first.
@@ -30,12 +36,15 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]")
+CODE = re.compile(r"[A-Za-z0-9_-]{12,}")
 WINDOW = 64
 STRIDE = WINDOW // 2
 TRAIN_DOCUMENTS = 20_000  # about so many documents give windows
 TRAIN_WINDOWS = 6_000  # at most
+MADE_UP = 3  # values set into each training document
 TRAIN_STEPS = 500
 SHORTEST = 7  # characters of a span that only the tagger finds
+SHORTEST_SECRET = 12
 
 Span = tuple[int, int, int]  # kind, start, end in code points
 
@@ -76,27 +85,80 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def may_be(kind: int, text: str) -> bool:
-    """Whether a span that only the tagger found can be of its kind: card numbers carry a check digit."""
+    """Whether a span that only the tagger found can be of its kind.
+
+    Card numbers carry a check digit, and secrets are one word of letters and digits.
+    """
     digits = re.sub("[^0-9]", "", text)
-    return KINDS[kind] != "card" or 13 <= len(digits) <= 19 and passes_luhn(digits)
+    if TAGGED[kind] == "secret":
+        return len(text) >= SHORTEST_SECRET and " " not in text and re.search("[A-Za-z]", text) is not None
+    return TAGGED[kind] != "card" or 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
+def cuts_number(text: str, start: int, end: int) -> bool:
+    """Whether a span begins or ends inside a number."""
+    return any(0 < at < len(text) and text[at - 1].isdigit() and text[at].isdigit() for at in (start, end))
 
 
 def points(text: str) -> np.ndarray:
     return symbols(np.frombuffer(text.encode("utf-32-le"), np.uint32))
 
 
+SECRET_NAMES = ("token", "password", "passwd", "secret", "api_key", "apikey", "access key", "auth", "pwd", "client_secret")
+
+
+def made_up(luck: random.Random) -> tuple[str, str, str, int]:
+    """What stands before a value, the value, what stands after it, and its kind."""
+    def some(characters: str, fewest: int, most: int) -> str:
+        return "".join(luck.choices(characters, k=luck.randint(fewest, most)))
+
+    kind = luck.choice(("secret", "secret", "secret", "phone", "ip"))
+    if kind == "phone":
+        area, near, line = some("0123456789", 3, 3), some("0123456789", 3, 3), some("0123456789", 4, 4)
+        return " ", luck.choice((f"({area}) {near}-{line}", f"{area}-{near}-{line}", f"0{area}/{near}{line}")), " ", KINDS.index(kind)
+    if kind == "ip":
+        return " ", ":".join(some("0123456789abcdef", 2, 4) for _ in range(luck.choice((6, 8)))), " ", KINDS.index(kind)
+    hexadecimal, letters = "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
+    value = some(luck.choice((hexadecimal, hexadecimal.upper(), letters + letters.upper() + "01234567890123456789_-")), 16, 44)
+    name = luck.choice(SECRET_NAMES)
+    quote = luck.choice(('"', '"', "'", ""))
+    return f" {luck.choice((name, name.upper()))}{luck.choice((' = ', '=', ': ', ' '))}{quote}", value, f"{quote} ", len(KINDS)
+
+
+def with_made_up_values(text: str) -> Iterator[tuple[str, list[Span]]]:
+    """Pieces of the text with a made-up value set in; the same ones each time."""
+    luck = random.Random(zlib.crc32(text.encode()))
+    for _ in range(MADE_UP if text else 0):
+        before, value, after, kind = made_up(luck)
+        at = luck.randrange(len(text))
+        left = text[max(0, at - luck.randrange(WINDOW)) : at] + before
+        piece = left + value + after + text[at : at + WINDOW]
+        known = [s for s in pattern_spans(piece) if s[2] <= len(left) or s[1] >= len(left) + len(value)]
+        yield piece, [*known, (kind, len(left), len(left) + len(value))]
+
+
 def labelled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows on the fixed grid that hold a digit or ``@``, with the kind of span that covers each character."""
+    """Windows on the fixed grid that hold a digit or ``@``, with the kind of span that covers each character.
+
+    A long word of letters and digits outside all spans may be a secret that nobody
+    labelled, so windows with one are left out.
+    """
     for batch in batches:
         seen, tags = [], []
-        for text in batch.column("text").to_pylist():
+        texts = batch.column("text").to_pylist()
+        for text, spans in chain(((t, pattern_spans(t)) for t in texts), chain.from_iterable(map(with_made_up_values, texts))):
             row = np.pad(points(text), (0, WINDOW), constant_values=ord(" "))
             tag = np.zeros(len(row), np.int8)
-            for kind, start, end in pattern_spans(text):
+            for kind, start, end in spans:
                 tag[start:end] = kind + 1
+            unknown = np.zeros(len(row), bool)
+            for m in CODE.finditer(text):
+                if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not tag[m.start() : m.end()].any():
+                    unknown[m.start() : m.end()] = True
             for at in sorted({m.start() // STRIDE * STRIDE for m in TRIGGER.finditer(text)}):
-                seen.append(row[at : at + WINDOW].tobytes())
-                tags.append(tag[at : at + WINDOW].tobytes())
+                if not unknown[at : at + WINDOW].any():
+                    seen.append(row[at : at + WINDOW].tobytes())
+                    tags.append(tag[at : at + WINDOW].tobytes())
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(tags, pa.binary())], ["seen", "tags"])
 
 
@@ -115,7 +177,7 @@ def train_tagger(docs: DataFrame) -> Tagger | None:
     if not any(any(row.tags) for row in rows):
         return None
     seen = np.stack([np.frombuffer(row.seen, np.int16) for row in rows])
-    return Tagger(len(KINDS) + 1).train(seen, np.stack([np.frombuffer(row.tags, np.int8) for row in rows]), TRAIN_STEPS)
+    return Tagger(len(TAGGED) + 1).train(seen, np.stack([np.frombuffer(row.tags, np.int8) for row in rows]), TRAIN_STEPS)
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
@@ -136,7 +198,7 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     if not len(starts):
         return found
     slope = np.minimum(np.arange(WINDOW), np.arange(WINDOW)[::-1]).astype(np.float32) + 1  # the middle of a window knows most
-    scores, weight = np.zeros((len(data), len(KINDS) + 1), np.float32), np.zeros(len(data), np.float32)
+    scores, weight = np.zeros((len(data), len(TAGGED) + 1), np.float32), np.zeros(len(data), np.float32)
     for some in np.array_split(starts, -(-len(starts) // 2048)):
         emitted = tagger.emissions(data[some[:, None] + np.arange(WINDOW)]) * slope[:, None]
         for half in (0, 1):  # windows of one half of the grid do not overlap
@@ -174,18 +236,20 @@ def all_spans(batches: Iterator[pa.RecordBatch], tagger: Tagger | None) -> Itera
             for text, more in zip(texts, learned, strict=True):
                 base = pattern_spans(text)
                 more = [s for s in more if s[2] - s[1] >= SHORTEST and TRIGGER.search(text, s[1], s[2]) and may_be(s[0], text[s[1] : s[2]])
+                        and not cuts_number(text, *s[1:])
                         and not any(s[1] < b[2] and b[1] < s[2] for b in base)]
                 both = sorted([(*s, True) for s in base] + [(*s, False) for s in more])
-                rows.append([{"kind": KINDS[k], "start": a, "end": b, "by_pattern": p} for k, a, b, p in both])
+                rows.append([{"kind": TAGGED[k], "start": a, "end": b, "by_pattern": p} for k, a, b, p in both])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id")[first:at], pa.array(rows, pa.list_(kind))], ["doc_id", "spans"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, spans`` for every document: ``struct(kind, start, end, by_pattern)`` by kind and start.
 
-    Positions count code points, ends are exclusive. Spans of the tagger never
-    overlap those of the patterns. NULL and empty texts have none. If no pattern
-    matches in the training documents, the patterns work alone.
+    Positions count code points, ends are exclusive. Kinds are those of ``TAGGED``,
+    in its order; secrets are found by the tagger alone. Spans of the tagger never
+    overlap those of the patterns. NULL and empty texts have none. If the
+    training documents have no text, the patterns work alone.
     """
     rows = docs.select("doc_id", text_of("text").alias("text"))
     return rows.mapInArrow(partial(all_spans, tagger=train_tagger(docs)),

@@ -10,6 +10,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,6 +218,25 @@ def test_personal_data(spark):
     assert all(sum(s.by_pattern for s in found[i]) == 4 for i in range(60))
 
 
+def test_values_without_a_pattern_are_found_in_other_texts():
+    texts = [prose(i, 40) for i in range(700)]
+    train = pa.RecordBatch.from_arrays([pa.array(texts[:400])], ["text"])
+    (windows,) = personal_data.labelled_windows([train])
+    seen, tags = (np.stack([np.frombuffer(row, kind) for row in windows.column(name).to_pylist()]) for name, kind in (("seen", np.int16), ("tags", np.int8)))
+    tagger = personal_data.Tagger(len(personal_data.TAGGED) + 1).train(seen, tags, 400)
+    planted = [piece for text in texts[400:] for piece in personal_data.with_made_up_values(text)]
+    right, total = collections.Counter(), collections.Counter()
+    for (_, spans), found in zip(planted, personal_data.tagged_spans([text for text, _ in planted], tagger), strict=True):
+        total[spans[-1][0]] += 1
+        right[spans[-1][0]] += spans[-1] in found
+    assert len(total) == 3 and all(right[kind] >= 0.9 * total[kind] for kind in total)
+    # A made-up token, written as no template above writes it.
+    line = 'of the day. SESSION TOKEN = "9f2c11d0a7b3e45566aa01bc93de77f0" was left'
+    one = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([line])], ["doc_id", "text"])
+    (found,) = next(personal_data.all_spans([one], tagger)).column("spans").to_pylist()
+    assert [(s["kind"], line[s["start"] : s["end"]]) for s in found] == [("secret", "9f2c11d0a7b3e45566aa01bc93de77f0")]
+
+
 def test_tagger_learns_held_out_spans():
     random = np.random.default_rng(0)
     seen = random.integers(97, 123, (1200, 24)).astype(np.int16)
