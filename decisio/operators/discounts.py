@@ -210,8 +210,10 @@ def capped_multiplier(tiered: DataFrame, budget: Column, value: str = "value", r
     steps = rates.select(rate, (budget - above).cast("decimal(28,3)").alias("left"), rest.cast("decimal(34,6)").alias("rest"))
     enough = steps.where(F.col("rest") >= F.col("left") * r)
     # Both sides times 10,000, so that the divisor has whole cents.
-    ratio = round_half_up_ratio(F.col("left") * 10_000, F.col("rest") * 10_000, 9)
-    return enough.agg(F.max_by(F.greatest(ratio, F.lit(1)), r).cast(WIDE_MULTIPLIER_TYPE).alias("multiplier"))
+    sides = F.struct((F.col("left") * 10_000).cast("decimal(37,3)").alias("left"), (F.col("rest") * 10_000).cast("decimal(36,2)").alias("rest"))
+    first = enough.agg(F.max_by(sides, r).alias("first")).select("first.*")
+    ratio = round_half_up_ratio(F.col("left"), F.col("rest"), 9)
+    return first.select(F.when(F.col("left").isNotNull(), F.greatest(ratio, F.lit(1))).cast(WIDE_MULTIPLIER_TYPE).alias("multiplier"))
 
 
 def allocate_capped(tiered: DataFrame, cap=CAP, multiplier=MULTIPLIER, value: str = "value", rate: str = "rate") -> DataFrame:
@@ -225,7 +227,8 @@ def allocate_capped(tiered: DataFrame, cap=CAP, multiplier=MULTIPLIER, value: st
     boosted = F.least(r * _as_col(multiplier), F.lit(1)).cast(APPLIED_RATE_TYPE)
     spent = F.coalesce(F.sum(F.when(first, F.col(value) - net(F.col(value), boosted))), F.lit(0))
     budget = tiered.agg((_as_col(cap) * F.sum(value) - spent).cast("decimal(28,3)")).scalar()
-    m = capped_multiplier(tiered, budget, value, rate).scalar()
+    # One value: as a literal, its long division is not compiled into the pricing of the items.
+    m = F.lit(capped_multiplier(tiered, budget, value, rate).first()["multiplier"]).cast(WIDE_MULTIPLIER_TYPE)
     scaled = F.when(r > 0, F.coalesce(F.least(r * m, F.lit(1)), F.lit(1))).otherwise(0)
     return tiered.withColumn("applied_rate", F.when(first, boosted).otherwise(scaled.cast(APPLIED_RATE_TYPE))).withColumn(
         "final_net", net(F.col(value), F.col("applied_rate")))

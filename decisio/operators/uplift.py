@@ -11,8 +11,10 @@ projection without a join.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,11 +29,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from decisio.operators.cumulative import running_by_value, running_totals, value_band_edges, with_band
 
 FAMILIES = ("GBT", "MLP", "LogisticRegression", "LinearSVC")
 SEED = 42
+FITS_AT_ONCE = 4
 
 
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
@@ -443,17 +447,21 @@ def tune_arm_models(data: DataFrame, features: Sequence[str], settings: Sequence
     other folds, test rows by those fitted on all train rows. ``chosen`` marks the
     highest ``cv_auc`` of an arm, at equal values the strongest regularisation.
     """
+    def fit(case: tuple[int, int, int]) -> OutcomeModel:
+        a, held, at = case
+        train = rows.where((F.col(arm) == a) & (F.col("part") < folds) & (F.col("part") != held))
+        return OutcomeModel("LogisticRegression", features, tag=f"arm{a}_{held}_{at}", regParam=settings[at]).fit(train)
+
     part = F.when(F.col(split) == "train", F.floor(hash_unit(f"{SEED}:fold", key) * folds)).otherwise(folds).cast("int")
-    rows, whole, scored = data.withColumn("part", part), {}, []
+    rows, scored = data.withColumn("part", part), []
+    cases = list(product((1, 0), range(folds + 1), range(len(settings))))
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # a fit is many short jobs, which leave executors idle
+        models = dict(zip(cases, pool.map(inheritable_thread_target(data.sparkSession)(fit), cases), strict=True))
     for a in (1, 0):
         for held in range(folds + 1):
-            train = rows.where((F.col(arm) == a) & (F.col("part") < folds) & (F.col("part") != held))
             tested = rows.where((F.col(arm) == a) & (F.col("part") == held)).select(arm, "part", "label", *features)
-            for at, setting in enumerate(settings):
-                model = OutcomeModel("LogisticRegression", features, tag=f"arm{a}_{held}_{at}", regParam=setting).fit(train)
-                tested = model.scored(tested, f"score_{at}")
-                if held == folds:
-                    whole[a, setting] = model
+            for at in range(len(settings)):
+                tested = models[a, held, at].scored(tested, f"score_{at}")
             each = F.array(*(F.struct(F.lit(float(v)).alias("regularisation"), F.col(f"score_{at}").alias("score"))
                              for at, v in enumerate(settings)))
             scored.append(tested.select(arm, "part", "label", F.inline(each)))
@@ -461,4 +469,5 @@ def tune_arm_models(data: DataFrame, features: Sequence[str], settings: Sequence
     found = auc.groupBy(arm, "regularisation").agg(
         F.avg(F.when(F.col("part") < folds, F.col("auc"))).alias("cv_auc"), F.max(F.when(F.col("part") == folds, F.col("auc"))).alias("test_auc"))
     best = Window.partitionBy(arm).orderBy(F.col("cv_auc").desc_nulls_last(), F.col("regularisation").desc())
-    return found.withColumn("chosen", F.row_number().over(best) == 1), whole
+    return found.withColumn("chosen", F.row_number().over(best) == 1), {
+        (a, setting): models[a, folds, at] for a in (1, 0) for at, setting in enumerate(settings)}
