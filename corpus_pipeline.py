@@ -1,7 +1,7 @@
 """From raw documents to training tokens.
 
 Each stage takes the documents that the one before it kept, and writes its own
-result before the next one starts. All stages but the last return documents
+result before the next one starts; the table before it is deleted then. All stages but the last return documents
 with their columns unchanged.
 """
 
@@ -56,5 +56,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     side = SideTables(spark, "corpus-pipeline")
     docs = read_table(spark, root, "documents")
     for _, stage in STAGES:
-        docs = side.keep(stage(spark, docs, root))
+        docs = side.keep_last(stage(spark, docs, root))
     return docs

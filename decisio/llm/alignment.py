@@ -274,9 +274,11 @@ def align_tokens(docs: DataFrame, byte_pairs: str, pieces: str) -> tuple[DataFra
     found = postings.select("block", "a", "b", "plane", "docs").groupBy("block").cogroup(scores.groupBy("block")).applyInArrow(
         scored, "block long, place int, n_best long, count_sum long")
     facts = table.where("place IS NOT NULL").select("block", "place", *(f.split()[0] for f in FACTS.split(", ")))
-    return facts.join(found, ["block", "place"], "left").select(
+    linked = side.keep(facts.join(found, ["block", "place"], "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
-        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256"), pairs
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256"))
+    side.drop(linked, pairs)
+    return linked, pairs
 
 
 def document_alignment(spark: SparkSession, root: str) -> DataFrame:

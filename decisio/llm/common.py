@@ -52,7 +52,8 @@ class SideTables:
 
     Later plans start from the files, so a lost executor does not repeat the
     work before them, and the planner knows the table's size when it chooses
-    between a broadcast and a shuffle.
+    between a broadcast and a shuffle. An operator deletes its tables once its
+    result no longer reads them.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -62,24 +63,34 @@ class SideTables:
         """Write ``df`` to a new folder and read it back."""
         path = shared_path(self.spark, self.label)
         df.write.parquet(path)
-        self.made.append(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self) -> None:
-        """Delete the folders written so far; call it when nothing reads them any more."""
-        for path in self.made:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-        self.made = []
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self.made.append((kept, path))
+        return kept
+
+    def drop(self, *but: DataFrame) -> None:
+        """Delete the tables written so far, except those given; call it when nothing reads them any more."""
+        still_read = [any(table is one for one in but) for table, _ in self.made]
+        for (_, path), stays in zip(self.made, still_read, strict=True):
+            if not stays:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.made = [made for made, stays in zip(self.made, still_read, strict=True) if stays]
+
+    def keep_last(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and delete the tables before it, which only ``df`` still read."""
+        kept = self.keep(df)
+        self.drop(kept)
+        return kept
 
 
 def row_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
-    """Tells rows apart when ids are missing or repeated: a hash of id and text.
+    """Tells rows apart when ids are missing or repeated: a 128-bit hash of id and text.
 
     Rows that agree in both get the same key, and every operator gives such
-    repeated rows the same result.
+    repeated rows the same result. NULL and the empty text count as equal.
     """
-    return F.xxhash64(F.col(id_column), F.col(text_column))
+    identity = text_of(F.col(id_column).cast("string"))
+    return F.unhex(F.md5(F.concat(F.length(identity).cast("string"), F.lit(" "), identity, text_of(text_column))))
 
 
 def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:

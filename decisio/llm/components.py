@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from decisio.llm.common import SideTables
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, side: SideTables | None = None) -> DataFrame:
     """``node, root`` for every node of ``edges`` (columns ``a, b``); ``root`` is the smallest node reachable.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014): each links nodes to
     the smallest one nearby, until nothing moves. The work per round follows
     the number of edges, and a node with very many edges is pre-aggregated.
+    The tables between the rounds belong to ``side``, whose owner deletes them.
     """
-    side = SideTables(edges.sparkSession, "components")
+    side = side or SideTables(edges.sparkSession, "components")
     now = side.keep(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     before = None
     while (state := tuple(now.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())) != before:

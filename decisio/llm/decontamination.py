@@ -137,9 +137,9 @@ def overlaps(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_
     if lengths:
         aligned = aligned.select("doc_id", "row", "item_id", "equal_words", "overlap_words").unionByName(
             whole_copies(rows, short, lengths))
-    return aligned.groupBy("doc_id", "row", "item_id").agg(
+    return side.keep_last(aligned.groupBy("doc_id", "row", "item_id").agg(
         F.max(F.struct("equal_words", "overlap_words")).alias("best")
-    ).select("doc_id", "row", "item_id", "best.*")
+    ).select("doc_id", "row", "item_id", "best.*"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, fewest_words: int = 1) -> DataFrame:

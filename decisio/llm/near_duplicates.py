@@ -121,6 +121,15 @@ def wide_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8)).view(np.uint64)
 
 
+def set_hashes(sets: list[np.ndarray]) -> pa.Array:
+    """A hash of 126 bits for each set of shingles, as a decimal: equal sets share it."""
+    def half(salt: int) -> np.ndarray:
+        return mix(np.array([mix(s + np.uint64(salt)).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64))
+
+    both = np.column_stack([half(0), half(1) >> np.uint64(2)])
+    return pa.Array.from_buffers(pa.decimal128(38, 0), len(sets), [None, pa.py_buffer(both)])
+
+
 def longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -133,23 +142,22 @@ def long_lists(parts: list[np.ndarray]) -> pa.Array:
 def sketched(batches: Iterator[pa.RecordBatch], width: int, percent: int, what: str) -> Iterator[pa.RecordBatch]:
     """For each text its id columns and, by ``what``, its sketch, its block keys or its shingles.
 
-    ``set_id`` hashes the whole shingle set, so equal sets share it. Block keys
-    come once for each set that a task meets.
+    Block keys come once for each set that a task meets.
     """
     seen = set()
     for batch in batches:
         ids = batch.select([name for name in batch.schema.names if name != "text"])
         for rows, data, bounds in blocks(batch.column("text")):
             sets = list(shingle_sets(data, bounds, width))
-            totals = np.array([mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
-            columns = {name: ids.column(name)[rows] for name in ids.schema.names} | {"set_id": longs(mix(totals))}
+            set_ids = set_hashes(sets)
+            columns = {name: ids.column(name)[rows] for name in ids.schema.names} | {"set_id": set_ids}
             if what == "sketch":
                 sketch = np.stack([np.packbits((np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1)
                                                .astype(np.uint8)) for s in sets]).view(np.int64)
                 columns["size"] = pa.array([len(s) for s in sets], pa.int64())
                 columns |= {f"s{i}": pa.array(sketch[:, i].copy()) for i in range(SKETCH_BITS // 64)}
             elif what == "keys":
-                new = [total not in seen and not seen.add(total) for total in totals.tolist()]
+                new = [total not in seen and not seen.add(total) for total in set_ids.to_pylist()]
                 columns["keys"] = long_lists([block_keys(s if is_new else s[:0], percent) for s, is_new in zip(sets, new, strict=True)])
             else:
                 columns["shingles"] = long_lists(sets)
@@ -157,6 +165,7 @@ def sketched(batches: Iterator[pa.RecordBatch], width: int, percent: int, what:
             yield pa.RecordBatch.from_pydict(columns)
 
 
+SET_ID = "set_id decimal(38,0)"
 SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 
@@ -205,9 +214,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     side = SideTables(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", row_key().alias("row"), "text")
     sketches = side.keep(texts.mapInArrow(partial(sketched, width=width, percent=percent, what="sketch"),
-                                          f"doc_id long, row long, set_id long, size long, {' long, '.join(SKETCH)} long"))
+                                          f"doc_id long, row binary, {SET_ID}, size long, {' long, '.join(SKETCH)} long"))
     keys = docs.select("text").mapInArrow(
-        partial(sketched, width=width, percent=percent, what="keys"), "set_id long, keys array<long>"
+        partial(sketched, width=width, percent=percent, what="keys"), f"{SET_ID}, keys array<long>"
     ).select("set_id", F.explode("keys").alias("key"))
     sets = side.keep(sketches.where("size > 0").groupBy("set_id").agg(
         F.min("row").alias("row"), *(F.first(c).alias(c) for c in sketches.columns[3:])))
@@ -219,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     # The shingles of every set that shares a block, made again from one document that has them.
     wanted = met.select("set_id").distinct().join(sets, "set_id").select("row")
     shingles = side.keep(texts.select("row", "text").join(wanted.hint("merge"), "row").select("text").mapInArrow(
-        partial(sketched, width=width, percent=percent, what="shingles"), "set_id long, shingles array<long>, wide array<long>"
+        partial(sketched, width=width, percent=percent, what="shingles"), f"{SET_ID}, shingles array<long>, wide array<long>"
     ).dropDuplicates(["set_id"]))
 
     # First every set against the best connected one that it shares a block with: most groups are whole after that.
@@ -235,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links = side.keep(similar_pairs(stars.where(may_be_similar(percent)).select("a", "b"), shingles, percent))
 
     # Then the pairs that share a block and are not yet connected, as far as their sketches allow.
-    roots = side.keep(components(links))
+    roots = side.keep(components(links, side))
     rooted = met.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", F.coalesce("root", "set_id").alias("root"))
     split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
@@ -245,15 +254,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                   & may_be_similar(percent))
     rest = rest.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
     links = side.keep(links.union(similar_pairs(rest, shingles, percent)))
-    roots = components(links)
+    roots = components(links, side)
 
     grouped = sketches.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "row", F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("root", "set_id")).alias("group"))
     # Written first, so that the join below can split a group that holds much of the corpus.
     smallest = side.keep(grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest")))
-    return grouped.join(smallest, "group", "left").select(
-        "doc_id", "row", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return side.keep_last(grouped.join(smallest, "group", "left").select(
+        "doc_id", "row", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decisio.llm.common import Kept, read_table, row_key, text_of
+from decisio.llm.common import Kept, read_table, text_of
 from decisio.llm.text_bytes import SpanHash, blocks, mix
 
 MODEL = "piece_bpe_32k.model"
@@ -177,13 +177,13 @@ def encoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.Record
     pieces = load_pieces(SparkFiles.get(model))
     for batch in batches:
         for rows, data, bounds in blocks(batch.column("text"), 1 << 18):
-            keys = batch.column("row")[rows].to_numpy().view(np.uint64)
+            keys = batch.column("seed")[rows].to_numpy().view(np.uint64)
             ids, parts = encode_block(pieces, data, bounds, keys)
             back, _ = decode_block(pieces, ids, parts)
             if not np.array_equal(back, data):
                 raise ValueError("decoding does not return the texts")
             lists = pa.ListArray.from_arrays(pa.array(parts.astype(np.int32)), pa.array(ids))
-            others = [name for name in batch.schema.names if name not in ("row", "text")]
+            others = [name for name in batch.schema.names if name not in ("seed", "text")]
             yield pa.RecordBatch.from_arrays([*(batch.column(name)[rows] for name in others), lists], [*others, "pieces"])
 
 
@@ -201,7 +201,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     pieces.
     """
     model = share_model(docs.sparkSession, model_path)
-    rows = docs.select("doc_id", row_key().alias("row"), text_of("text").alias("text"))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("seed"), text_of("text").alias("text"))
     return rows.mapInArrow(partial(encoded, model=model), "doc_id long, pieces array<int>")
 
 

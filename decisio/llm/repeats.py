@@ -32,7 +32,7 @@ GRAM_HASH, SEGMENT_HASH = SpanHash(seed=1), SpanHash(seed=2)
 PAD = 0xFF  # no byte of UTF-8
 ROWS_AT_ONCE = 16_384
 LARGEST_GROUP = 65_536  # distinct segments with one anchor, 33 MB; larger groups are matched window by window
-SEGMENTS = "row long, start int, windows int, lead int, key long, segment long"
+SEGMENTS = "row binary, start int, windows int, lead int, key long, segment long"
 
 
 def smallest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
@@ -126,7 +126,7 @@ def matched(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iter
     before = window - anchor
 
     def search(table: pa.Table) -> pa.RecordBatch:
-        get = {name: table.column(name).to_numpy() for name in ("row", "start", "lead", "copies")}
+        get = {name: table.column(name).to_numpy() for name in ("start", "lead", "copies")}
         columns = np.full((before + window, table.num_rows), PAD, np.uint8)
         for i, (text, lead) in enumerate(zip(table.column("bytes").to_pylist(), get["lead"], strict=True)):
             columns[before - lead : before - lead + len(text), i] = np.frombuffer(text, np.uint8)
@@ -137,7 +137,7 @@ def matched(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iter
         _, last = np.nonzero(edge.T == -1)
         shift = get["start"][text] + get["lead"][text] - before
         return pa.RecordBatch.from_pydict({
-            "row": pa.array(get["row"][text]), "start": pa.array((shift + first).astype(np.int32)),
+            "row": table.column("row").combine_chunks().take(pa.array(text)), "start": pa.array((shift + first).astype(np.int32)),
             "stop": pa.array((shift + last + window - 1).astype(np.int32))})
 
     waiting: list[pa.RecordBatch] = []
@@ -176,17 +176,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     parts = parts.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "lead", "key", "copies", "group_size")).alias("parts"))
     cut = side.keep(texts.join(parts, "row").mapInArrow(
         partial(cut_out, window=window),
-        "row long, start int, windows int, lead int, key long, copies long, group_size long, bytes binary"))
+        "row binary, start int, windows int, lead int, key long, copies long, group_size long, bytes binary"))
     small = cut.where(F.col("group_size") <= LARGEST_GROUP).repartition("key").sortWithinPartitions("key")
-    partly = small.mapInArrow(partial(matched, window=window, anchor=anchor), "row long, start int, stop int")
+    partly = small.mapInArrow(partial(matched, window=window, anchor=anchor), "row binary, start int, stop int")
     windows = cut.where(F.col("group_size") > LARGEST_GROUP).select(
         "row", "start", "copies", "bytes", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("i"))
     windows = windows.select("row", "copies", (F.col("start") + F.col("i")).alias("start"),
                              F.sha2(F.substring("bytes", F.col("i") + 1, F.lit(window)), 256).alias("content"))
     again = windows.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content")
     single = windows.where("copies = 1").join(again, "content").select("row", "start", (F.col("start") + window).alias("stop"))
-    return copies.union(partly).union(single).groupBy("row").agg(
-        F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return side.keep_last(copies.union(partly).union(single).groupBy("row").agg(
+        F.collect_set(F.struct("start", "stop")).alias("spans")))
 
 
 def taken_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -69,9 +69,10 @@ def shard_documents(docs: DataFrame, shards: int, parts: int = PARTS) -> DataFra
     mixed = F.xxhash64("doc_id", "text_crc32", F.lit("slot"))
     placed = side.keep(rows.join(side.keep(place_groups(groups, shards, parts)), "group").select(
         "doc_id", "size", "text_crc32", "shard", mixed.alias("mixed")))
+    side.drop(placed)
 
     # Slots follow the mixed hash. Its leading bits cut each shard into stretches that are numbered apart.
-    stretches = max(1, rows.count() // ROWS_NUMBERED_AT_ONCE)
+    stretches = max(1, placed.count() // ROWS_NUMBERED_AT_ONCE)
     stretch = F.shiftrightunsigned("mixed", 32) * stretches
     placed = placed.withColumn("stretch", F.shiftrightunsigned(stretch, 32))
     before = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)

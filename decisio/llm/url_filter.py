@@ -148,6 +148,7 @@ def judge_urls(pages: DataFrame, policy: tuple = POLICY) -> DataFrame:
         .groupBy("address", "known", "held_out")
         .agg(F.avg("ratio").alias("score"))
     )
+    side.drop(scores)
     threshold = balanced_threshold(scores)
     learned = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return parts.join(scores.select("address", "score"), "address", "left").select(

@@ -5,9 +5,12 @@ import sys
 import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from decisio.llm import decontamination, exact_dedup, main_text, near_duplicates, personal_data, pieces, repeats, toxicity
+from decisio.llm.common import row_key
+from decisio.session import checkpoint_dir
 
 LONG = "This is a long sentence, with commas, and it goes on for a while. " * 6
 SIDES = """user-comments comment-body commentlist ad-container ad-wrapper sidebar-left nav-wrapper footer-inner newsletter-signup
@@ -93,3 +96,29 @@ def test_tables_without_rows(spark):
     assert exact_dedup.mark_copies(none).count() == personal_data.find_personal_data(none).count() == 0
     assert pieces.encode(none, pieces.default_model()).count() == toxicity.drop_toxic(none, labels).count() == 0
     assert decontamination.drop_contaminated(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_only_tables_that_a_result_reads_stay(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    docs = spark.createDataFrame([(i, LONG * (1 + i // 3) + str(i)) for i in range(8)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, LONG)], "item_id long, text string")
+    for run in (lambda: repeats.repeated_spans(docs), lambda: near_duplicates.near_duplicate_groups(docs),
+                lambda: decontamination.overlaps(docs, items)):
+        before = set(folder.iterdir())
+        result = run()
+        left = set(folder.iterdir()) - before
+        assert len(left) == 1 and result.count() > 0
+        assert all(left.copy().pop().name in file for file in result.inputFiles())
+
+
+def test_row_keys_tell_ids_and_texts_apart(spark):
+    rows = [(None, "5"), (5, None), (5, "5"), (55, None), (None, "55"), (None, None)]
+    docs = spark.createDataFrame([*rows, *rows, (5, "")], "doc_id long, text string")
+    assert docs.select(row_key().alias("row")).distinct().count() == len(rows)
+    assert {len(r.row) for r in docs.select(row_key().alias("row")).collect()} == {16}
+
+
+def test_equal_sets_share_a_hash():
+    sets = [np.arange(k, k + 5, dtype=np.uint64) for k in (0, 1, 0)] + [np.zeros(0, np.uint64)]
+    one, other, again, none = near_duplicates.set_hashes(sets).to_pylist()
+    assert one == again and len({one, other, none}) == 3 and 2**64 < max(one, other) < 2**126
