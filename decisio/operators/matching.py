@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from decisio.operators.cumulative import value_band_edges, with_band
@@ -27,14 +27,18 @@ def nearest_matches(rows: DataFrame, others: DataFrame, value: str) -> DataFrame
 
     # Bands count from the highest value down.
     ends = points.groupBy("band").agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
-    by_band = Window.orderBy("band")  # a row per band
-    ends = ends.select(
-        "band", F.last("lowest", ignorenulls=True).over(by_band.rowsBetween(Window.unboundedPreceding, -1)).alias("next_above"),
-        F.first("highest", ignorenulls=True).over(by_band.rowsBetween(1, Window.unboundedFollowing)).alias("next_below"))
-    within = Window.partitionBy("band").orderBy(value)
+
+    def latest(column: str, order: WindowSpec, until: int) -> Column:
+        # A frame that starts at the first row is carried on from row to row; one that ends at the last is read anew for each.
+        return F.last(column, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, until))
+
+    ends = ends.select(  # a row per band
+        "band", latest("lowest", Window.orderBy("band"), -1).alias("next_above"),
+        latest("highest", Window.orderBy(F.desc("band")), -1).alias("next_below"))
+    within = Window.partitionBy("band")
     near = points.select(
-        value, "band", F.last("other", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("below"),
-        F.first("other", ignorenulls=True).over(within.rowsBetween(0, Window.unboundedFollowing)).alias("above"))
+        value, "band", latest("other", within.orderBy(value), 0).alias("below"),
+        latest("other", within.orderBy(F.desc(value)), 0).alias("above"))
     near = near.join(ends, "band").select(
         F.col(value).alias("__value"), F.coalesce("below", "next_below").alias("below"), F.coalesce("above", "next_above").alias("above"))
     lower = F.col("above").isNull() | (F.col("__value") - F.col(f"below.{value}") <= F.col(f"above.{value}") - F.col("__value"))

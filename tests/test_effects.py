@@ -107,3 +107,10 @@ def test_propensity_jobs(spark, small_root):
     effects = {r.segment: r for r in uplift.treatment_effect_adjusted(spark, small_root).collect()}
     assert effects[None].treated_rows == len(matched) == effects[0].treated_rows + effects[1].treated_rows
     assert len(uplift.covariate_balance(spark, small_root).collect()) == 11
+
+
+def test_matching_reads_each_band_once(spark, scored):
+    treated, controls = (scored.where(f"treatment = {arm}").select("id", "propensity") for arm in (1, 0))
+    plan = nearest_matches(treated, controls, "propensity")._jdf.queryExecution().optimizedPlan().toString().lower()
+    # A frame up to the last row is read anew for every row, so its work grows with the square of a band's rows.
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
