@@ -10,11 +10,13 @@ projection without a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from itertools import product
+from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,15 +29,17 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from decisio.operators.cumulative import running_by_value, running_totals, value_band_edges, with_band
 
+Case = TypeVar("Case", bound=Hashable)
 FAMILIES = ("GBT", "MLP", "LogisticRegression", "LinearSVC")
 SEED = 42
 FITS_AT_ONCE = 4
+ROWS_PER_TASK = 100_000  # a fit passes over its rows up to a thousand times, so small tasks cost more than their work
 
 
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
@@ -154,8 +158,9 @@ class OutcomeModel:
 
     def fit(self, train: DataFrame) -> OutcomeModel:
         """Fit on ``train``; refuses a training set with fewer than two label values."""
-        labels = train.select(F.countDistinct(self.label).alias("n")).first()["n"]
-        if labels < 2:
+        low, high = train.agg(F.min(self.label), F.max(self.label)).first()
+        if low == high:
+            labels = 0 if low is None else 1
             raise ValueError(f"cannot fit {self.family}: training rows hold {labels} label value(s), need 2")
         self.model = self.pipeline().fit(train)
         return self
@@ -257,27 +262,47 @@ def binned_auc(scored: DataFrame, score: str, label: str = "label", arm: str = "
 
 
 @contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
+def persisted(df: DataFrame, key: str = "id", rows_per_task: int = ROWS_PER_TASK) -> Iterator[DataFrame]:
     """Keep a table while several fits read it, and release it afterwards, also on failure.
 
+    The rows are dealt by ``key`` into tasks of about ``rows_per_task`` and
+    ordered in them, so a fit has as many tasks as its rows need, whatever the
+    session's shuffles have, and samples the same rows each time.
+
     What is returned from the block reads the source again, so a later call
     never meets rows of an earlier load.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    tasks = max(1, math.ceil(df.count() / rows_per_task))
+    kept = df.repartition(tasks, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        kept.count()  # fits that start together would wait for each other's rows
         yield kept
     finally:
         kept.unpersist()
 
 
+def fit_side_by_side(spark: SparkSession, fit: Callable[[Case], OutcomeModel], cases: Sequence[Case]) -> dict[Case, OutcomeModel]:
+    """The model of each case, several fitted at a time: a fit is many short jobs, which leave executors idle."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return dict(zip(cases, pool.map(inheritable_thread_target(spark)(fit), cases), strict=True))
+
+
+def fit_family_models(data: DataFrame, families: Sequence[str], features: Sequence[str], label: str = "label", arm: str = "arm",
+                      split: str = "split", **params) -> dict[str, dict[int, OutcomeModel]]:
+    """Per family, one fitted outcome model per arm (1 treated, 0 control) on the arm's train rows."""
+    def fit(case: tuple[str, int]) -> OutcomeModel:
+        family, a = case
+        train = data.where((F.col(arm) == a) & (F.col(split) == "train"))
+        return OutcomeModel(family, features, tag=f"{family.lower()}_{a}", label=label, **params).fit(train)
+
+    models = fit_side_by_side(data.sparkSession, fit, list(product(families, (1, 0))))
+    return {family: {a: models[family, a] for a in (1, 0)} for family in families}
+
+
 def fit_arm_models(data: DataFrame, family: str, features: Sequence[str], label: str = "label",
                    arm: str = "arm", split: str = "split", **params) -> dict[int, OutcomeModel]:
     """One fitted outcome model per arm (1 treated, 0 control) on the arm's train rows."""
-    models = {}
-    for a in (1, 0):
-        train = data.where((F.col(arm) == a) & (F.col(split) == "train"))
-        models[a] = OutcomeModel(family, features, tag=f"{family.lower()}_{a}", label=label, **params).fit(train)
-    return models
+    return fit_family_models(data, [family], features, label, arm, split, **params)[family]
 
 
 def held_out_auc(data: DataFrame, models: dict[int, OutcomeModel], label: str = "label", arm: str = "arm",
@@ -455,8 +480,7 @@ def tune_arm_models(data: DataFrame, features: Sequence[str], settings: Sequence
     part = F.when(F.col(split) == "train", F.floor(hash_unit(f"{SEED}:fold", key) * folds)).otherwise(folds).cast("int")
     rows, scored = data.withColumn("part", part), []
     cases = list(product((1, 0), range(folds + 1), range(len(settings))))
-    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:  # a fit is many short jobs, which leave executors idle
-        models = dict(zip(cases, pool.map(inheritable_thread_target(data.sparkSession)(fit), cases), strict=True))
+    models = fit_side_by_side(data.sparkSession, fit, cases)
     for a in (1, 0):
         for held in range(folds + 1):
             tested = rows.where((F.col(arm) == a) & (F.col("part") == held)).select(arm, "part", "label", *features)

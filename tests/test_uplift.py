@@ -1,3 +1,5 @@
+import threading
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +136,35 @@ def test_models_see_a_replaced_input_file(spark, small_root, scratch_dir):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_kept_rows_have_the_tasks_they_need(spark):
+    rows = spark.range(200).repartition(37)
+    with U.persisted(rows) as kept:
+        assert kept.rdd.getNumPartitions() == 1 and [r.id for r in kept.collect()] == list(range(200))
+    with U.persisted(rows, rows_per_task=50) as kept:
+        assert kept.rdd.getNumPartitions() == 4 and kept.count() == 200
+
+
+@pytest.mark.parametrize("job,families,fits", [
+    ("gbt_uplift_auc", None, 2),
+])
+def test_models_are_fitted_side_by_side(spark, small_root, monkeypatch, job, families, fits):
+    started, together = [], threading.Event()
+
+    def fit(model, train):
+        started.append(model)
+        if len(started) >= fits:
+            together.set()
+        together.wait(20)
+        raise InterruptedError
+
+    monkeypatch.setattr(U.OutcomeModel, "fit", fit)
+    if families:
+        monkeypatch.setattr(U, "FAMILIES", families)
+    with pytest.raises(InterruptedError):
+        getattr(P, job)(spark, small_root)
+    assert together.is_set()
+
+
 def test_svc_cannot_score_uplift(spark):
     m = U.OutcomeModel("LinearSVC", ["segment"], tag="s")
     with pytest.raises(ValueError):
