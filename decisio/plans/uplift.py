@@ -104,8 +104,8 @@ def uplift_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Held-out AUC of four model families in both arms, on one split and one weighting."""
     with U.persisted(modelling_table(spark, root)) as data:
         parts = []
-        for family in U.FAMILIES:
-            auc = U.held_out_auc(data, U.fit_arm_models(data, family, FEATURES))
+        for family, models in U.fit_family_models(data, U.FAMILIES, FEATURES).items():
+            auc = U.held_out_auc(data, models)
             parts.append(auc.groupBy().agg(
                 F.max(F.when(F.col("arm") == 1, F.col("auc"))).alias("treated_auc"),
                 F.max(F.when(F.col("arm") == 0, F.col("auc"))).alias("untreated_auc"),
