@@ -182,8 +182,7 @@ def uplift_qini_comparison(spark: SparkSession, root: str) -> DataFrame:
     """How well each family's predicted uplift ranks held-out customers of both arms."""
     with U.persisted(modelling_table(spark, root)) as data:
         parts = []
-        for family in ("GBT", "MLP", "LogisticRegression"):
-            models = U.fit_arm_models(data, family, FEATURES)
+        for family, models in U.fit_family_models(data, ("GBT", "MLP", "LogisticRegression"), FEATURES).items():
             scored = U.uplift_scores(data.where("split = 'test'"), models[1], models[0], keep=["arm", "label"])
             scored = save_run(scored, f"{shared_folder(spark)}/test_uplift", new_run_id())
             parts.append(U.qini(scored).select(F.lit(family).alias("model"), "test_rows", "qini"))
