@@ -204,7 +204,8 @@ REGULARISATIONS = (0.0, 0.001, 0.01, 0.1)
 def uplift_model_tuning(spark: SparkSession, root: str) -> DataFrame:
     """What each regularisation reaches in cross-validation and on test rows; each arm's chosen model is saved."""
     run, base = new_run_id(), f"{shared_folder(spark)}/tuned_uplift_models"
-    with U.persisted(modelling_table(spark, root)) as data:
+    # Fits run side by side, so larger tasks still keep all executors busy, and fewer report to the driver.
+    with U.persisted(modelling_table(spark, root), rows_per_task=U.FITS_AT_ONCE * U.ROWS_PER_TASK) as data:
         found, models = U.tune_arm_models(data, FEATURES, REGULARISATIONS)
         found = save_run(found, f"{base}/comparison", run)
     for best in found.where("chosen").collect():  # a row per arm

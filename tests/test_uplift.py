@@ -167,6 +167,19 @@ def test_models_are_fitted_side_by_side(spark, small_root, monkeypatch, job, fam
     assert together.is_set()
 
 
+def test_tuning_has_the_tasks_its_rows_need(spark, small_root, monkeypatch):
+    tasks = []
+
+    def tune(data, *_):
+        tasks.append(data.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(U, "tune_arm_models", tune)
+    with pytest.raises(InterruptedError):
+        P.uplift_model_tuning(spark, small_root)
+    assert tasks == [1]
+
+
 def test_svc_cannot_score_uplift(spark):
     m = U.OutcomeModel("LinearSVC", ["segment"], tag="s")
     with pytest.raises(ValueError):
