@@ -148,6 +148,7 @@ def test_kept_rows_have_the_tasks_they_need(spark):
     ("gbt_uplift_auc", None, 2),
     ("uplift_model_comparison", ("LogisticRegression", "LinearSVC"), 4),
     ("uplift_qini_comparison", None, 4),
+    ("mlp_uplift_auc", None, 2),
 ])
 def test_models_are_fitted_side_by_side(spark, small_root, monkeypatch, job, families, fits):
     started, together = [], threading.Event()
