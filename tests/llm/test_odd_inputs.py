@@ -1,5 +1,6 @@
 """Workers without this package, clashing column names, long texts, side parts of pages."""
 
+import os
 import subprocess
 import sys
 import time
@@ -38,7 +39,9 @@ print("all ran")
 
 def test_workers_need_no_copy_of_the_package(tmp_path):
     script = WORKERS.format(root=str(Path(__file__).parents[2]))
-    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, timeout=600, check=False)
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p and not (Path(p) / "decisio").exists()]
+    env = os.environ | {"PYTHONPATH": os.pathsep.join(paths)}  # workers inherit it
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600, check=False)
     assert "all ran" in done.stdout, done.stderr[-3000:]
 
 
