@@ -156,12 +156,20 @@ class OutcomeModel:
         est = _estimator(self.family, fcol, self.label, self.weight_col, self.prefix, len(self.features), self.params)
         return Pipeline(stages=[assembler, est])
 
-    def fit(self, train: DataFrame) -> OutcomeModel:
-        """Fit on ``train``; refuses a training set with fewer than two label values."""
-        low, high = train.agg(F.min(self.label), F.max(self.label)).first()
+    def fit(self, train: DataFrame, key: str | None = None, rows_per_task: int = ROWS_PER_TASK) -> OutcomeModel:
+        """Fit on ``train``; refuses a training set with fewer than two label values.
+
+        With ``key``, the rows are first dealt by it into tasks of about
+        ``rows_per_task``. The many passes of a fit then start from that shuffle,
+        not from the plan of ``train``, which every task would have to load anew.
+        """
+        low, high, rows = train.agg(F.min(self.label), F.max(self.label), F.count(F.lit(1))).first()
         if low == high:
             labels = 0 if low is None else 1
             raise ValueError(f"cannot fit {self.family}: training rows hold {labels} label value(s), need 2")
+        if key is not None:
+            used = dict.fromkeys(c for c in (key, *self.features, self.label, self.weight_col) if c is not None)
+            train = dealt(train.select(*used), key, rows, rows_per_task)
         self.model = self.pipeline().fit(train)
         return self
 
@@ -261,6 +269,11 @@ def binned_auc(scored: DataFrame, score: str, label: str = "label", arm: str = "
     return spark.createDataFrame(rows, f"{arm} int, positives bigint, negatives bigint, auc double")
 
 
+def dealt(df: DataFrame, key: str, rows: int, rows_per_task: int) -> DataFrame:
+    """The ``rows`` rows of a table in tasks of about ``rows_per_task``, dealt by ``key`` and ordered by it in each."""
+    return df.repartition(max(1, math.ceil(rows / rows_per_task)), key).sortWithinPartitions(key)
+
+
 @contextmanager
 def persisted(df: DataFrame, key: str = "id", rows_per_task: int = ROWS_PER_TASK) -> Iterator[DataFrame]:
     """Keep a table while several fits read it, and release it afterwards, also on failure.
@@ -272,8 +285,7 @@ def persisted(df: DataFrame, key: str = "id", rows_per_task: int = ROWS_PER_TASK
     What is returned from the block reads the source again, so a later call
     never meets rows of an earlier load.
     """
-    tasks = max(1, math.ceil(df.count() / rows_per_task))
-    kept = df.repartition(tasks, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = dealt(df, key, df.count(), rows_per_task).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kept.count()  # fits that start together would wait for each other's rows
         yield kept
@@ -288,21 +300,22 @@ def fit_side_by_side(spark: SparkSession, fit: Callable[[Case], OutcomeModel], c
 
 
 def fit_family_models(data: DataFrame, families: Sequence[str], features: Sequence[str], label: str = "label", arm: str = "arm",
-                      split: str = "split", **params) -> dict[str, dict[int, OutcomeModel]]:
+                      split: str = "split", key: str = "id", **params) -> dict[str, dict[int, OutcomeModel]]:
     """Per family, one fitted outcome model per arm (1 treated, 0 control) on the arm's train rows."""
     def fit(case: tuple[str, int]) -> OutcomeModel:
         family, a = case
         train = data.where((F.col(arm) == a) & (F.col(split) == "train"))
-        return OutcomeModel(family, features, tag=f"{family.lower()}_{a}", label=label, **params).fit(train)
+        model = OutcomeModel(family, features, tag=f"{family.lower()}_{a}", label=label, **params)
+        return model.fit(train, key, rows_per_task=2 * ROWS_PER_TASK)  # both arms at once keep the executors busy
 
     models = fit_side_by_side(data.sparkSession, fit, list(product(families, (1, 0))))
     return {family: {a: models[family, a] for a in (1, 0)} for family in families}
 
 
 def fit_arm_models(data: DataFrame, family: str, features: Sequence[str], label: str = "label",
-                   arm: str = "arm", split: str = "split", **params) -> dict[int, OutcomeModel]:
+                   arm: str = "arm", split: str = "split", key: str = "id", **params) -> dict[int, OutcomeModel]:
     """One fitted outcome model per arm (1 treated, 0 control) on the arm's train rows."""
-    return fit_family_models(data, [family], features, label, arm, split, **params)[family]
+    return fit_family_models(data, [family], features, label, arm, split, key, **params)[family]
 
 
 def held_out_auc(data: DataFrame, models: dict[int, OutcomeModel], label: str = "label", arm: str = "arm",

@@ -144,6 +144,20 @@ def test_kept_rows_have_the_tasks_they_need(spark):
         assert kept.rdd.getNumPartitions() == 4 and kept.count() == 200
 
 
+def test_fits_have_the_tasks_their_own_rows_need(planted, monkeypatch):
+    tasks = []
+
+    class Recorder:
+        def fit(self, train):
+            tasks.append(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(U.OutcomeModel, "pipeline", lambda model: Recorder())
+    with U.persisted(planted, rows_per_task=100) as kept:
+        assert kept.rdd.getNumPartitions() == 20
+        U.fit_arm_models(kept, "MLP", ["x1", "x2"])
+    assert tasks == [1, 1]
+
+
 @pytest.mark.parametrize("job,families,fits", [
     ("gbt_uplift_auc", None, 2),
     ("uplift_model_comparison", ("LogisticRegression", "LinearSVC"), 4),
@@ -153,7 +167,7 @@ def test_kept_rows_have_the_tasks_they_need(spark):
 def test_models_are_fitted_side_by_side(spark, small_root, monkeypatch, job, families, fits):
     started, together = [], threading.Event()
 
-    def fit(model, train):
+    def fit(model, train, *_, **__):
         started.append(model)
         if len(started) >= fits:
             together.set()
