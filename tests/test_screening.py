@@ -95,7 +95,9 @@ def noisy(spark):
               "flat": ([4.0] * 60, x[:60]), "same": (y, y), "exact": ([2 * v for v in [5 + 3 * math.sin(-1), *exact[:-1]]], exact)}
     for key, (ys, xs) in series.items():
         rows += [(key, start + datetime.timedelta(hours=i + i // 50 * 9), float(a), float(b)) for i, (a, b) in enumerate(zip(ys, xs, strict=True))]
-    return series, spark.createDataFrame(rows, "key string, t timestamp_ntz, y double, x double").repartition(4).cache()
+    table = spark.createDataFrame(rows, "key string, t timestamp_ntz, y double, x double").repartition(4).cache()
+    yield series, table
+    table.unpersist()
 
 
 def fitted(ys, xs):
