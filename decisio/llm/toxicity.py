@@ -26,6 +26,7 @@ STEMS = (4, 5, 6)  # bytes of the word beginnings that stand for inflected and c
 BUCKETS = 1 << 20  # words and beginnings are told apart by so many hash values
 SEEN_IN = 8  # training documents that a feature must occur in
 PER_LABEL = 1_000  # features kept for each label, those that tell its classes apart best
+ROWS_AT_ONCE = 1_000
 FEATURE_HASH = SpanHash(seed=21)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -57,11 +58,11 @@ def counted(batches: Iterator[pa.RecordBatch], labels: tuple[str, ...]) -> Itera
     """How many documents of the partition have each feature, in all and for each label."""
     totals = np.zeros((len(labels) + 1, BUCKETS), np.int32)
     for batch in batches:
-        given = np.stack([np.ones(batch.num_rows), *(batch.column(name).to_numpy() for name in labels)])
+        given = np.stack([np.ones(batch.num_rows), *(batch.column(name).to_numpy() for name in labels)]).astype(np.int32)
         for rows, data, bounds in blocks(batch.column("text")):
             text, feature = block_features(data, bounds)
             for total, weight in zip(totals, given[:, rows], strict=True):
-                total += np.bincount(feature, weight[text], BUCKETS).astype(np.int32)
+                np.add.at(total, feature, weight[text])
     some = np.flatnonzero(totals[0])
     yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(t[some].astype(np.int64)) for t in totals)],
                                      ["feature", "documents", *labels])
@@ -197,7 +198,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, names: tuple[str, ...] =
 
 def harmless(batches: Iterator[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.filter(pa.array(chain.score(batch.column("text"))[:, -1] <= 0.5))
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):  # so that no second copy of a large batch is held
+            some = batch[at : at + ROWS_AT_ONCE]
+            yield some.filter(pa.array(chain.score(some.column("text"))[:, -1] <= 0.5))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import subprocess
 import sys
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 
 from decisio.llm import decontamination, exact_dedup, main_text, near_duplicates, personal_data, pieces, repeats, toxicity
 from decisio.llm.common import row_key
+from decisio.llm.text_bytes import SpanHash
 from decisio.session import checkpoint_dir
 
 LONG = "This is a long sentence, with commas, and it goes on for a while. " * 6
@@ -125,3 +127,14 @@ def test_equal_sets_share_a_hash():
     sets = [np.arange(k, k + 5, dtype=np.uint64) for k in (0, 1, 0)] + [np.zeros(0, np.uint64)]
     one, other, again, none = near_duplicates.set_hashes(sets).to_pylist()
     assert one == again and len({one, other, none}) == 3 and 2**64 < max(one, other) < 2**126
+
+
+def test_hashing_blocks_of_many_sizes_keeps_little_memory():
+    hashes = SpanHash(seed=77)
+    tracemalloc.start()
+    try:
+        for size in range(200_000, 260_000, 5_000):
+            hashes.sums(np.zeros(size, np.uint8))
+        assert tracemalloc.get_traced_memory()[0] < 20_000_000
+    finally:
+        tracemalloc.stop()
