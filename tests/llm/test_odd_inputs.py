@@ -72,6 +72,15 @@ def test_long_repeated_passages_are_cut_from_their_length_on(spark):
     assert min(removed[1], removed[2]) >= len(LONG * 900) - 1
 
 
+def test_what_is_left_of_a_text_is_returned(spark, tmp_path):
+    passage = "".join(chr(97 + k * k % 26) for k in range(410))
+    # The two last letters begin with the same byte, so each is cut in two.
+    rows = [(1, f"one{passage}\u00e9"), (2, f"two{passage}\u00e3"), (3, "whole"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = {r.doc_id: r.text for r in repeats.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert texts == {1: "one\ufffd", 2: "two\ufffd", 3: "whole", 4: ""}
+
+
 @pytest.mark.parametrize("name", SIDES)
 def test_side_parts_stay_out_in_and_around_an_article(name):
     side = f"<div class='{name}'><p>{'I liked this a lot, thank you. It was great, really. ' * 4}</p></div>"
